@@ -6,8 +6,6 @@ r AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY ingested_a
 f AS (SELECT * FROM r WHERE a = 1 AND n > 1),
 l AS (SELECT * FROM r WHERE z = 1 AND n > 1)
 SELECT f.ticker, f.date, f.n AS n_versions, f.ingested_at AS first_ingested_at, l.ingested_at AS last_ingested_at,
-  NOT ((f.close IS NULL AND l.close IS NULL) OR (isnan(f.close) AND isnan(l.close)) OR
-       (NOT isnan(f.close) AND NOT isnan(l.close) AND f.close = l.close)) AS close_changed,
-  NOT ((f.volume IS NULL AND l.volume IS NULL) OR (isnan(f.volume) AND isnan(l.volume)) OR
-       (NOT isnan(f.volume) AND NOT isnan(l.volume) AND f.volume = l.volume)) AS volume_changed
+  f.close IS DISTINCT FROM l.close AS close_changed,
+  f.volume IS DISTINCT FROM l.volume AS volume_changed
 FROM f JOIN l ON f.ticker = l.ticker AND f.date = l.date
