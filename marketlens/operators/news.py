@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.columns import utc_day
 from marketlens.functions.text import article_text, lower_text
@@ -64,7 +65,7 @@ def _automaton_tags(df: DataFrame, terms: list[str], text_col: str, out_col: str
     """Tag with an Aho-Corasick automaton built once per Python worker (large vocabularies)."""
     spark: SparkSession = df.sparkSession
     shared = spark.sparkContext.broadcast(terms)
-    schema = df.schema.add(out_col, "array<string>")
+    schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.ArrayType(T.StringType()))])
 
     def tag(batches):
         import ahocorasick

@@ -83,6 +83,9 @@ _CSV_TEXT_OPTIONS = {
     "timestampFormat": TS_FORMAT,
     "encoding": "UTF-8",
     "lineSep": "\n",
+    # NULL is written as a NUL character, so an empty string ("") stays distinct
+    # from a missing value when the file is read back.
+    "nullValue": "\u0000",
 }
 
 
@@ -90,8 +93,8 @@ def write_news_csv(news: DataFrame, path: str) -> None:
     """Save the article table as CSV with a header line, replacing ``path``.
 
     Text is quoted RFC-4180 style (commas, quotes, tabs and newlines survive),
-    leading and trailing blanks are kept, NULL is an empty unquoted field while
-    an empty string is ``""``, timestamps keep microseconds and an offset, and
+    leading and trailing blanks are kept, NULL is written as a NUL character so
+    that it stays distinct from an empty string, timestamps keep microseconds and an offset, and
     the keyword array is written as JSON text.
     """
     out = news.select(*[F.to_json(c).alias(c) if c == "relevant_keywords" else F.col(c)
