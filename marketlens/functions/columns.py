@@ -65,3 +65,14 @@ def decimal_text(x) -> Column:
     plain = x.try_cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
     return F.when(x.isNull(), F.lit(None)).when(plain.isNull(), x.cast("string")).otherwise(trimmed)
+
+
+def with_computed(df, name: str, expr: Column):
+    """Add column ``name`` = ``expr``, evaluated once per row.
+
+    The optimizer normally inlines a projected expression into every place that
+    uses it, including the body of a lambda, where it would be evaluated once
+    per array element.  Producing the value from a one-element generator keeps it
+    a plain column for everything downstream.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.columns import utc_day
+from marketlens.functions.columns import utc_day, with_computed
 from marketlens.functions.text import article_text, lower_text
 
 # Vocabularies up to this many distinct terms are matched with a JVM array
@@ -86,11 +86,12 @@ def tag_keywords(articles: DataFrame, terms: list[str], out_col: str = "relevant
                  title: str = "title", desc: str = "desc") -> DataFrame:
     """Adds ``out_col``: the terms found in ``lower(title + ' ' + desc)``, sorted, distinct."""
     terms = sorted(set(terms))
-    text = lower_text(article_text(title, desc))
+    with_text = with_computed(articles, "_lower_text", lower_text(article_text(title, desc)))
     if len(terms) <= INLINE_TERMS_LIMIT:
-        return articles.withColumn(out_col, matched_terms(text, terms))
-    with_text = articles.withColumn("_lower_text", text)
-    return _automaton_tags(with_text, terms, "_lower_text", out_col).drop("_lower_text")
+        out = with_text.withColumn(out_col, matched_terms(F.col("_lower_text"), terms))
+    else:
+        out = _automaton_tags(with_text, terms, "_lower_text", out_col)
+    return out.drop("_lower_text")
 
 
 def first_per_key(rows: DataFrame, keys: list[str], rank: list[str], payload: list[str]) -> DataFrame:

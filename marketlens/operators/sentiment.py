@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.columns import utc_day
+from marketlens.functions.columns import utc_day, with_computed
 from marketlens.functions.text import article_text, lower_text
 from marketlens.operators.news import matched_terms
 
@@ -56,16 +56,21 @@ def lexicon_scores(articles: DataFrame, positive_terms: Sequence[str],
     case-insensitive) in ``title + ' ' + desc``; the scores are P/(P+N+1),
     N/(P+N+1) and 1/(P+N+1), so they sum to 1 and blank text is neutral.
     """
-    text = lower_text(article_text())
-    p = F.size(matched_terms(text, sorted(set(positive_terms))))
-    n = F.size(matched_terms(text, sorted(set(negative_terms))))
+    with_text = with_computed(articles, "_lower_text", lower_text(article_text()))
+    text = F.col("_lower_text")
+    with_counts = with_computed(
+        with_text, "_pn",
+        F.struct(F.size(matched_terms(text, sorted(set(positive_terms)))).alias("p"),
+                 F.size(matched_terms(text, sorted(set(negative_terms)))).alias("n")))
+    p, n = F.col("_pn.p"), F.col("_pn.n")
     total = p + n + 1
-    scored = articles.withColumns({
+    scored = with_counts.withColumns({
         "finbert_positive": p / total,
         "finbert_negative": n / total,
         "finbert_neutral": F.lit(1.0) / total,
     })
-    return scored.withColumn("finbert_label", _label(F.col("finbert_positive"), F.col("finbert_negative")))
+    scored = scored.withColumn("finbert_label", _label(F.col("finbert_positive"), F.col("finbert_negative")))
+    return scored.drop("_lower_text", "_pn")
 
 
 # --- batched model inference --------------------------------------------------
@@ -98,8 +103,8 @@ def model_scores(articles: DataFrame, factory: ScorerFactory,
                 out[mask.to_numpy()] = pd.Series([list(map(float, r)) for r in scored], dtype=object).to_numpy()
             yield out
 
-    with_logits = articles.withColumn("_text", text).withColumn(
-        "_logits", F.when(F.length("_text") > 0, logits(F.col("_text"))))
+    with_text = with_computed(articles, "_text", text)
+    with_logits = with_computed(with_text, "_logits", F.when(F.length("_text") > 0, logits(F.col("_text"))))
     mx = F.array_max("_logits")
     exps = F.transform("_logits", lambda x: F.exp(x - mx))
     total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
@@ -109,7 +114,7 @@ def model_scores(articles: DataFrame, factory: ScorerFactory,
     def prob(name: str, blank_value: float) -> Column:
         return F.when(blank, F.lit(blank_value)).otherwise(F.col("_p")[idx[name]])
 
-    out = with_logits.withColumn("_p", probs).withColumns({
+    out = with_computed(with_logits, "_p", probs).withColumns({
         "finbert_positive": prob("positive", 0.0),
         "finbert_negative": prob("negative", 0.0),
         "finbert_neutral": prob("neutral", 1.0),

@@ -29,7 +29,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     j = F.from_json("body", RESPONSE_BODY, {"mode": "PERMISSIVE",
                                             "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    parsed = responses.withColumn("j", j)
+    # Exploding a one-element array makes the parsed struct a generated column:
+    # later filters and projections read it instead of re-inlining ``from_json``,
+    # so each body is parsed exactly once.
+    parsed = responses.select("*", F.explode(F.array(j)).alias("j"))
     outcome = (F.when(F.col("body").isNull(), F.lit("no_response"))
                .when(F.col("j").isNull() | F.col(f"j.{CORRUPT_FIELD}").isNotNull(), F.lit("unparseable"))
                .when(F.col("j.status") == "ok", F.lit("ok"))

@@ -33,7 +33,17 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch):
 
 
 def _land(df, folder, name):
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+    """Land ``df`` as the single file ``<folder>/<name>.parquet``."""
+    import glob
+    import os
+    import shutil
+    import tempfile
+
+    staging = tempfile.mkdtemp(prefix="landing-")
+    df.coalesce(1).write.mode("overwrite").parquet(f"{staging}/out")
+    (part,) = glob.glob(f"{staging}/out/part-*.parquet")
+    os.makedirs(folder, exist_ok=True)
+    shutil.copy(part, f"{folder}/{name}.parquet")
 
 
 def test_stream_applies_corrections_and_late_bars_and_survives_restart(spark, scratch):
