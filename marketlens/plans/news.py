@@ -32,7 +32,7 @@ from marketlens.operators.sentiment import (
 )
 from marketlens.plans.bars import resolved_bars
 from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS_COLUMNS, SCORE_COLUMNS
-from marketlens.session import work_dir
+from marketlens.session import stage, work_dir
 from marketlens.sources.news import fetch_summary, flatten_articles, response_errors
 from marketlens.sources.storage import list_dirs, path_exists, read_news_csv, write_news_csv
 from marketlens.sources.tables import read_table
@@ -228,7 +228,9 @@ def run_scoring_job(spark: SparkSession, news: DataFrame, out_dir: str, score) -
                  if path_exists(spark, f"{scored_root}/{d}")]
         return spark.read.schema(score_schema).parquet(*parts) if parts else None
 
-    current = news.withColumn("_article_key", _article_key())
+    # The current articles feed both the scoring and the final key filter;
+    # staging them in the shared folder builds them once.
+    current = stage(news.withColumn("_article_key", _article_key()), "articles")
     done = saved_scores()
     todo = current if done is None else current.join(done.select("_article_key"), "_article_key", "left_anti")
     new_scores = score(todo).select(*NEWS_COLUMNS, *SCORE_COLUMNS, "_article_key")

@@ -45,13 +45,16 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for saved tables, checkpoints and streaming progress.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A local
-    session without one gets a fresh temporary folder, which is then also set as
-    the checkpoint folder; a cluster session without one is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    session without one gets a fresh temporary folder, which also becomes the
+    context's checkpoint folder; a cluster session without one is an error,
+    because a machine-local folder would not survive the loss of an executor.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -63,12 +66,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="marketlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        root = tempfile.mkdtemp(prefix="marketlens-")
+        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[app] = root
+    return _LOCAL_ROOTS[app]
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
     return f"{checkpoint_root(spark)}/marketlens/{name}/{uuid.uuid4().hex}"
+
+
+def stage(df, name: str):
+    """Write ``df`` as Parquet under a new folder in the shared root and read it back.
+
+    Cuts the lineage where a result feeds more than one action: it is computed
+    once, and a lost executor costs a re-read of committed files, not a recompute.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, f"staging/{name}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import decimal_text
+from marketlens.functions.columns import decimal_text, with_computed
 
 REQUIRED_FIELDS = ["open", "high", "low", "close", "volume"]
 WIDE_FIELDS = ["Adj Close", "Close", "High", "Low", "Open", "Volume"]
@@ -116,13 +116,16 @@ def prices_wide_to_long(exports: DataFrame, keep_empty_lines: bool = True) -> Da
     lines = data_lines(exports)
     if not keep_empty_lines:
         lines = lines.where(F.exists("values", lambda c: F.trim(c) != ""))
-    triples = F.arrays_zip(F.transform("fields", _normal_name).alias("f"),
-                           F.col("tickers").alias("t"), F.col("values").alias("v"))
-    lines = lines.withColumn("_z", triples)
+    # One key per cell, "<field>\x01<symbol>", built once per line; each
+    # (symbol, field) value is then found with array_position, a JVM built-in.
+    pairs = F.arrays_zip(F.transform("fields", _normal_name).alias("f"), F.col("tickers").alias("t"))
+    lines = with_computed(lines, "_keys", F.transform(pairs, lambda e: F.concat(e["f"], F.lit("\u0001"), e["t"])))
+
+    lines = with_computed(lines, "_nums", F.transform("values", _cell_value))
 
     def field_of(sym: Column, name: str) -> Column:
-        hit = F.filter("_z", lambda e: (e["t"] == sym) & (e["f"] == name))
-        return _cell_value(F.get(hit, 0)["v"])
+        pos = F.array_position("_keys", F.concat(F.lit(name + "\u0001"), sym))
+        return F.get("_nums", (pos - 1).cast("int"))
 
     per_symbol = F.transform(
         F.array_distinct(F.filter("tickers", lambda t: t.isNotNull())),
