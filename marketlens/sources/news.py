@@ -40,9 +40,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", outcome)
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``request_id``: a redelivered response is landed as an identical copy."""
-    return responses.dropDuplicates(["request_id"])
+def distinct_requests(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per ``request_id`` of the given (narrow) columns of parsed responses.
+
+    A redelivered response is an identical copy, so any copy will do.  Bodies
+    are parsed map-side first and only the selected columns are shuffled; raw
+    bodies never cross the network.
+    """
+    return parsed.select("request_id", *[c for c in columns if c != "request_id"]).dropDuplicates(["request_id"])
 
 
 def _media(source) -> F.Column:
@@ -56,14 +61,14 @@ def flatten_articles(responses: DataFrame, dedupe: bool = True) -> DataFrame:
 
     Columns: ``request_id, article_pos, query, requested_at, from_date, title,
     media, date, desc, link``.  Failed, unparseable and empty responses give no
-    rows.  With ``dedupe`` a redelivered response contributes its articles once.
+    rows.  With ``dedupe`` a redelivered response contributes its articles once;
+    the dedup shuffles only these article columns.
     """
-    src = distinct_responses(responses) if dedupe else responses
-    parsed = parse_responses(src).where(F.col("outcome") == "ok")
+    parsed = parse_responses(responses).where(F.col("outcome") == "ok")
     exploded = parsed.select(
         "request_id", "query", "requested_at", "from_date",
         F.posexplode("j.articles").alias("article_pos", "a"))
-    return exploded.where(F.col("article_pos") < MAX_ARTICLES).select(
+    out = exploded.where(F.col("article_pos") < MAX_ARTICLES).select(
         "request_id", F.col("article_pos").cast("int").alias("article_pos"), "query", "requested_at",
         "from_date",
         F.col("a.title").alias("title"),
@@ -72,6 +77,7 @@ def flatten_articles(responses: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("a.description").alias("desc"),
         F.col("a.url").alias("link"),
     )
+    return out.dropDuplicates(["request_id", "article_pos"]) if dedupe else out
 
 
 def response_errors(responses: DataFrame) -> DataFrame:
@@ -80,29 +86,35 @@ def response_errors(responses: DataFrame) -> DataFrame:
     Reasons: ``no_response`` (no body), ``unparseable`` (not valid JSON), ``error``
     (status other than ``ok``) and ``empty`` (``ok`` without articles).
     """
-    parsed = parse_responses(distinct_responses(responses))
+    parsed = parse_responses(responses)
     empty = (F.col("outcome") == "ok") & (_n_articles() == 0)
     reason = F.when(empty, F.lit("empty")).otherwise(F.col("outcome"))
     usable = F.col("outcome").isin("error", "ok")
-    return (parsed.withColumn("reason", reason).where(F.col("reason") != "ok").select(
+    failed = parsed.withColumn("reason", reason).where(F.col("reason") != "ok").select(
         "request_id", "query", "requested_at", "reason",
         F.when(usable, F.col("j.code")).alias("code"),
-        F.when(usable, F.col("j.message")).alias("message")))
+        F.when(usable, F.col("j.message")).alias("message"))
+    return distinct_requests(failed, failed.columns)
 
 
 def fetch_summary(responses: DataFrame) -> DataFrame:
     """Per query: requests, successes, failures, article entries and distinct links.
 
-    Distinct links are counted in two aggregation steps, per (query, link) and
-    then per query, so one busy query is spread over many tasks.
+    Requests are counted once each (a redelivered copy is dropped after parsing,
+    on narrow columns).  Distinct links need no such step; they are counted in
+    two aggregation steps, per (query, link) and then per query, so one busy
+    query is spread over many tasks.
     """
-    parsed = parse_responses(distinct_responses(responses))
-    per_query = parsed.groupBy("query").agg(
+    parsed = parse_responses(responses)
+    requests = distinct_requests(parsed.select(
+        "request_id", "query", "outcome",
+        F.when(F.col("outcome") == "ok", _n_articles()).otherwise(0).alias("_entries")),
+        ["query", "outcome", "_entries"])
+    per_query = requests.groupBy("query").agg(
         F.count("*").alias("n_requests"),
         F.count_if(F.col("outcome") == "ok").alias("n_ok"),
         F.count_if(F.col("outcome") != "ok").alias("n_failed"),
-        F.sum(F.when(F.col("outcome") == "ok", _n_articles()).otherwise(0))
-        .cast("long").alias("n_articles"),
+        F.sum("_entries").cast("long").alias("n_articles"),
     )
     links = (parsed.where(F.col("outcome") == "ok")
              .select("query", F.explode("j.articles.url").alias("link"))
