@@ -51,9 +51,15 @@ def distinct_requests(parsed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _media(source) -> F.Column:
-    """``source.name`` when the source is an object, the source itself when it is text."""
+    """``source.name`` when the source is an object, the source itself when it is text.
+
+    A JSON object or array read into a text field keeps its raw JSON text, which
+    is how the two are told apart from a plain string; an array gives NULL.
+    """
     s = F.trim(source)
-    return F.when(s.startswith("{"), F.get_json_object(source, "$.name")).otherwise(source)
+    return (F.when(s.startswith("{"), F.get_json_object(source, "$.name"))
+            .when(s.startswith("["), F.lit(None).cast("string"))
+            .otherwise(source))
 
 
 def flatten_articles(responses: DataFrame, dedupe: bool = True) -> DataFrame:
