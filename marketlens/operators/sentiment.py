@@ -237,3 +237,41 @@ def sentiment_return_correlation(panel: DataFrame, min_days: int = 3) -> DataFra
         F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"))
     ok = (F.col("n_days") >= min_days) & (F.col("_vx") > 0) & (F.col("_vy") > 0) & ~F.isnan("_c")
     return agg.select("ticker", "n_days", F.when(ok, F.col("_c")).alias("corr"))
+
+
+PANEL_FEATURES = ["adj_close", "ret_1d", "ret_fwd_1d", "ret_fwd_5d", "vol_20d", "sma_50", "sma_200",
+                  "trend_50_200_up", "mom_20", "dd_60d", "vol_z_20"]
+
+
+def feature_sentiment_panel(features: DataFrame, daily: DataFrame, spans=(5, 20),
+                            columns=PANEL_FEATURES) -> DataFrame:
+    """Per bar: chosen indicator columns, the day's sentiment, and trailing sentiment.
+
+    Trailing sums cover the calendar days ``date - (n-1) .. date`` for each span
+    ``n``, whether or not those days have bars.  Bars and daily sentiment rows are
+    unioned and a range window per ticker sums the sentiment rows; no range join
+    and no pairing of rows is needed.  The day's own values are NULL on a bar day
+    without articles; trailing sums are 0 when the span has none.
+    """
+    bar_rows = features.select("ticker", "date", *columns, F.lit(True).alias("_bar"))
+    sent_rows = daily.select("ticker", "date", "finbert_label_sum", "n_articles", F.lit(False).alias("_bar"))
+    rows = bar_rows.unionByName(sent_rows, allowMissingColumns=True)
+    day = F.unix_date("date")
+    same = Window.partitionBy("ticker").orderBy(day).rangeBetween(0, 0)
+    cols = {
+        "_label_day": F.sum("finbert_label_sum").over(same),
+        "_n_day": F.sum("n_articles").over(same),
+        "_rows_day": F.count("finbert_label_sum").over(same),
+    }
+    for n in spans:
+        w = Window.partitionBy("ticker").orderBy(day).rangeBetween(-(n - 1), 0)
+        cols[f"net_{n}d"] = F.coalesce(F.sum("finbert_label_sum").over(w), F.lit(0)).cast("long")
+        cols[f"n_articles_{n}d"] = F.coalesce(F.sum("n_articles").over(w), F.lit(0)).cast("long")
+    out = rows.withColumns(cols).where("_bar")
+    has_day = F.col("_rows_day") > 0
+    return out.select(
+        "ticker", "date", *columns,
+        F.when(has_day, F.col("_label_day")).cast("long").alias("finbert_label_sum"),
+        F.when(has_day, F.col("_n_day")).cast("long").alias("n_articles"),
+        *[c for n in spans for c in (f"net_{n}d", f"n_articles_{n}d")],
+    )

@@ -253,3 +253,16 @@ def sentiment_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return run_scoring_job(spark, news_universe(spark, data_dir),
                            out_dir or work_dir(spark, "sentiment_scoring"),
                            lambda df: lexicon_scores(df, pos, neg))
+
+
+def feature_sentiment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicators per bar with the day's and the trailing 5/20-day net sentiment.
+
+    The research table for signal models that use price state and news flow
+    together: one row per resolved bar.
+    """
+    from marketlens.operators.indicators import add_technical_features
+    from marketlens.operators.sentiment import feature_sentiment_panel as panel
+
+    feats = add_technical_features(resolved_bars(spark, data_dir).drop("ingested_at"))
+    return panel(feats, daily_sentiment(lexicon_scored(spark, data_dir)))

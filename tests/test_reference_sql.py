@@ -63,6 +63,7 @@ JOBS = {
     "rolling_drawdown": bars.rolling_drawdown,
     "volume_stats": bars.volume_stats,
     "price_channel": bars.price_channel,
+    "feature_sentiment_panel": news.feature_sentiment_panel,
 }
 
 FOLDERS = ["odd", "sf0.001"]
