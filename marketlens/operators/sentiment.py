@@ -1,6 +1,6 @@
 """Article sentiment: three class probabilities and a label, then daily totals.
 
-Two scorers share one output contract (``finbert_positive``, ``finbert_negative``,
+Two scorers produce the same output columns (``finbert_positive``, ``finbert_negative``,
 ``finbert_neutral`` and ``finbert_label``):
 
 * a pretrained three-class model, run as batched inference on the executors
