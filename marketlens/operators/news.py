@@ -37,20 +37,25 @@ def query_plan(instruments: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
+# Upper bound on the vocabulary fetched to the driver for matching.
+MAX_VOCABULARY_TERMS = 1_000_000
+
+
 def vocabulary_terms(vocabulary: DataFrame, polarity: int | None = None,
-                     limit: int | None = None) -> list[str]:
+                     limit: int = MAX_VOCABULARY_TERMS) -> list[str]:
     """Distinct lower-cased terms (optionally of one polarity), sorted by code point.
 
-    The vocabulary is a small dimension table; at most ``limit + 1`` terms are
-    fetched, so an oversized table is detected without pulling all of it.
+    The vocabulary is a small dimension table.  At most ``limit + 1`` terms are
+    fetched, so an oversized table fails clearly instead of filling the driver.
     """
     v = vocabulary
     if polarity is not None:
         v = v.where(F.col("polarity") == polarity)
     terms = v.select(lower_text("term").alias("t")).where(F.col("t").isNotNull()).distinct()
-    if limit is not None:
-        terms = terms.limit(limit + 1)
-    return sorted({r.t for r in terms.collect()})
+    found = sorted({r.t for r in terms.limit(limit + 1).collect()})
+    if len(found) > limit:
+        raise ValueError(f"vocabulary has more than {limit} distinct terms")
+    return found
 
 
 def matched_terms(text: Column, terms: list[str]) -> Column:

@@ -6,6 +6,8 @@ All responses, headlines and links below are made up for the tests.
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from helpers import responses_df
 from marketlens.operators.news import query_plan, tag_keywords, union_dedup
 from marketlens.operators.sentiment import daily_sentiment, lexicon_scores, model_scores
@@ -31,6 +33,7 @@ def test_failed_empty_and_bad_date_responses(spark):
         (2, "q", T, FROM, body()),
         (3, "q", T, FROM, body(art("a", "u1", when="31/02/2024"), art("b", "u2", when="2024-02-10 09:30"),
                                 art("c", "u3", when="2024-02-10T04:00:00-05:00", source="Plain"))),
+        # A deliberately truncated body.
         (4, "q", T, FROM, body(art("x", "u9"))[:-20]),
         (5, "q", T, FROM, None),
         (3, "q", T, FROM, body(art("a", "u1", when="31/02/2024"), art("b", "u2", when="2024-02-10 09:30"),
@@ -148,3 +151,18 @@ def test_daily_totals_count_titled_articles(spark):
     (row,) = daily_sentiment(df).collect()
     assert (row.date, row.finbert_pos_sum, row.finbert_neg_sum, row.finbert_label_sum, row.n_articles) == (
         dt.date(2024, 1, 2), 0.5, 0.75, 0, 1)
+
+
+def test_survivors_do_not_depend_on_partitioning(spark, data_root):
+    from marketlens.plans.news import build_news_universe
+    from marketlens.sources.tables import read_table
+
+    d = f"{data_root}/odd"
+    plan = query_plan(read_table(spark, d, "instruments"), read_table(spark, d, "search_phrases"))
+    terms = ["rc", "cut", "soar"]
+    responses = read_table(spark, d, "news_responses")
+    a = build_news_universe(flatten_articles(responses, dedupe=False), plan, terms)
+    shuffled = responses.repartition(17).sortWithinPartitions(F.rand(7))
+    b = build_news_universe(flatten_articles(shuffled, dedupe=False), plan, terms)
+    key = lambda r: (r.ticker, r.link or "")
+    assert sorted(a.collect(), key=key) == sorted(b.collect(), key=key)
