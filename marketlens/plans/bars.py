@@ -110,13 +110,13 @@ def features_window_slice(spark: SparkSession, data_dir: str, start: str = "2024
                           end: str = "2025-01-01") -> DataFrame:
     """Features of the ETFs for ``start <= date < end``, computed over full history.
 
-    The ticker restriction is a semi join on the window's partition key, which
-    Catalyst pushes below the windows; the date range is applied after them, so
-    windows reach back before ``start`` and labels reach past ``end``.
+    The ticker restriction is a semi join applied to the raw feed, before the
+    version aggregate and the windows, so other tickers are never shuffled; the
+    date range is applied after the windows, so they reach back before ``start``
+    and labels reach past ``end``.
     """
-    bars = resolved_bars(spark, data_dir).drop("ingested_at")
-    bars = bars.join(etf_tickers(spark, data_dir), "ticker", "left_semi")
-    feats = add_technical_features(bars)
+    feed = read_table(spark, data_dir, "daily_bars").join(etf_tickers(spark, data_dir), "ticker", "left_semi")
+    feats = add_technical_features(latest_bars(feed).drop("ingested_at"))
     return (feats.where((F.col("date") >= F.lit(start).cast("date"))
                         & (F.col("date") < F.lit(end).cast("date")))
             .select("ticker", "date", "adj_close", "ret_1d", "ret_fwd_5d", "vol_20d", "sma_200",

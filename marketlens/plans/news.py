@@ -32,7 +32,7 @@ from marketlens.operators.sentiment import (
 )
 from marketlens.plans.bars import resolved_bars
 from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS_COLUMNS, SCORE_COLUMNS
-from marketlens.session import stage, work_dir
+from marketlens.session import Staged, work_dir
 from marketlens.sources.news import fetch_summary, flatten_articles, response_errors
 from marketlens.sources.storage import list_dirs, path_exists, read_news_csv, write_news_csv
 from marketlens.sources.tables import read_table
@@ -230,19 +230,23 @@ def run_scoring_job(spark: SparkSession, news: DataFrame, out_dir: str, score) -
 
     # The current articles feed both the scoring and the final key filter;
     # staging them in the shared folder builds them once.
-    current = stage(news.withColumn("_article_key", _article_key()), "articles")
-    done = saved_scores()
-    todo = current if done is None else current.join(done.select("_article_key"), "_article_key", "left_anti")
-    new_scores = score(todo).select(*NEWS_COLUMNS, *SCORE_COLUMNS, "_article_key")
-    new_scores.write.mode("errorifexists").parquet(f"{scored_root}/run-{uuid.uuid4().hex}")
-
-    saved = saved_scores()
-    keys = current.select("_article_key")
-    latest = (saved.join(keys, "_article_key", "left_semi")
-              .dropDuplicates(["_article_key"]))
-    daily = daily_sentiment(latest).select(*DAILY_SENTIMENT_COLUMNS)
-    daily_path = f"{out_dir.rstrip('/')}/daily_sentiment"
-    daily.write.mode("overwrite").parquet(daily_path)
+    staged = Staged(news.withColumn("_article_key", _article_key()), "articles")
+    try:
+        current = staged.df
+        done = saved_scores()
+        todo = current if done is None else current.join(done.select("_article_key"), "_article_key", "left_anti")
+        new_scores = score(todo).select(*NEWS_COLUMNS, *SCORE_COLUMNS, "_article_key")
+        new_scores.write.mode("errorifexists").parquet(f"{scored_root}/run-{uuid.uuid4().hex}")
+
+        saved = saved_scores()
+        keys = current.select("_article_key")
+        latest = (saved.join(keys, "_article_key", "left_semi")
+                  .dropDuplicates(["_article_key"]))
+        daily = daily_sentiment(latest).select(*DAILY_SENTIMENT_COLUMNS)
+        daily_path = f"{out_dir.rstrip('/')}/daily_sentiment"
+        daily.write.mode("overwrite").parquet(daily_path)
+    finally:
+        staged.release()
     return spark.read.parquet(daily_path)
 
 

@@ -29,7 +29,7 @@ from marketlens.operators.quality import (
 from marketlens.operators.returns import add_daily_returns, add_price_helpers, add_return_features
 from marketlens.plans.bars import CURATED_FUNDS, resolved_bars
 from marketlens.schemas import PROCESSED_PRICE_COLUMNS
-from marketlens.session import stage, work_dir
+from marketlens.session import Staged, work_dir
 from marketlens.sources.storage import path_exists, read_saved, save_table
 from marketlens.sources.tables import read_table
 from marketlens.sources.wide_csv import (
@@ -110,13 +110,17 @@ def build_from_exports(spark: SparkSession, exports: DataFrame, out_dir: str,
             return PriceBuild(read_saved(spark, found[0], found[1]), found[0], reused=True)
     # The parsed rows feed both the duplicate check and the table; staging them
     # in the shared folder parses the files once.
-    long = stage(prices_normalize(prices_wide_to_long(exports, keep_empty_lines=False)), "price_rows")
-    dups = duplicate_keys(long, keys=("date", "ticker"))
-    n_dups = dups.agg(F.sum("n_extra")).first()[0] or 0
-    if n_dups:
-        raise ValueError(f"Found {n_dups} duplicated (date, ticker) rows.")
-    table = add_return_features(long.drop("export_id"))
-    return _finish_build(spark, table, out_dir, run_checks, fmt, {"duplicate_keys": 0})
+    staged = Staged(prices_normalize(prices_wide_to_long(exports, keep_empty_lines=False)), "price_rows")
+    try:
+        long = staged.df
+        dups = duplicate_keys(long, keys=("date", "ticker"))
+        n_dups = dups.agg(F.sum("n_extra")).first()[0] or 0
+        if n_dups:
+            raise ValueError(f"Found {n_dups} duplicated (date, ticker) rows.")
+        table = add_return_features(long.drop("export_id"))
+        return _finish_build(spark, table, out_dir, run_checks, fmt, {"duplicate_keys": 0})
+    finally:
+        staged.release()
 
 
 def build_from_bars(spark: SparkSession, bars: DataFrame, out_dir: str,

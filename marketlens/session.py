@@ -79,13 +79,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/marketlens/{name}/{uuid.uuid4().hex}"
 
 
-def stage(df, name: str):
-    """Write ``df`` as Parquet under a new folder in the shared root and read it back.
+class Staged:
+    """A DataFrame written as Parquet under a new folder in the shared root.
 
     Cuts the lineage where a result feeds more than one action: it is computed
-    once, and a lost executor costs a re-read of committed files, not a recompute.
+    once, and a lost executor costs a re-read of committed files, not a
+    recompute.  ``release()`` removes the folder once nothing reads it any more;
+    it only ever removes the folder this object created.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, f"staging/{name}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+    def __init__(self, df, name: str):
+        spark = df.sparkSession
+        self._spark = spark
+        self.path = work_dir(spark, f"staging/{name}")
+        df.write.parquet(self.path)
+        self.df = spark.read.schema(df.schema).parquet(self.path)
+
+    def release(self) -> None:
+        jvm = self._spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        jpath.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)

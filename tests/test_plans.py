@@ -17,3 +17,29 @@ def test_feature_panel_shuffles_twice_and_stays_in_the_jvm(spark, data_root):
 def test_ticker_filter_reaches_the_scan(spark, data_root):
     plan = _plan(ticker_series(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(ticker), EqualTo(ticker,NQX)]" in plan
+
+
+def _exchange_inputs(df) -> list[str]:
+    import re
+
+    spark = df.sparkSession
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    return [b for b in text.split("\n\n") if re.match(r"^\(\d+\) Exchange", b.strip())]
+
+
+def test_raw_response_bodies_are_never_shuffled(spark, data_root):
+    from marketlens.plans.news import news_fetch_summary, news_response_errors, news_universe
+
+    d = f"{data_root}/sf0.001"
+    for job in (news_universe, news_fetch_summary, news_response_errors):
+        blocks = _exchange_inputs(job(spark, d))
+        assert blocks and not any("body#" in b for b in blocks), job.__name__
+
+
+def test_slice_filters_tickers_before_the_first_shuffle(spark, data_root):
+    from marketlens.plans.bars import features_window_slice
+
+    plan = _plan(features_window_slice(spark, f"{data_root}/sf0.001"))
+    first_exchange = plan.rindex("Exchange hashpartitioning(ticker#")
+    assert plan.index("LeftSemi") > first_exchange

@@ -78,3 +78,25 @@ def test_python_list_tags_are_accepted(spark, scratch):
         fh.write("t,m,2024-01-02T00:00:00.000000Z,d,l,AAA,q,etf,\"['fed', 'gain']\"\n")
     (row,) = read_news_csv(spark, path).collect()
     assert row.relevant_keywords == ["fed", "gain"]
+
+
+def test_scoring_job_does_not_rescore_saved_articles(spark, data_root, scratch):
+    from marketlens.operators.news import vocabulary_terms
+    from marketlens.operators.sentiment import lexicon_scores
+    from marketlens.plans.news import news_universe, run_scoring_job
+    from marketlens.sources.tables import read_table
+
+    d = f"{data_root}/odd"
+    vocab = read_table(spark, d, "vocabulary")
+    pos, neg = vocabulary_terms(vocab, 1), vocabulary_terms(vocab, -1)
+    sent_to_scorer = []
+
+    def score(df):
+        sent_to_scorer.append(df.count())
+        return lexicon_scores(df, pos, neg)
+
+    news = news_universe(spark, d)
+    first = sorted(run_scoring_job(spark, news, scratch, score).collect())
+    again = sorted(run_scoring_job(spark, news, scratch, score).collect())
+    assert sent_to_scorer[0] == news.count() and sent_to_scorer[1] == 0
+    assert first == again
