@@ -91,3 +91,57 @@ def test_news_stream_replaces_survivor_with_an_earlier_ranked_arrival(spark, scr
     assert (a.title, a.query) == ("first slide", "Q1")
     (d,) = daily.collect()
     assert (d.date, d.finbert_label_sum, d.n_articles) == (dt.date(2024, 1, 2), -1, 1)
+
+
+def _land_in_arrival_order(spark, df, ts_col, folder, parts=3):
+    """Land ``df`` as ``parts`` files, split at quantiles of its arrival time."""
+    from pyspark.sql import functions as F
+
+    bounds = df.select(F.unix_micros(ts_col).alias("t")).approxQuantile("t", [i / parts for i in range(1, parts)], 0.0)
+    edges = [None] + bounds + [None]
+    for i in range(parts):
+        cond = F.lit(True)
+        t = F.unix_micros(ts_col)
+        if edges[i] is not None:
+            cond = cond & (t > edges[i])
+        if edges[i + 1] is not None:
+            cond = cond & (t <= edges[i + 1])
+        _land(df.where(cond), folder, f"part{i}")
+
+
+def test_streamed_returns_equal_the_batch_job(spark, data_root, scratch):
+    from marketlens.plans.bars import daily_returns
+    from marketlens.sources.tables import read_table
+
+    d = f"{data_root}/odd"
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    _land_in_arrival_order(spark, read_table(spark, d, "daily_bars"), "ingested_at", landing)
+    streamed = stream_bar_returns(spark, landing, state, files_per_batch=1)
+    batch = daily_returns(spark, d)
+    got = {(r.ticker, r.date): (r.ret_1d, r.log_ret_1d) for r in streamed.collect()}
+    want = {(r.ticker, r.date): (r.ret_1d, r.log_ret_1d) for r in batch.collect()}
+    assert got == want
+
+
+def test_streamed_articles_and_totals_equal_the_batch_jobs(spark, data_root, scratch):
+    from marketlens.operators.news import vocabulary_terms
+    from marketlens.plans.news import daily_sentiment_job, news_universe
+    from marketlens.sources.tables import read_table
+
+    d = f"{data_root}/odd"
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    _land_in_arrival_order(spark, read_table(spark, d, "news_responses"), "requested_at", landing)
+    vocab = read_table(spark, d, "vocabulary")
+    plan = query_plan(read_table(spark, d, "instruments"), read_table(spark, d, "search_phrases"))
+    arts, daily = stream_news(spark, landing, state, plan, vocabulary_terms(vocab),
+                              vocabulary_terms(vocab, 1), vocabulary_terms(vocab, -1), files_per_batch=1)
+    cols = ["title", "media", "date", "desc", "link", "ticker", "query", "query_type", "relevant_keywords"]
+    key = lambda r: (r.ticker, r.link or "")
+    assert sorted(arts.select(*cols).collect(), key=key) == sorted(news_universe(spark, d).collect(), key=key)
+    dk = lambda r: (r.ticker, r.date)
+    got = sorted(daily.collect(), key=dk)
+    want = sorted(daily_sentiment_job(spark, d).collect(), key=dk)
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert (a.ticker, a.date, a.finbert_label_sum, a.n_articles) == (b.ticker, b.date, b.finbert_label_sum, b.n_articles)
+        assert abs(a.finbert_pos_sum - b.finbert_pos_sum) < 1e-9 and abs(a.finbert_neg_sum - b.finbert_neg_sum) < 1e-9
