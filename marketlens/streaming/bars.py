@@ -46,8 +46,15 @@ class BarTable(SnapshotTable):
         version = self.next_version() if version is None else version
         if self.has(version):
             return version
-        merged = self.base(version).unionByName(batch.select(*DAILY_BARS.fieldNames()))
-        self.write(latest_bars(merged, keep_nan=True), version)
+        base = self.base(version)
+        batch = batch.select(*DAILY_BARS.fieldNames())
+        # Only keys the batch touches are re-resolved; the rest of the table is
+        # carried over by an anti join against the batch's (small) key set.
+        keys = batch.select("ticker", "date").distinct()
+        touched = base.join(keys, ["ticker", "date"], "left_semi")
+        kept = base.join(keys, ["ticker", "date"], "left_anti")
+        merged = latest_bars(touched.unionByName(batch), keep_nan=True)
+        self.write(kept.unionByName(merged.select(*DAILY_BARS.fieldNames())), version)
         return version
 
 

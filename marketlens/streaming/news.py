@@ -8,13 +8,20 @@ requested_at, request_id, article_pos``) replaces the stored survivor of its
 key, and a redelivered response ranks exactly like its first delivery, so it
 changes nothing.  Daily totals are recomputed from the merged survivors, so a
 replaced survivor is counted once, as its final version.
+
+Each micro-batch only re-ranks the ``(ticker, link)`` keys it touches and only
+re-totals the (ticker, day) pairs whose articles can have changed; the rest of
+both tables is carried over through anti joins against the batch's small key
+sets.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.columns import utc_day
 from marketlens.operators.news import RANK_FIELDS, first_per_key, query_plan, tag_keywords, vocabulary_terms
 from marketlens.operators.sentiment import daily_sentiment, lexicon_scores
 from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS, NEWS_COLUMNS, NEWS_RESPONSES, SCORE_COLUMNS
@@ -69,11 +76,30 @@ def stream_news(spark: SparkSession, source_dir: str, state_dir: str, plan: Data
             arts = flatten_articles(batch, dedupe=True).join(plan, "query", "inner")
             cand = first_per_key(arts, ["ticker", "link"], RANK_FIELDS,
                                  ["title", "media", "date", "desc", "query", "query_type"])
-            cand = lexicon_scores(tag_keywords(cand, terms), positive, negative)
-            merged = first_per_key(survivors.base(version).unionByName(cand.select(*SURVIVORS.fieldNames())),
-                                   ["ticker", "link"], RANK_FIELDS, PAYLOAD)
-            survivors.write(merged, version)
-        totals.write(daily_sentiment(survivors.read(version)), version)
+            cand = lexicon_scores(tag_keywords(cand, terms), positive, negative).select(*SURVIVORS.fieldNames())
+            base = survivors.base(version)
+            # Only (ticker, link) keys the batch touches are re-ranked; the rest
+            # is carried over.  NULL links are one key, hence null-safe equality.
+            keys = cand.select("ticker", "link").distinct()
+            on = (base["ticker"] == keys["ticker"]) & base["link"].eqNullSafe(keys["link"])
+            touched = base.join(keys, on, "left_semi")
+            kept = base.join(keys, on, "left_anti")
+            merged = first_per_key(touched.unionByName(cand), ["ticker", "link"], RANK_FIELDS, PAYLOAD)
+            survivors.write(kept.unionByName(merged.select(*SURVIVORS.fieldNames())), version)
+            # Days whose totals can change: those of replaced and of new survivors.
+            affected = (touched.unionByName(cand).where(F.col("date").isNotNull())
+                        .select("ticker", utc_day("date").alias("date")).distinct())
+        else:
+            affected = None
+        current = survivors.read(version)
+        if affected is None:
+            totals.write(daily_sentiment(current), version)
+            return
+        on_affected_days = (current.withColumn("_day", utc_day("date"))
+                            .join(affected.withColumnRenamed("date", "_day"), ["ticker", "_day"], "left_semi")
+                            .drop("_day"))
+        carried = totals.base(version).join(affected, ["ticker", "date"], "left_anti")
+        totals.write(carried.unionByName(daily_sentiment(on_affected_days).select(*DAILY.fieldNames())), version)
 
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
