@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import safe_div
 from marketlens.operators.returns import (
+    ANNUALISATION,
     add_daily_returns,
     add_forward_returns,
     add_price_helpers,
-    add_rolling_volatility,
 )
-from marketlens.operators.windows import rolling, ticker_window
+from marketlens.operators.windows import add_rolling, ticker_window
 from marketlens.schemas import FEATURE_COLUMNS
 
 SMA_WINDOWS = (10, 20, 50, 200)
@@ -32,9 +32,49 @@ def _flag(cond) -> F.Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
+def _sma_specs(price: str = "adj_close", windows=SMA_WINDOWS) -> dict:
+    return {f"sma_{n}": ("avg", price, n, n) for n in windows}
+
+
+def _volume_specs(volume: str = "volume", windows=VOLUME_WINDOWS) -> dict:
+    specs = {}
+    for n, m in windows:
+        specs[f"vol_ma_{n}"] = ("avg", volume, n, m)
+        specs[f"_vol_sd_{n}"] = ("std", volume, n, m)
+    return specs
+
+
+def _price_window_specs(price: str = "adj_close", n: int = CHANNEL_ROWS) -> dict:
+    return {
+        "_peak": ("max", price, DRAWDOWN_ROWS, DRAWDOWN_MIN),
+        "_hi": ("max", price, n, n),
+        "_lo": ("min", price, n, n),
+    }
+
+
+def _finish_drawdown(df: DataFrame, price: str = "adj_close") -> DataFrame:
+    return df.withColumn("dd_60d", safe_div(F.col(price), F.col("_peak")) - 1).drop("_peak")
+
+
+def _finish_volume(df: DataFrame, volume: str = "volume", windows=VOLUME_WINDOWS) -> DataFrame:
+    cols = {f"vol_z_{n}": safe_div(F.col(volume) - F.col(f"vol_ma_{n}"), F.col(f"_vol_sd_{n}"))
+            for n, _ in windows}
+    return df.withColumns(cols).drop(*[f"_vol_sd_{n}" for n, _ in windows])
+
+
+def _finish_channel(df: DataFrame, price: str = "adj_close", n: int = CHANNEL_ROWS) -> DataFrame:
+    p = F.col(price)
+    return df.withColumns({
+        f"dist_to_{n}d_high": safe_div(p, F.col("_hi")) - 1,
+        f"dist_to_{n}d_low": safe_div(p, F.col("_lo")) - 1,
+        f"breakout_{n}d_high": _flag(p >= F.col("_hi")),
+        f"breakdown_{n}d_low": _flag(p <= F.col("_lo")),
+    }).drop("_hi", "_lo")
+
+
 def add_moving_averages(df: DataFrame, price: str = "adj_close", windows=SMA_WINDOWS) -> DataFrame:
     """``sma_<n>``: mean price over full windows of ``n`` non-null prices."""
-    return df.withColumns({f"sma_{n}": rolling(F.avg, price, n) for n in windows})
+    return add_rolling(df, _sma_specs(price, windows))
 
 
 def add_trend_flags(df: DataFrame) -> DataFrame:
@@ -56,8 +96,8 @@ def add_momentum(df: DataFrame, lags=MOMENTUM_LAGS) -> DataFrame:
 
 def add_drawdown(df: DataFrame, price: str = "adj_close") -> DataFrame:
     """``dd_60d``: current fall from the 60-row peak, given 20 non-null prices (<= 0)."""
-    peak = rolling(F.max, price, DRAWDOWN_ROWS, DRAWDOWN_MIN)
-    return df.withColumn("dd_60d", safe_div(F.col(price), peak) - 1)
+    peak = {"_peak": _price_window_specs(price)["_peak"]}
+    return _finish_drawdown(add_rolling(df, peak), price)
 
 
 def add_volume_stats(df: DataFrame, volume: str = "volume", windows=VOLUME_WINDOWS) -> DataFrame:
@@ -65,13 +105,7 @@ def add_volume_stats(df: DataFrame, volume: str = "volume", windows=VOLUME_WINDO
 
     The z-score is NULL for a NULL volume or a zero deviation (constant volume).
     """
-    cols = {}
-    for n, m in windows:
-        ma = rolling(F.avg, volume, n, m)
-        sd = rolling(F.stddev_samp, volume, n, m)
-        cols[f"vol_ma_{n}"] = ma
-        cols[f"vol_z_{n}"] = safe_div(F.col(volume) - ma, sd)
-    return df.withColumns(cols)
+    return _finish_volume(add_rolling(df, _volume_specs(volume, windows)), volume, windows)
 
 
 def add_dollar_volume(df: DataFrame, price: str = "adj_close", volume: str = "volume") -> DataFrame:
@@ -81,33 +115,27 @@ def add_dollar_volume(df: DataFrame, price: str = "adj_close", volume: str = "vo
 
 def add_price_channel(df: DataFrame, price: str = "adj_close", n: int = CHANNEL_ROWS) -> DataFrame:
     """Distance to the ``n``-row high and low (today included) and touch flags."""
-    p = F.col(price)
-    hi = rolling(F.max, price, n)
-    lo = rolling(F.min, price, n)
-    return df.withColumns({"_hi": hi, "_lo": lo}).withColumns({
-        f"dist_to_{n}d_high": safe_div(p, F.col("_hi")) - 1,
-        f"dist_to_{n}d_low": safe_div(p, F.col("_lo")) - 1,
-        f"breakout_{n}d_high": _flag(p >= F.col("_hi")),
-        f"breakdown_{n}d_low": _flag(p <= F.col("_lo")),
-    }).drop("_hi", "_lo")
+    specs = {k: v for k, v in _price_window_specs(price, n).items() if k != "_peak"}
+    return _finish_channel(add_rolling(df, specs), price, n)
 
 
 def add_technical_features(bars: DataFrame) -> DataFrame:
     """The full feature panel: processed-price columns plus 21 indicator columns.
 
     ``bars`` holds one row per ``(ticker, date)`` with the six price columns.
-    Extra input columns are kept after the feature columns.
+    Extra input columns are kept after the feature columns.  All trailing
+    statistics are requested together, so each distinct window aggregate is
+    computed once.
     """
     extras = [c for c in bars.columns if c not in FEATURE_COLUMNS]
-    out = add_price_helpers(bars)
-    out = add_daily_returns(out)
-    out = add_forward_returns(out)
-    out = add_rolling_volatility(out, windows=(10, 20, 60))
-    out = add_moving_averages(out)
-    out = add_trend_flags(out)
+    out = add_forward_returns(add_daily_returns(add_price_helpers(bars)))
     out = add_momentum(out)
-    out = add_drawdown(out)
-    out = add_volume_stats(out)
+    specs = {f"_vol_{n}": ("std", "log_ret_1d", n, n) for n in (10, 20, 60)}
+    specs.update(_sma_specs())
+    specs.update(_volume_specs())
+    specs.update(_price_window_specs())
+    out = add_rolling(out, specs)
+    out = out.withColumns({f"vol_{n}d": F.col(f"_vol_{n}") * F.lit(ANNUALISATION) for n in (10, 20, 60)})
+    out = _finish_channel(_finish_volume(_finish_drawdown(add_trend_flags(out))))
     out = add_dollar_volume(out)
-    out = add_price_channel(out)
     return out.select(*FEATURE_COLUMNS, *[c for c in extras if not c.startswith("_")])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import safe_div
-from marketlens.operators.windows import forward_filled, rolling, running, ticker_window
+from marketlens.operators.windows import add_rolling, forward_filled, running, ticker_window
 
 ANNUALISATION = math.sqrt(252)
 
@@ -56,10 +56,9 @@ def add_forward_returns(df: DataFrame, price: str = "adj_close") -> DataFrame:
 
 def add_rolling_volatility(df: DataFrame, windows=(10, 20, 60)) -> DataFrame:
     """Adds ``vol_<n>d``: annualised sample deviation of ``log_ret_1d`` over full windows."""
-    return df.withColumns({
-        f"vol_{n}d": rolling(F.stddev_samp, "log_ret_1d", n) * F.lit(ANNUALISATION)
-        for n in windows
-    })
+    out = add_rolling(df, {f"_vol_{n}": ("std", "log_ret_1d", n, n) for n in windows})
+    return out.withColumns({f"vol_{n}d": F.col(f"_vol_{n}") * F.lit(ANNUALISATION) for n in windows}).drop(
+        *[f"_vol_{n}" for n in windows])
 
 
 def add_return_features(df: DataFrame, price: str = "adj_close") -> DataFrame:

@@ -31,21 +31,32 @@ def whole(key: str = "ticker") -> WindowSpec:
     return Window.partitionBy(key)
 
 
-def rolling(fn, col: str | Column, n: int, min_count: int | None = None,
-            key: str = "ticker", order: str = "date") -> Column:
-    """``fn`` over the trailing ``n`` rows, when at least ``min_count`` are non-null.
-
-    ``min_count`` defaults to ``n``: a full window of non-null values.  Rows
-    before a ticker's n-th have fewer than ``n`` rows in the frame, so they stay
-    null too.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    w = trailing(n, key, order)
-    m = n if min_count is None else min_count
-    return F.when(F.count(c).over(w) >= m, fn(c).over(w))
-
-
 def forward_filled(col: str | Column, key: str = "ticker", order: str = "date") -> Column:
     """The last non-null value up to the current row."""
     c = F.col(col) if isinstance(col, str) else col
     return F.last(c, ignorenulls=True).over(running(key, order))
+
+
+ROLLING_FUNCTIONS = {"avg": F.avg, "std": F.stddev_samp, "max": F.max, "min": F.min}
+
+
+def add_rolling(df, specs: dict, key: str = "ticker", order: str = "date"):
+    """Add several trailing-window statistics, sharing identical window aggregates.
+
+    ``specs`` maps an output name to ``(function, column, n, min_count)`` with
+    ``function`` one of ``avg``, ``std``, ``max``, ``min``.  Each distinct
+    ``(function, column, n)`` aggregate and each ``(column, n)`` count is computed
+    once, all in one window operator, however many outputs use it; a sliding
+    frame re-aggregates its rows as it moves, so duplicates would cost a full
+    pass each.
+    """
+    raw = {}
+    final = {}
+    for name, (fn, col, n, m) in specs.items():
+        w = trailing(n, key, order)
+        count_name = f"_cnt_{col}_{n}"
+        value_name = f"_{fn}_{col}_{n}"
+        raw.setdefault(count_name, F.count(col).over(w))
+        raw.setdefault(value_name, ROLLING_FUNCTIONS[fn](col).over(w))
+        final[name] = F.when(F.col(count_name) >= m, F.col(value_name))
+    return df.withColumns(raw).withColumns(final).drop(*raw)
