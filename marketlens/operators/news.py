@@ -67,7 +67,7 @@ def matched_terms(text: Column, terms: list[str]) -> Column:
 
 
 def _automaton_tags(df: DataFrame, terms: list[str], text_col: str, out_col: str) -> DataFrame:
-    """Tag with an Aho-Corasick automaton built once per Python worker (large vocabularies)."""
+    """Tag with an Aho-Corasick automaton built once per task (large vocabularies)."""
     spark: SparkSession = df.sparkSession
     shared = spark.sparkContext.broadcast(terms)
     schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.ArrayType(T.StringType()))])

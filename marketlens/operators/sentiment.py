@@ -4,7 +4,7 @@ Two scorers produce the same output columns (``finbert_positive``, ``finbert_neg
 ``finbert_neutral`` and ``finbert_label``):
 
 * a pretrained three-class model, run as batched inference on the executors
-  (an iterator pandas UDF loads the model once per Python worker and scores
+  (an iterator pandas UDF loads the model once per task and scores
   Arrow batches; softmax, the blank-text rule and the label are then column
   expressions);
 * a deterministic word-list stand-in, written entirely as column expressions.
@@ -83,7 +83,7 @@ def model_scores(articles: DataFrame, factory: ScorerFactory,
                  null_text: str = "", scorer_name: str | None = None) -> DataFrame:
     """Score articles with a model built by ``factory`` (texts -> logits, one row per text).
 
-    ``factory`` runs once per Python worker; Arrow batches of texts stream
+    ``factory`` runs once per task; the Arrow batches of its partition stream
     through it.  Blank texts are not sent to the model.  ``class_order`` names
     the model's output columns; read it from the model's own label map when it
     has one.
