@@ -105,18 +105,20 @@ def write_news_csv(news: DataFrame, path: str) -> None:
     writer.csv(path)
 
 
-def read_news_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_news_csv(spark: SparkSession, path: str, null_marker: str = "\u0000") -> DataFrame:
     """Read an article CSV written by :func:`write_news_csv` back into the article schema.
 
-    Keyword lists written elsewhere as a Python list (``['a', 'b']``) are also
-    accepted: the JSON reader is told to allow single quotes.
+    Files written by other tools usually leave missing values empty; read those
+    with ``null_marker=""`` (empty fields, quoted or not, then read as NULL).
+    Keyword lists written as a Python list (``['a', 'b']``) are also accepted:
+    the JSON reader is told to allow single quotes.
     """
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType() if f.name == "relevant_keywords" else f.dataType)
         for f in NEWS.fields
     ])
     reader = spark.read.schema(text_schema)
-    for k, v in _CSV_TEXT_OPTIONS.items():
+    for k, v in {**_CSV_TEXT_OPTIONS, "nullValue": null_marker}.items():
         reader = reader.option(k, v)
     raw = reader.csv(path)
     tags = F.from_json("relevant_keywords", T.ArrayType(T.StringType()), {"allowSingleQuotes": "true"})

@@ -75,9 +75,9 @@ def test_python_list_tags_are_accepted(spark, scratch):
     path = f"{scratch}/legacy.csv"
     with open(path, "w") as fh:
         fh.write("title,media,date,desc,link,ticker,query,query_type,relevant_keywords\n")
-        fh.write("t,m,2024-01-02T00:00:00.000000Z,d,l,AAA,q,etf,\"['fed', 'gain']\"\n")
-    (row,) = read_news_csv(spark, path).collect()
-    assert row.relevant_keywords == ["fed", "gain"]
+        fh.write("t,,2024-01-02T00:00:00.000000Z,d,l,AAA,q,etf,\"['fed', 'gain']\"\n")
+    (row,) = read_news_csv(spark, path, null_marker="").collect()
+    assert row.relevant_keywords == ["fed", "gain"] and row.media is None
 
 
 def test_scoring_job_does_not_rescore_saved_articles(spark, data_root, scratch):
