@@ -61,6 +61,7 @@ def stream_news(spark: SparkSession, source_dir: str, state_dir: str, plan: Data
     micro-batch.
     """
     survivors = SnapshotTable(spark, f"{state_dir}/articles", SURVIVORS)
+    candidates = SnapshotTable(spark, f"{state_dir}/candidates", SURVIVORS)
     totals = SnapshotTable(spark, f"{state_dir}/daily", DAILY)
     plan = plan.select("ticker", "query", "query_pos", "query_type")
     reader = spark.readStream.schema(NEWS_RESPONSES).option("pathGlobFilter", file_glob)
@@ -77,6 +78,10 @@ def stream_news(spark: SparkSession, source_dir: str, state_dir: str, plan: Data
             cand = first_per_key(arts, ["ticker", "link"], RANK_FIELDS,
                                  ["title", "media", "date", "desc", "query", "query_type"])
             cand = lexicon_scores(tag_keywords(cand, terms), positive, negative).select(*SURVIVORS.fieldNames())
+            # The batch's candidates feed the merge and the affected-days set;
+            # they are written once (a replayed batch overwrites its own folder).
+            candidates.write(cand, version)
+            cand = candidates.read(version)
             base = survivors.base(version)
             # Only (ticker, link) keys the batch touches are re-ranked; the rest
             # is carried over.  NULL links are one key, hence null-safe equality.
