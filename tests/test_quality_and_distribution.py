@@ -61,3 +61,18 @@ def test_quantiles_are_data_values_within_rank_error(spark):
         assert v in values
         rank = ordered.index(v)
         assert abs(rank - f * 1001) <= 0.01 * 1001 + 1
+
+
+def test_universe_scan_bounds_and_exact_symbols(spark):
+    import datetime as dt
+
+    from helpers import bars_df
+    from marketlens.sources.bars import price_universe_scan
+
+    bars = bars_df(spark, {"AAA": [1.0, 2.0, 3.0, 4.0], "AAA ": [5.0] * 4, "aaa": [6.0] * 4})
+    listed = price_universe_scan(bars, ["AAA"], start="2024-01-02", end="2024-01-04")
+    assert sorted((r.ticker, r.date) for r in listed.collect()) == [
+        ("AAA", dt.date(2024, 1, 2)), ("AAA", dt.date(2024, 1, 3))]
+    table = spark.createDataFrame([("AAA ",), ("AAA ",)], "ticker string")
+    open_end = price_universe_scan(bars, table, start="2024-01-03")
+    assert sorted((r.ticker, r.date.day) for r in open_end.collect()) == [("AAA ", 3), ("AAA ", 4)]
