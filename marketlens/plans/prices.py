@@ -164,10 +164,6 @@ def processed_prices_write(spark: SparkSession, data_dir: str, fmt: str = "parqu
                               force_rebuild=True, fmt=fmt, run_checks=False).table
 
 
-def processed_prices_write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return processed_prices_write(spark, data_dir, fmt="csv")
-
-
 def processed_prices_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           build_if_missing: bool = True) -> DataFrame:
     """Load saved processed prices from ``out_dir``, building them when none are saved."""
