@@ -76,3 +76,20 @@ def test_written_lines_parse_back_to_the_same_values(spark):
     orig = {(r.ticker, r.date): (r.adj_close, r.volume) for r in src.collect()}
     got = {(r.ticker, r.date): (r.adj_close, r.volume) for r in back.collect()}
     assert got == orig
+
+
+def test_written_file_is_one_text_file_in_line_order(spark, data_root, scratch):
+    import glob
+
+    from marketlens.plans.prices import wide_csv_write
+
+    out = f"{scratch}/wide"
+    lines = wide_csv_write(spark, f"{data_root}/odd", out_path=out)
+    files = glob.glob(f"{out}/part-*")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as fh:
+        written = fh.read().split("\n")
+    if written and written[-1] == "":
+        written.pop()
+    expected = [r.line for r in lines.orderBy("line_no").collect()]
+    assert written == expected and expected[0].startswith("Price,Adj Close")
