@@ -92,7 +92,11 @@ class Staged:
         spark = df.sparkSession
         self._spark = spark
         self.path = work_dir(spark, f"staging/{name}")
-        df.write.parquet(self.path)
+        try:
+            df.write.parquet(self.path)
+        except Exception:
+            self.release()
+            raise
         self.df = spark.read.schema(df.schema).parquet(self.path)
 
     def release(self) -> None:

@@ -100,3 +100,15 @@ def test_scoring_job_does_not_rescore_saved_articles(spark, data_root, scratch):
     again = sorted(run_scoring_job(spark, news, scratch, score).collect())
     assert sent_to_scorer[0] == news.count() and sent_to_scorer[1] == 0
     assert first == again
+
+
+def test_failed_build_leaves_no_staging_folder(spark, scratch):
+    from marketlens.session import checkpoint_root
+    from marketlens.sources.storage import list_dirs
+
+    root = f"{checkpoint_root(spark)}/marketlens/staging/price_rows"
+    before = set(list_dirs(spark, root))
+    headerless = "2024-01-02,1.0,2.0\n"
+    with pytest.raises(Exception, match="header lines"):
+        build_from_exports(spark, exports_df(spark, {9: headerless}), scratch)
+    assert set(list_dirs(spark, root)) == before
