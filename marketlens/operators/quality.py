@@ -118,9 +118,9 @@ def restatements(bars: DataFrame) -> DataFrame:
 
 def warn_report(report: DataFrame, title: str, limit: int = 50) -> int:
     """Log a report as a warning (at most ``limit`` rows) and return its row count."""
-    n = report.count()
+    rows = report.limit(limit + 1).collect()
+    n = len(rows) if len(rows) <= limit else report.count()
     if n:
-        rows = report.limit(limit).collect()
         log.warning("%s: %d rows%s\n%s", title, n, " (first %d)" % limit if n > limit else "",
-                    "\n".join(str(r.asDict()) for r in rows))
+                    "\n".join(str(r.asDict()) for r in rows[:limit]))
     return n
