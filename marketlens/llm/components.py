@@ -1,13 +1,30 @@
-"""Connected components of a large graph by repeated joins."""
+"""Classes of linked rows: connected components, and links found through shared buckets."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.session import Staged
 
 
+#: Most rows of ids that are sent to every executor.
+FEW = 2_000_000
+
+
+def few(ids: DataFrame) -> DataFrame:
+    """The ids, written, and marked for a broadcast if a count shows that they are few.
+
+    Spares a filter by ids the shuffle of the texts that it filters; beyond ``FEW`` ids the
+    join shuffles both sides.
+    """
+    ids = Staged(ids, "ids").df
+    return F.broadcast(ids) if ids.count() <= FEW else ids
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest node that each node of ``links`` (columns ``a, b``) can reach.
 
@@ -37,3 +54,46 @@ def _staged(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """The edges, written, with a count and a sum that tell whether they changed."""
     edges = Staged(edges, "components").df
     return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+#: Nodes of a bucket with which the others are compared in one round.
+LEADERS = 4
+
+
+def bucket_classes(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Classes of nodes that are linked, directly or through others, within shared buckets.
+
+    ``buckets`` holds ``bucket, node``; ``linked`` returns those of the candidate pairs
+    (``a, b``) that are links.  Returns ``node, component`` for all nodes with a link.
+
+    Comparing all pairs of a bucket would cost the square of a group of copies.  Instead some
+    leaders are compared with all nodes outside their class: in each round those that share
+    the most bucket places with others, each out of a random part of the bucket.  Such nodes
+    lie in the middle of their group, where most links end.  Buckets of one class are done;
+    the others get new leaders for as long as a round finds a link.
+    """
+    sizes = (buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
+             .where("low < high").select("bucket", "n"))
+    shared = Staged(buckets.join(sizes, "bucket"), "buckets").df
+    ranks = shared.groupBy("node").agg(F.sum("n").alias("rank"))
+    shared = Staged(shared.select("bucket", "node").distinct().join(ranks, "node"), "buckets").df
+
+    schema = "a long, b long"
+    links = compared = buckets.sparkSession.createDataFrame([], schema)
+    classes = buckets.sparkSession.createDataFrame([], "node long, component long")
+    for attempt in count():
+        placed = (shared.join(classes, "node", "left")
+                  .select("bucket", "node", "rank", F.coalesce("component", "node").alias("component")))
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        placed = Staged(placed.join(mixed.select("bucket"), "bucket", "left_semi"), "mixed_buckets").df
+        part = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(LEADERS))
+        leaders = (placed.groupBy("bucket", part.alias("part"))
+                   .agg(F.max_by(F.struct("node", "component"), F.struct("rank", "node")).alias("leader")))
+        pairs = (placed.join(leaders, "bucket").where("component <> leader.component")
+                 .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
+        pairs = Staged(pairs.join(compared, ["a", "b"], "left_anti"), "pairs").df
+        found = Staged(linked(pairs), "links").df
+        if found.isEmpty():
+            return classes
+        links, compared = links.unionByName(found), compared.unionByName(pairs)
+        classes = Staged(components(links), "classes").df

@@ -112,6 +112,8 @@ def longest_matches(first: np.ndarray, window: np.ndarray, tests: TestSuffixes)
     at = np.repeat(np.arange(len(window)), count)
     within = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
     place = tests.places[tests.first[window[at]] + within]
+    if not len(at):
+        return np.zeros((0, 4), dtype=np.int64)
     hits = np.stack([first[at], place[:, 0], place[:, 1], tests.lengths[window[at]]], 1)
     # Windows that follow each other in both texts are one match.
     hits = hits[np.lexsort((hits[:, 0], hits[:, 0] - hits[:, 2], hits[:, 1]))]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, line_dedup, near_duplicates, packing, sharding, toxicity, warc
+from marketlens.llm import decontamination, line_dedup, near_duplicates, packing, sharding, toxicity, vector_duplicates, warc
 from marketlens.session import work_dir
 from marketlens.sources.tables import table_path
 
@@ -57,4 +57,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that earlier ones hold."""
     return line_dedup.deduplicate_lines(table(spark, data_dir, "documents")).select(
-        "doc_id", "text", "n_lines", "n_removed", "n_similar")
+        "doc_id", "text", "n_lines", "n_removed")
+
+
+def vector_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate class of every embedding."""
+    return vector_duplicates.vector_duplicates(table(spark, data_dir, "embeddings"))

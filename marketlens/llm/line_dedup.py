@@ -12,8 +12,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from marketlens.llm.blocks import Forest, compare_in_blocks
+from marketlens.llm.components import components, few
 from marketlens.llm.words import mix, slices, span_hashes
 from marketlens.session import Staged
 
@@ -60,7 +63,7 @@ def _segments(length: np.ndarray, k: int, i: int) -> tuple[np.ndarray, np.ndarra
     return i * base + np.maximum(0, i - (k + 1 - longer)), base + (i >= k + 1 - longer)
 
 
-def _index_and_probes(k: int):
+def _segment_keys(k: int):
     def cut(batches):
         for batch, data, bounds in slices(batches, "line"):
             line = batch.column("line_id").to_numpy()
@@ -68,79 +71,92 @@ def _index_and_probes(k: int):
             chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
             begin = np.searchsorted(chars, bounds)
             length, begin, line = np.diff(begin)[first], begin[:-1][first], line[first]
-            # Row arrays of (place, size, length of the indexed line, segment, whether it is an index entry).
+            # For each span: place, size, length of the shorter line and segment number.
             spans = []
             for i in range(k + 1):
-                spans.append((*_segments(length, k, i), length, i, True))
                 for shorter in range(k + 1):
                     start, size = _segments(length - shorter, k, i)
-                    # A shift beyond these bounds would leave more edits to the other segments than they can have.
+                    # A shift beyond these bounds would leave more edits to the other segments than they can
+                    # have.  The line's own segments, which partners find it by, are those without a shift.
                     for shift in range(max(-i, shorter - (k - i)), min(i, shorter + (k - i)) + 1):
-                        spans.append((start + shift, size, length - shorter, i, False))
+                        spans.append((start + shift, size, length - shorter, i))
             place, size, target = (np.concatenate([span[x] for span in spans]) for x in range(3))
-            segment, indexed = (np.repeat([span[x] for span in spans], len(line)) for x in (3, 4))
+            segment = np.repeat([i for *_, i in spans], len(line))
             owner = np.tile(np.arange(len(line)), len(spans))
             fits = np.flatnonzero((place >= 0) & (place + size <= length[owner]) & (size > 0))
-            owner, size, indexed = owner[fits], size[fits], indexed[fits]
+            owner, size = owner[fits], size[fits]
             at = begin[owner] + place[fits]
             key = mix(span_hashes(data, chars[at], chars[at + size])
                       + mix((target[fits] * (k + 1) + segment[fits]).astype(np.uint64)))
-            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(line[owner]), pa.array(indexed)],
-                                  ["segment", "line_id", "indexed"])
+            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(line[owner])], ["bucket", "node"])
     return cut
 
 
-def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """All pairs ``a, b`` of different lines (``line_id, line``) within ``max_edits`` edits."""
-    keys = Staged(lines.mapInArrow(_index_and_probes(max_edits), "segment long, line_id long, indexed boolean"), "line_segments").df
-    index = keys.where("indexed").select("segment", F.col("line_id").alias("a"))
-    probes = keys.where("NOT indexed").select("segment", F.col("line_id").alias("b"))
-    pairs = Staged(index.join(probes, "segment").where("a <> b")
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line_pairs").df
-    needed = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    texts = Staged(lines.join(needed, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")), "line_texts").df
-
-    @F.pandas_udf("boolean")
-    def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within_edits(x, y, max_edits) for x, y in zip(a, b)], dtype=bool)
+def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Classes of different lines (``line_id, line``) linked by at most ``max_edits`` edits.
 
-    return (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(near("line_a", "line_b")).select("a", "b"))
+    Returns ``node, component`` for the ids of lines that have such a partner.
+    """
+    keys = lines.mapInArrow(_segment_keys(max_edits), "bucket long, node long")
+    # Nearly all segments belong to one line; the sort that finds them out is the only large shuffle.
+    order = W.partitionBy("bucket").orderBy("node")
+    shared = (keys.withColumns({"before": F.lag("node").over(order), "after": F.lead("node").over(order)})
+              .where("before <> node OR after <> node").select("bucket", "node"))
+
+    shared = Staged(shared.distinct(), "line_segments").df
+    needed = few(shared.select(F.col("node").alias("line_id")).distinct())
+    texts = Staged(lines.join(needed, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")), "line_texts").df
+    sizes = shared.groupBy("bucket").agg(F.count("*").alias("n"))
+    rows = shared.join(sizes, "bucket").join(texts, F.col("node") == F.col("line_id")).drop("line_id")
+
+    def compare(table: pa.Table, left: np.ndarray, right: np.ndarray | None) -> pa.RecordBatch | None:
+        texts, ids = table.column("line").to_pylist(), table.column("node").to_numpy()
+        letters = _letter_counts(texts)
+        others = left if right is None else right
+        forest, links = Forest(len(texts)), []
+        for part in np.array_split(left, -(-len(left) // 64)):
+            # An edit changes two of the counts at most, by one.
+            apart = np.abs(letters[part][:, None, :] - letters[others][None, :, :]).sum(2)
+            i, j = np.nonzero(apart <= 2 * max_edits)
+            for x, y in zip(part[i].tolist(), others[j].tolist()):
+                if (right is not None or x < y) and forest.root(x) != forest.root(y) and within_edits(texts[x], texts[y], max_edits):
+                    forest.join(x, y)
+                    links.append((x, y))
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.record_batch([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"]) if links else None
+
+    return components(compare_in_blocks(rows, compare, "a long, b long"))
+
+
+def _letter_counts(texts: list[str]) -> np.ndarray:
+    """How often each text has characters of 16 kinds."""
+    codes = [np.frombuffer(t.encode("utf-32-le"), dtype=np.uint32) & 15 for t in texts]
+    row = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
+    return np.bincount(row * 16 + np.concatenate(codes), minlength=16 * len(texts)).reshape(-1, 16).astype(np.int32)
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_chars: int = LEAST_CHARS,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` without the lines that an earlier line repeats.
 
-    A line goes if an equal line, or one within ``max_edits`` edits, stands before it by
-    ``id_col`` and place; lines of fewer than ``least_chars`` characters always stay.  Adds
-    ``n_lines``, ``n_removed`` and ``n_similar`` (other line texts within the edits, summed
-    over the document's lines); columns of these names are replaced.  Rows that repeat both
-    id and text are judged alike; rows without an id come first; NULL texts stay NULL and
-    have no lines.
+    Equal lines, and lines linked by at most ``max_edits`` edits, directly or through others,
+    are one class; only the first line of a class, by ``id_col`` and place, stays.  Lines of
+    fewer than ``least_chars`` characters always stay.  Adds ``n_lines`` and ``n_removed``;
+    columns of these names are replaced.  Rows that repeat both id and text are judged alike;
+    rows without an id come first; NULL texts stay NULL and have no lines.
     """
-    added = ("n_lines", "n_removed", "n_similar")
-    docs = docs.drop(*added)
+    docs = docs.drop("n_lines", "n_removed")
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     lines = (docs.select(F.col(id_col).alias("doc_id"), key.alias("row_key"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
              .where(F.length("line") >= least_chars)
              .withColumn("line_id", F.xxhash64("line")))
-    place = F.struct("doc_id", "row_key", "line_no")
-    places = Staged(lines.select("line_id", place.alias("place")), "line_places").df
-    first = places.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    similar = Staged(similar_lines(lines.select("line_id", "line"), max_edits), "similar_lines").df
-    both = similar.unionByName(similar.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = (both.join(first.select(F.col("line_id").alias("b"), F.col("first").alias("first_b")), "b")
-              .groupBy(F.col("a").alias("line_id")).agg(F.min("first_b").alias("first_similar"), F.count("*").alias("n_similar")))
-    judged = (first.join(linked, "line_id", "left").where("n > 1 OR n_similar IS NOT NULL")
-              .select("line_id", F.coalesce("n_similar", F.lit(0)).alias("n_similar"),
-                      # The one place where the line stays, if any.
-                      F.expr("CASE WHEN first_similar IS NULL OR first < first_similar THEN first END").alias("stays")))
-    found = (places.join(judged, "line_id")
-             .withColumn("goes", F.coalesce(F.col("place") != F.col("stays"), F.lit(True)))
-             .groupBy(F.col("place.row_key").alias("row_key"))
-             .agg(F.collect_set(F.expr("IF(goes, place.line_no, NULL)")).alias("gone"), F.sum("n_similar").alias("n_similar")))
+    places = lines.select("line_id", F.struct("doc_id", "row_key", "line_no").alias("place"))
+    classes = line_classes(lines.select("line_id", "line"), max_edits)
+    places = Staged(places.join(classes, F.col("line_id") == F.col("node"), "left")
+                    .select(F.coalesce("component", "line_id").alias("class"), "place"), "line_places").df
+    first = places.groupBy("class").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    gone = few((places.join(first, "class").where("place <> first")
+                .groupBy(F.col("place.row_key").alias("line_dedup_key")).agg(F.collect_set("place.line_no").alias("line_dedup_gone"))))
 
     @F.pandas_udf("string")
     def without(text: pd.Series, gone: pd.Series) -> pd.Series:
@@ -151,11 +167,8 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_chars:
             return "\n".join(x for i, x in enumerate(t.split("\n")) if i not in lines)
         return pd.Series([keep(t, g) for t, g in zip(text, gone)], dtype=object)
 
-    joined = docs.withColumn("line_dedup_key", key).join(found.select(F.col("row_key").alias("line_dedup_key"), F.col("gone").alias("line_dedup_gone"),
-                                                                      F.col("n_similar")), "line_dedup_key", "left")
-    gone = F.col("line_dedup_gone")
+    joined = docs.withColumn("line_dedup_key", key).join(gone, "line_dedup_key", "left")
     return joined.select(
-        *[without(text_col, gone).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
+        *[without(text_col, "line_dedup_gone").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
         F.when(F.col(text_col).isNull(), 0).otherwise(F.size(F.split(text_col, "\n"))).alias("n_lines"),
-        F.coalesce(F.greatest(F.size(gone), F.lit(0)), F.lit(0)).alias("n_removed"),
-        F.coalesce("n_similar", F.lit(0)).alias("n_similar"))
+        F.coalesce(F.array_size("line_dedup_gone"), F.lit(0)).alias("n_removed"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.components import components
+from marketlens.llm.components import bucket_classes, few
 from marketlens.llm.words import Words, mix, shingles, slices
 from marketlens.session import Staged
 
@@ -111,14 +111,16 @@ def _similar(threshold: float):
     return compare
 
 
-def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) whose texts are similar enough."""
-    pairs = Staged(pairs, "candidate_pairs").df
-    needed = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    sets = texts.join(needed, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text"))
-    sets = Staged(sets.mapInArrow(_shingle_sets, "content long, hashes binary, weights binary"), "shingle_sets").df
-    side = lambda s: sets.select(F.col("content").alias(s), F.col("hashes").alias(f"hashes_{s}"), F.col("weights").alias(f"weights_{s}"))
-    return Staged(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(threshold), "a long, b long"), "links").df
+def _linked(texts: DataFrame, threshold: float):
+    """Picks those of the candidate pairs (a, b) whose ``texts`` are similar enough."""
+    def links(pairs: DataFrame) -> DataFrame:
+        needed = few(pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct())
+        sets = texts.join(needed, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text"))
+        sets = Staged(sets.mapInArrow(_shingle_sets, "content long, hashes binary, weights binary"), "shingle_sets").df
+        side = lambda s: sets.select(F.col("content").alias(s), F.col("hashes").alias(f"hashes_{s}"),
+                                     F.col("weights").alias(f"weights_{s}"))
+        return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(threshold), "a long, b long")
+    return links
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,10 +131,6 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     ``kept`` marks the document that has it.  Equal texts, empty ones included, are one
     class, and NULL counts as empty.  A class whose rows all lack an id has a NULL
     ``class_id`` and keeps its rows.  Extra columns play no part.
-
-    Equal texts are compared once.  In each bucket of equal bands all texts are compared
-    with one of them; where that leaves several classes in a bucket, the texts outside its
-    largest class are then compared with all others.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.xxhash64(text).alias("content"), F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
@@ -140,27 +138,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     # Partial aggregation leaves one row for each text and task of even the largest group of copies.
     contents = Staged(signed.groupBy("content").agg(F.first("bands").alias("bands")), "signatures").df
 
-    members = contents.select("content", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("content").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = Staged(members.join(buckets.drop("n"), "band"), "buckets").df
-    pairs = shared.where("content <> leader").select(F.col("leader").alias("a"), F.col("content").alias("b")).distinct()
-    links = _links(pairs, texts, threshold)
-    classes = components(links)
-
-    placed = (shared.join(classes, shared["content"] == classes["node"], "left")
-              .select("band", "content", F.coalesce("component", "content").alias("component")))
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    split = (sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("classes"))
-             .where("classes > 1").drop("classes"))
-    open_buckets = Staged(placed.join(split, "band"), "open_buckets").df
-    outside = open_buckets.where("component <> largest").select("band", F.col("content").alias("a"), F.col("component").alias("class_a"))
-    rest = (outside.join(open_buckets, "band").where("class_a <> component")
-            .select(F.least("a", "content").alias("a"), F.greatest("a", "content").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = _links(rest, texts, threshold)
-    if not more.isEmpty():
-        classes = components(links.unionByName(more))
-
+    classes = bucket_classes(contents.select(F.explode("bands").alias("bucket"), F.col("content").alias("node")),
+                             _linked(texts, threshold))
     named = (docs.select(F.xxhash64(text).alias("content"), F.col(id_col).cast("long").alias("doc_id")).distinct()
              .join(classes, F.col("content") == F.col("node"), "left")
              .select("content", "doc_id", F.coalesce("component", "content").alias("component")))
