@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.components import few
 from marketlens.llm.words import Words, slices
 from marketlens.session import Staged
 
@@ -163,6 +164,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
             .withColumn("contaminated", F.expr(f"n_hit > 0 AND {LEAST_SHARE} * n_hit >= n_words")))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with all their columns."""
+    found = benchmark_matches(docs.withColumn(id_col, F.xxhash64(id_col, text_col)), benchmark, id_col=id_col, text_col=text_col)
+    gone = few(found.where("contaminated").select(F.col("doc_id").alias("contaminated_row")).distinct())
+    return docs.join(gone, F.xxhash64(docs[id_col], docs[text_col]) == F.col("contaminated_row"), "left_anti")
+
+
 def _scan(docs: DataFrame, tests: TestSuffixes | None, keep_text: bool):
     """A pass over Arrow batches that adds the matches with ``tests`` to those found before."""
     shared = docs.sparkSession.sparkContext.broadcast(tests)

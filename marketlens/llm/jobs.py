@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, line_dedup, near_duplicates, packing, sharding, toxicity, vector_duplicates, warc
+from marketlens.llm import decontamination, licenses, line_dedup, near_duplicates, packing, sharding, toxicity, vector_duplicates, warc
 from marketlens.session import work_dir
 from marketlens.sources.tables import table_path
 
@@ -63,3 +63,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate class of every embedding."""
     return vector_duplicates.vector_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families and notices of every document."""
+    docs = table(spark, data_dir, "documents")
+    return licenses.license_paragraphs(docs, licenses.fit_licenses(docs))
