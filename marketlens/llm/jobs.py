@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, licenses, line_dedup, near_duplicates, packing, sharding, toxicity, vector_duplicates, warc
+from marketlens.llm import decontamination, licenses, line_dedup, near_duplicates, packing, repeated_spans, sharding, toxicity, vector_duplicates, warc
 from marketlens.session import work_dir
 from marketlens.sources.tables import table_path
 
@@ -69,3 +69,10 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence families and notices of every document."""
     docs = table(spark, data_dir, "documents")
     return licenses.license_paragraphs(docs, licenses.fit_licenses(docs))
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier."""
+    left = repeated_spans.remove_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
