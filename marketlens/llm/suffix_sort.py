@@ -33,6 +33,24 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     end = n
     while end:
         g = last[end]
+        if size[g] == 1:
+            # Most groups are of one suffix; the general case below does the same.
+            for i in members[g]:
+                if group[i] == g:
+                    break
+            j = smaller[i]
+            while j >= 0 and group[j] >= g:
+                j = smaller[j]
+            smaller[i] = j
+            end = g
+            if j >= 0:
+                old = group[j]
+                left = size[old]
+                if left > 1:
+                    size[old] = left = left - 1
+                    group[j] = new = old + left
+                    size[new], last[new + 1], last[new], members[new] = 1, new, old, (j,)
+            continue
         copies: dict[int, int] = {}
         for i in members.pop(g):
             if group[i] != g:
