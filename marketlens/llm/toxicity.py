@@ -99,30 +99,31 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = S
     """
     rows = _sampled_features(docs, labels, sample, id_col, text_col)
     toxic = np.array([r.toxic for r in rows], dtype=bool)
+    sets = [np.frombuffer(r.features, dtype=np.uint64) for r in rows]
+    del rows
     if toxic.all() or not toxic.any():
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES, 50.0))
-    sets = [np.frombuffer(r.features, dtype=np.uint64) for r in rows]
-    doc = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    names, at = np.unique(np.concatenate(sets), return_inverse=True)
 
-    # Keep the features that tell the classes apart.
+    # Keep the features that tell the classes apart; each text has a feature once.
+    (names1, in1), (names0, in0) = (np.unique(np.concatenate([s for s, t in zip(sets, toxic) if t == side]), return_counts=True)
+                                    for side in (True, False))
+    names = np.union1d(names1, names0)
+    counts = np.zeros((2, len(names)))
+    counts[1, np.searchsorted(names, names1)], counts[0, np.searchsorted(names, names0)] = in1, in0
     n1, n0 = toxic.sum(), (~toxic).sum()
-    in1 = np.bincount(at[toxic[doc]], minlength=len(names))
-    in0 = np.bincount(at, minlength=len(names)) - in1
-    share = (in1 + in0) / len(toxic)
-    z = (in1 / n1 - in0 / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0) + 1e-12)
+    share = counts.sum(0) / len(toxic)
+    z = (counts[1] / n1 - counts[0] / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0) + 1e-12)
     kept = np.abs(z) >= LEAST_Z
-    telling = kept & (in1 >= 9 * (in0 * n1 / n0)) & (z > 0)
+    telling = ((counts[1] >= 9 * (counts[0] * n1 / n0)) & (z > 0))[kept]
+    names = names[kept]
+    own = [np.flatnonzero(np.isin(names, s, assume_unique=True)) for s in sets]
+    doc, at = np.repeat(np.arange(len(own)), [len(o) for o in own]), np.concatenate(own)
 
-    hits = np.bincount(doc[telling[at]], minlength=len(sets))
+    hits = np.bincount(doc[telling[at]], minlength=len(own))
     cuts = np.quantile(hits[toxic], np.arange(1, GRADES) / GRADES)
     grade = np.where(toxic, 1 + np.searchsorted(cuts, hits, "left"), 0)
-
-    use = kept[at]
-    index = np.cumsum(kept) - 1
-    doc, at = doc[use], index[at[use]]
-    weights, thresholds = _fit_cumulative(doc, at, grade, int(kept.sum()))
-    return SeverityModel(names[kept], weights, thresholds)
+    weights, thresholds = _fit_cumulative(doc, at, grade, len(names))
+    return SeverityModel(names, weights, thresholds)
 
 
 def _fit_cumulative(doc: np.ndarray, at: np.ndarray, grade: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
