@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import few
-from marketlens.llm.words import Words, slices
+from marketlens.llm.words import Words, bound_batches, slices
 from marketlens.session import Staged
 
 WINDOW = 13
@@ -150,7 +150,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     out; repeated rows are judged each.
     """
     columns = f"n_words long, n_hit long, matches {_MATCH}"
-    found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+    found = bound_batches(docs).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                         F.lit(None).cast(_MATCH).alias("matches"))
     id_type = found.schema["doc_id"].dataType.simpleString()
     blocks = _test_blocks(benchmark, block_bytes)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.blocks import Forest, compare_in_blocks
 from marketlens.llm.components import components, few
-from marketlens.llm.words import mix, slices, span_hashes
+from marketlens.llm.words import bound_batches, mix, slices, span_hashes
 from marketlens.session import Staged
 
 MAX_EDITS = 2
@@ -97,7 +97,7 @@ def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
     Returns ``node, component`` for the ids of lines that have such a partner.
     """
-    keys = lines.mapInArrow(_segment_keys(max_edits), "bucket long, node long")
+    keys = bound_batches(lines).mapInArrow(_segment_keys(max_edits), "bucket long, node long")
     # Nearly all segments belong to one line; the sort that finds them out is the only large shuffle.
     order = W.partitionBy("bucket").orderBy("node")
     shared = (keys.withColumns({"before": F.lag("node").over(order), "after": F.lead("node").over(order)})

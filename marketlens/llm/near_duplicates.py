@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import bucket_classes, few
-from marketlens.llm.words import Words, mix, shingles, slices
+from marketlens.llm.words import Words, bound_batches, mix, shingles, slices
 from marketlens.session import Staged
 
 SHINGLE_WORDS = 5
@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.xxhash64(text).alias("content"), F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    signed = texts.mapInArrow(_sign, "content long, doc_id long, bands array<long>")
+    signed = bound_batches(texts).mapInArrow(_sign, "content long, doc_id long, bands array<long>")
     # Partial aggregation leaves one row for each text and task of even the largest group of copies.
     contents = Staged(signed.groupBy("content").agg(F.first("bands").alias("bands")), "signatures").df
 

@@ -105,7 +105,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     both id and text are judged alike, as one.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(id_col, text).alias("row_key"), text.alias("text"))
+    rows = words.bound_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(id_col, text).alias("row_key"), text.alias("text"))
 
     def cut(batches):
         for batch, data, bounds in words.slices(batches, "text"):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.words import Words, mix, slices, span_hashes
+from marketlens.llm.words import Words, bound_batches, mix, slices, span_hashes
 
 #: Most labelled texts used to fit the model: toxic and clean ones.
 SAMPLE = (3000, 9000)
@@ -86,7 +86,7 @@ def _sampled_features(docs: DataFrame, labels: DataFrame, sample: tuple[int, int
             parts = [np.unique(part).tobytes() for part in np.split(hashes[order], cuts)]
             yield pa.record_batch([batch.column("toxic").cast(pa.int32()), pa.array(parts, pa.binary())], ["toxic", "features"])
 
-    return texts.mapInArrow(featurize, "toxic int, features binary").orderBy("toxic", F.crc32("features")).collect()
+    return bound_batches(texts).mapInArrow(featurize, "toxic int, features binary").orderBy("toxic", F.crc32("features")).collect()
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE,
@@ -188,4 +188,4 @@ def severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> D
             yield pa.record_batch([*batch.columns, pa.array(above.sum(1)), pa.array(grades, pa.int32()), pa.array(grades > 0)],
                                   schema.names)
 
-    return kept.mapInArrow(grade, schema)
+    return bound_batches(kept).mapInArrow(grade, schema)

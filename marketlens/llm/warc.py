@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.words import bound_batches
 from marketlens.session import Staged
 
 #: Marks the skippable frame that holds the dictionary.
@@ -84,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, id_col:
     own name and reports them when they are complete, so what a lost task leaves behind
     is never read.
     """
-    spark = pages.sparkSession
+    spark = bound_batches(pages).sparkSession
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))

@@ -12,8 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 4096
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -43,6 +44,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Bytes of one Arrow batch, which Spark otherwise bounds by its number of rows alone.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting the session's Arrow batches to ``BATCH_BYTES``.
+
+    A batch of long texts would otherwise take several hundred megabytes in every worker.  A
+    lower limit in bytes that the session already has is kept.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    held = conf.get(key).removesuffix("b")
+    if not (held.isdigit() and 0 < int(held) <= BATCH_BYTES):
+        conf.set(key, str(BATCH_BYTES))
+    return df
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with the bytes of ``column`` and each row's bounds in them."""
     for batch in batches:
