@@ -6,17 +6,12 @@ so ``again`` matches ``gain``; every matching term is reported once, sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.functions.columns import utc_day, with_computed
 from marketlens.functions.text import article_text, lower_text
 
-# Vocabularies up to this many distinct terms are matched with a JVM array
-# expression; larger ones with an Aho-Corasick automaton in a pandas UDF.
-INLINE_TERMS_LIMIT = 2_000
-
 RANK_FIELDS = ["query_pos", "requested_at", "request_id", "article_pos"]
 
 
@@ -37,25 +32,16 @@ def query_plan(instruments: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
-# Upper bound on the vocabulary fetched to the driver for matching.
-MAX_VOCABULARY_TERMS = 1_000_000
-
-
-def vocabulary_terms(vocabulary: DataFrame, polarity: int | None = None,
-                     limit: int = MAX_VOCABULARY_TERMS) -> list[str]:
+def vocabulary_terms(vocabulary: DataFrame, polarity: int | None = None) -> list[str]:
     """Distinct lower-cased terms (optionally of one polarity), sorted by code point.
 
-    The vocabulary is a small dimension table.  At most ``limit + 1`` terms are
-    fetched, so an oversized table fails clearly instead of filling the driver.
+    The vocabulary is a fixed list kept by hand, so its terms become part of the plan.
     """
     v = vocabulary
     if polarity is not None:
         v = v.where(F.col("polarity") == polarity)
     terms = v.select(lower_text("term").alias("t")).where(F.col("t").isNotNull()).distinct()
-    found = sorted({r.t for r in terms.limit(limit + 1).collect()})
-    if len(found) > limit:
-        raise ValueError(f"vocabulary has more than {limit} distinct terms")
-    return found
+    return sorted(r.t for r in terms.collect())
 
 
 def matched_terms(text: Column, terms: list[str]) -> Column:
@@ -66,37 +52,12 @@ def matched_terms(text: Column, terms: list[str]) -> Column:
     return F.filter(arr, lambda k: text.contains(k))
 
 
-def _automaton_tags(df: DataFrame, terms: list[str], text_col: str, out_col: str) -> DataFrame:
-    """Tag with an Aho-Corasick automaton built once per task (large vocabularies)."""
-    spark: SparkSession = df.sparkSession
-    shared = spark.sparkContext.broadcast(terms)
-    schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.ArrayType(T.StringType()))])
-
-    def tag(batches):
-        import ahocorasick
-
-        auto = ahocorasick.Automaton()
-        for t in shared.value:
-            if t:
-                auto.add_word(t, t)
-        auto.make_automaton()
-        for pdf in batches:
-            pdf[out_col] = [sorted({w for _, w in auto.iter(s)}) if s else [] for s in pdf[text_col]]
-            yield pdf
-
-    return df.mapInPandas(tag, schema)
-
-
 def tag_keywords(articles: DataFrame, terms: list[str], out_col: str = "relevant_keywords",
                  title: str = "title", desc: str = "desc") -> DataFrame:
     """Adds ``out_col``: the terms found in ``lower(title + ' ' + desc)``, sorted, distinct."""
     terms = sorted(set(terms))
     with_text = with_computed(articles, "_lower_text", lower_text(article_text(title, desc)))
-    if len(terms) <= INLINE_TERMS_LIMIT:
-        out = with_text.withColumn(out_col, matched_terms(F.col("_lower_text"), terms))
-    else:
-        out = _automaton_tags(with_text, terms, "_lower_text", out_col)
-    return out.drop("_lower_text")
+    return with_text.withColumn(out_col, matched_terms(F.col("_lower_text"), terms)).drop("_lower_text")
 
 
 def first_per_key(rows: DataFrame, keys: list[str], rank: list[str], payload: list[str]) -> DataFrame:

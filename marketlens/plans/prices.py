@@ -117,7 +117,8 @@ def build_from_exports(spark: SparkSession, exports: DataFrame, out_dir: str,
         dups = duplicate_keys(long, keys=("date", "ticker"))
         n_dups = dups.agg(F.sum("n_extra")).first()[0] or 0
         if n_dups:
-            raise ValueError(f"Found {n_dups} duplicated (date, ticker) rows.")
+            some = ", ".join(f"{r.ticker} on {r.date}" for r in dups.orderBy("ticker", "date").limit(5).collect())
+            raise ValueError(f"{n_dups} duplicated bars, such as {some}")
         table = add_return_features(long.drop("export_id"))
         return _finish_build(spark, table, out_dir, run_checks, fmt, {"duplicate_keys": 0})
     finally:

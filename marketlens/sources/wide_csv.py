@@ -53,8 +53,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     first = F.col("cells")[0]
     heads = lines.where(F.col("line_no").isin(1, 2) & first.isin("Price", "Ticker"))
     return heads.groupBy("export_id").agg(
-        F.first(F.when(first == "Price", F.slice("cells", 2, 1 << 20)), ignorenulls=True).alias("fields"),
-        F.first(F.when(first == "Ticker", F.slice("cells", 2, 1 << 20)), ignorenulls=True).alias("tickers"),
+        F.first(F.when(first == "Price", F.slice("cells", 2, F.size("cells"))), ignorenulls=True).alias("fields"),
+        F.first(F.when(first == "Ticker", F.slice("cells", 2, F.size("cells"))), ignorenulls=True).alias("tickers"),
     )
 
 
@@ -67,7 +67,7 @@ def data_lines(exports: DataFrame) -> DataFrame:
     lines = split_lines(exports)
     heads = file_headers(lines)
     data = lines.where(F.col("date").isNotNull()).select(
-        "export_id", "line_no", "date", F.slice("cells", 2, 1 << 20).alias("values"))
+        "export_id", "line_no", "date", F.slice("cells", 2, F.size("cells")).alias("values"))
     joined = data.join(heads, "export_id", "left")
     bad = F.col("fields").isNull() | F.col("tickers").isNull()
     message = F.concat(F.lit("bar export file "), F.col("export_id").cast("string"),
@@ -97,7 +97,7 @@ def non_empty_dates(exports: DataFrame) -> DataFrame:
     Each line is judged on its own; nothing is shuffled.
     """
     lines = split_lines(exports).where(F.col("date").isNotNull())
-    n = F.size(F.filter(F.slice("cells", 2, 1 << 20), lambda c: F.trim(c) != ""))
+    n = F.size(F.filter(F.slice("cells", 2, F.size("cells")), lambda c: F.trim(c) != ""))
     return (lines.select("export_id", "date", n.cast("int").alias("n_values"))
             .where(F.col("n_values") > 0))
 
@@ -150,8 +150,8 @@ def prices_normalize(long: DataFrame) -> DataFrame:
     """
     required = F.array(*[F.lit(c) for c in REQUIRED_FIELDS])
     missing = F.array_except(required, F.col("fields"))
-    message = F.concat(F.lit("Missing columns in long prices: "), F.array_join(missing, ", "),
-                       F.lit(" (bar export file "), F.col("export_id").cast("string"), F.lit(")"))
+    message = F.concat(F.lit("bar export file "), F.col("export_id").cast("string"),
+                       F.lit(" has no field "), F.array_join(missing, ", "))
     has_adj = F.array_contains("fields", "adj_close")
     checked = long.withColumn("ticker", F.when(F.size(missing) > 0, F.raise_error(message))
                               .otherwise(F.col("ticker")))

@@ -21,7 +21,7 @@ from marketlens.operators.returns import add_daily_returns, add_price_helpers
 from marketlens.schemas import DAILY_BARS
 from marketlens.session import work_dir
 from marketlens.sources.bars import latest_bars
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, stream_source
 from marketlens.streaming.snapshots import SnapshotTable
 
 RETURNS = T.StructType([
@@ -118,5 +118,5 @@ def stream_bar_returns(spark: SparkSession, source_dir: str, state_dir: str,
 
 def bars_stream_returns(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily returns kept current from the landed bar feed read as a stream."""
-    return stream_bar_returns(spark, data_dir, state_dir or work_dir(spark, "bars_stream"),
-                              file_glob="daily_bars.parquet")
+    folder, pattern = stream_source(spark, data_dir, "daily_bars")
+    return stream_bar_returns(spark, folder, state_dir or work_dir(spark, "bars_stream"), file_glob=pattern)

@@ -27,7 +27,7 @@ from marketlens.operators.sentiment import daily_sentiment, lexicon_scores
 from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS, NEWS_COLUMNS, NEWS_RESPONSES, SCORE_COLUMNS
 from marketlens.session import work_dir
 from marketlens.sources.news import flatten_articles
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, stream_source
 from marketlens.streaming.snapshots import SnapshotTable
 
 PAYLOAD = ["title", "media", "date", "desc", "query", "query_type", "relevant_keywords",
@@ -118,9 +118,10 @@ def stream_news(spark: SparkSession, source_dir: str, state_dir: str, plan: Data
 def _run(spark: SparkSession, data_dir: str, state_dir: str | None) -> tuple[DataFrame, DataFrame]:
     vocab = read_table(spark, data_dir, "vocabulary")
     plan = query_plan(read_table(spark, data_dir, "instruments"), read_table(spark, data_dir, "search_phrases"))
-    return stream_news(spark, data_dir, state_dir or work_dir(spark, "news_stream"), plan,
+    folder, pattern = stream_source(spark, data_dir, "news_responses")
+    return stream_news(spark, folder, state_dir or work_dir(spark, "news_stream"), plan,
                        vocabulary_terms(vocab), vocabulary_terms(vocab, 1), vocabulary_terms(vocab, -1),
-                       file_glob="news_responses.parquet")
+                       file_glob=pattern)
 
 
 def news_stream_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -65,19 +65,10 @@ def test_substring_tags(spark):
     assert out == [["fed", "federal reserve", "gain"], []]
 
 
-def test_large_vocabulary_uses_the_automaton_with_the_same_result(spark):
-    import marketlens.operators.news as N
-    df = spark.createDataFrame([("Federal Reserve acts again", "Åkerlund cut"), (None, None)],
-                               "title string, desc string")
-    terms = ["fed", "federal reserve", "gain", "åkerlund", "cut"]
-    small = [r.relevant_keywords for r in tag_keywords(df, terms).collect()]
-    old = N.INLINE_TERMS_LIMIT
-    N.INLINE_TERMS_LIMIT = 2
-    try:
-        big = [r.relevant_keywords for r in tag_keywords(df, terms).collect()]
-    finally:
-        N.INLINE_TERMS_LIMIT = old
-    assert small == big == [["cut", "fed", "federal reserve", "gain", "åkerlund"], []]
+def test_tags_of_any_letters(spark):
+    df = spark.createDataFrame([("Federal Reserve acts again", "Åkerlund cut"), (None, None)], "title string, desc string")
+    tags = [r.relevant_keywords for r in tag_keywords(df, ["fed", "federal reserve", "gain", "åkerlund", "cut"]).collect()]
+    assert tags == [["cut", "fed", "federal reserve", "gain", "åkerlund"], []]
 
 
 def test_first_occurrence_per_ticker_and_link(spark):
