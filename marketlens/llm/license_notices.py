@@ -1,8 +1,9 @@
 """Openings and short forms of public licence notices, by family.
 
 They are the templates that found paragraphs are compared with and the examples from which
-the classifier is trained.  ``OTHER`` holds wordings that grant or withhold rights without
-naming a family.
+the classifier is trained.  Every family has the sentence "This project is released under
+...", so that its other words speak for none.  ``OTHER`` holds wordings that grant or withhold
+rights without naming a family.
 """
 
 NOTICES = {
@@ -15,12 +16,14 @@ NOTICES = {
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Licensed under the BSD 3-Clause License.",
+        "This project is released under the BSD License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "cc": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
+        "This project is released under the Creative Commons Attribution License.",
         "Licensed under CC BY-SA 4.0.",
         "Licensed under CC BY-NC 4.0.",
         "Available under the Creative Commons Attribution-ShareAlike License.",
@@ -29,17 +32,20 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "This work is licensed under the GNU General Public License, version 3.",
         "Released under the GNU GPL version 2.",
+        "This project is released under the GNU General Public License.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
         "Released under the MIT License.",
+        "This project is released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "SPDX-License-Identifier: MIT",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
         "Licensed under the Mozilla Public License 2.0.",
+        "This project is released under the Mozilla Public License 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
 }

@@ -6,12 +6,17 @@ without any of them is plain text by the intercepts alone.  A family is reported
 probability passes a bar set on held-out examples and the paragraph shares enough word pairs
 with that family's notices; else the paragraph is an ``unknown`` licence.
 
+The weights are sparse, and from them follow the words without which no sum of weights can
+outdo plain text.  Paragraphs that hold none of these words are settled by one pattern; only
+the others are cut into words.
+
 Everything runs as DataFrame and ML expressions inside the JVM.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -19,13 +24,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import with_computed
 from marketlens.llm.license_notices import NOTICES, OTHER
 from marketlens.session import Staged
 
 FAMILIES = sorted(NOTICES)
 #: Classes of the model: plain text, other licence wordings, then the families.
 PLAIN, UNKNOWN = 0, 1
-#: Paragraphs of the documents that stand for plain text in training.
+#: Distinct texts, and then paragraphs of them, that stand for plain text in training: those of smallest hash.
 PLAIN_SAMPLE = 3000
 #: Share of held-out notices that the bar for a family lets pass.
 PASS_RATE = 0.95
@@ -40,6 +46,10 @@ class LicenseModel:
     least_probability: float
     #: What a paragraph must reach that is not sure to be of a family.
     least_unknown: float
+    #: Words of which every paragraph has one that the model takes for a licence.
+    telling_words: list[str]
+    #: Word pairs of each family's notices, by class number.
+    family_pairs: dict[int, list[str]]
 
 
 def _words(text: Column) -> Column:
@@ -51,9 +61,37 @@ def _pairs(words: Column) -> Column:
                       F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def _terms(text: Column) -> Column:
-    words = _words(text)
-    return F.concat(words, _pairs(words))
+def _with_terms(df: DataFrame) -> DataFrame:
+    """Add ``pairs`` and ``terms`` (words and word pairs) of ``text``, each computed once."""
+    df = with_computed(df, "words", _words(F.col("text")))
+    df = with_computed(df, "pairs", _pairs(F.col("words")))
+    return df.withColumn("terms", F.concat("words", "pairs")).drop("words")
+
+
+def _telling_words(terms: list[str], common: list[str], regression: LogisticRegressionModel) -> list[str]:
+    """Words without which no class can outweigh plain text, whatever else a paragraph holds.
+
+    The words in ``common``, most frequent first, are let off for as long as all terms made of
+    them together cannot tip the balance; every other word with a part in it is telling.
+    """
+    weights, base = regression.coefficientMatrix.toArray().tolist(), regression.interceptVector.toArray().tolist()
+    gains = [{t: w - p for t, w, p in zip(terms, row, weights[PLAIN]) if w > p} for row in weights]
+
+    def harmless(words: set[str]) -> bool:
+        return all(base[k] - base[PLAIN] + sum(g for t, g in gains[k].items() if words.issuperset(t.split(" "))) < 0
+                   for k in range(PLAIN + 1, len(weights)))
+
+    let_off: set[str] = set()
+    for word in common:
+        if harmless(let_off | {word}):
+            let_off.add(word)
+    return sorted({w for g in gains for t in g for w in t.split(" ")} - let_off)
+
+
+def _holds_word(text: Column, words: list[str]) -> Column:
+    # Grouped by first letter, so that most places in a text fail after one comparison for each letter.
+    by_letter = [f"{a}(?:{'|'.join(w[1:] for w in ws)})" for a, ws in groupby(sorted(words), key=lambda w: w[0])]
+    return F.lower(text).rlike(f"(?<![a-z0-9])(?:{'|'.join(by_letter)})(?![a-z0-9])") if words else F.lit(False)
 
 
 def _notices(spark: SparkSession) -> DataFrame:
@@ -83,15 +121,22 @@ def fit_licenses(docs: DataFrame, text_col: str = "text") -> LicenseModel:
     variants = notices.select("label", words.alias("w"), cut).select(
         "label", "variant", F.array_join(F.when(F.col("variant") < 4, F.slice("w", F.least(F.col("variant"), F.floor(F.size("w") / 4)).cast("int") + 1, F.size("w")))
                                          .otherwise(F.slice("w", 1, F.greatest(F.ceil(F.size("w") * (12 - F.col("variant")) / 8), F.lit(3)).cast("int"))), " ").alias("text"))
-    known = [r[0] for r in notices.where(F.col("label") > UNKNOWN).select(F.explode(_terms(F.col("text"))).alias("t")).distinct().orderBy("t").collect()]
-    plain = (_paragraphs(docs, text_col=text_col).select("text").distinct().orderBy(F.xxhash64("text"), "text").limit(PLAIN_SAMPLE)
+    by_family = (_with_terms(notices.where(F.col("label") > UNKNOWN)).groupBy(F.col("label").cast("int"))
+                 .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("terms"))))).collect())
+    known = sorted({t for _, terms in by_family for t in terms})
+    content = F.xxhash64(F.col(text_col))
+    # Only hashes are sorted to find the texts of the sample.
+    last = docs.select(content.alias("h")).where(F.col(text_col).isNotNull()).distinct().orderBy("h").limit(PLAIN_SAMPLE).agg(F.max("h")).first()[0]
+    plain = (_with_terms(_paragraphs(docs.where(content <= F.lit(last)), text_col=text_col).select("text").distinct()
+                         .orderBy(F.xxhash64("text"), "text").limit(PLAIN_SAMPLE))
              # A notice among them would teach the wrong class.
-             .where(F.size(F.array_intersect(_pairs(_words(F.col("text"))), F.array(*[F.lit(t) for t in known if " " in t]))) < 2)
+             .where(F.size(F.array_intersect("pairs", F.array(*[F.lit(t) for t in known if " " in t]))) < 2)
              .select(F.lit(float(PLAIN)).alias("label"), (F.xxhash64("text") % 8).cast("int").alias("variant"), "text"))
     vocabulary = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="features")
     vocabulary.setBinary(True)
-    examples = Staged(vocabulary.transform(variants.unionByName(plain).withColumn("terms", _terms(F.col("text")))).drop("terms"), "licence_examples").df
-    regression = LogisticRegression(regParam=1e-3, maxIter=60, family="multinomial", predictionCol="", rawPredictionCol="")
+    # A few thousand rows: one partition saves a task for each other one in every iteration.
+    examples = Staged(vocabulary.transform(_with_terms(variants.unionByName(plain))).drop("pairs").repartition(1), "licence_examples").df
+    regression = LogisticRegression(regParam=1e-3, elasticNetParam=1.0, maxIter=60, family="multinomial", predictionCol="", rawPredictionCol="")
     held_out = F.abs(F.col("variant")).isin(1, 5)
     trial = regression.fit(examples.where(~held_out))
     own = F.element_at(vector_to_array("probability"), (F.col("label") + 1).cast("int"))
@@ -99,7 +144,11 @@ def fit_licenses(docs: DataFrame, text_col: str = "text") -> LicenseModel:
            .agg(F.percentile(own, F.lit(1 - PASS_RATE))).first()[0])
     plain_bar = (trial.transform(examples.where(held_out & (F.col("label") == PLAIN)))
                  .agg(F.max(1 - own)).first()[0])
-    return LicenseModel(vocabulary, regression.fit(examples), min(float(bar), 0.5), max(float(plain_bar or 0), 0.9))
+    fitted = regression.fit(examples)
+    common = [r[0] for r in examples.where(F.col("label") == PLAIN).select(F.explode(F.array_intersect("terms", F.array(*[F.lit(t) for t in known if " " not in t]))).alias("t"))
+              .groupBy("t").count().orderBy(F.desc("count"), "t").collect()]
+    return LicenseModel(vocabulary, fitted, min(float(bar), 0.5), max(float(plain_bar or 0), 0.9), _telling_words(known, common, fitted),
+                        {k: [t for t in terms if " " in t] for k, terms in by_family})
 
 
 def license_paragraphs(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,14 +160,14 @@ def license_paragraphs(docs: DataFrame, model: LicenseModel, id_col: str = "doc_
     NULL or empty texts.  Repeated rows get the same answer each; rows without an id are kept.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))
-    terms = _paragraphs(docs, key.alias("row_key"), text_col=text_col).withColumn("terms", _terms(F.col("text")))
+    paragraphs = _paragraphs(docs, key.alias("row_key"), text_col=text_col)
+    terms = _with_terms(paragraphs.where(_holds_word(F.col("text"), model.telling_words)))
     scored = model.regression.transform(model.vocabulary.transform(terms))
     # The generator keeps the probabilities from being computed again for each use.
-    scored = scored.select("row_key", "paragraph_no", "text", F.explode(F.array(vector_to_array("probability"))).alias("p"))
+    scored = scored.select("row_key", "paragraph_no", "text", "pairs", F.explode(F.array(vector_to_array("probability"))).alias("p"))
     found = scored.withColumn("best", F.array_position("p", F.array_max("p")) - 1).where(F.col("best") != PLAIN)
-    pairs = F.array_distinct(_pairs(_words(F.col("text"))))
-    family_pairs = F.create_map(*[x for i, f in enumerate(FAMILIES) for x in (
-        F.lit(2 + i).cast("long"), F.array_distinct(F.flatten(F.array(*[_pairs(_words(F.lit(t))) for t in NOTICES[f]]))))])
+    pairs = F.array_distinct("pairs")
+    family_pairs = F.create_map(*[x for k, own in model.family_pairs.items() for x in (F.lit(k).cast("long"), F.array(*map(F.lit, own)))])
     known = F.coalesce(F.element_at(family_pairs, F.col("best")), F.array().cast("array<string>"))
     notice = found.select("row_key", "paragraph_no", "text", "best", F.array_max("p").alias("probability"),
                           (F.size(F.array_intersect(pairs, known)) / F.greatest(F.size(pairs), F.lit(1))).alias("overlap"))
@@ -127,7 +176,7 @@ def license_paragraphs(docs: DataFrame, model: LicenseModel, id_col: str = "doc_
     notice = notice.withColumn("family", F.when(sure, F.element_at(names, (F.col("best") + 1).cast("int"))).otherwise("unknown"))
     notice = notice.where((F.col("family") != "unknown") | (F.col("probability") >= model.least_unknown))
     by_row = notice.groupBy("row_key").agg(
-        F.array_sort(F.collect_list(F.struct("paragraph_no", "family", "probability", "overlap", "text"))).alias("notices"))
+        F.array_sort(F.collect_set(F.struct("paragraph_no", "family", "probability", "overlap", "text"))).alias("notices"))
     none = F.array().cast(by_row.schema["notices"].dataType)
     return (docs.select(F.col(id_col).alias("doc_id"), key.alias("row_key")).join(by_row, "row_key", "left")
             .withColumn("notices", F.coalesce("notices", none))
