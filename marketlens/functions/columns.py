@@ -55,16 +55,18 @@ def parse_iso_timestamp(s) -> Column:
 
 
 def decimal_text(x) -> Column:
-    """Shortest decimal text that reads back as the same double, e.g. ``1234.0``.
+    """Plain decimal text that reads back as the same double, e.g. ``1234.0`` or ``0.00012``.
 
-    A double cast to a decimal keeps the digits of its shortest representation;
-    trailing zeros are then dropped, keeping one digit after the point.  Values
-    too large for ``DECIMAL(38,18)`` fall back to Spark's own double text.
+    Spark's own text of a double has all its digits; where that text has an exponent, the
+    point is moved by string functions, so no digit is lost at any size.
     """
-    x = _col(x)
-    plain = x.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
-    return F.when(x.isNull(), F.lit(None)).when(plain.isNull(), x.cast("string")).otherwise(trimmed)
+    text = _col(x).cast("string")
+    digits = F.regexp_replace(text, r"^-?(\d)\.(?:0(?=E))?(\d*)E.*$", "$1$2")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    large = F.overlay(F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), F.lit("0")), F.lit("."), exponent + 2, F.lit(0))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(text.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(text)
 
 
 def with_computed(df, name: str, expr: Column):

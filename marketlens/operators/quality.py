@@ -116,11 +116,10 @@ def restatements(bars: DataFrame) -> DataFrame:
     )
 
 
-def warn_report(report: DataFrame, title: str, limit: int = 50) -> int:
-    """Log a report as a warning (at most ``limit`` rows) and return its row count."""
-    rows = report.limit(limit + 1).collect()
-    n = len(rows) if len(rows) <= limit else report.count()
+def save_report(report: DataFrame, path: str) -> int:
+    """Write a report in full as Parquet at ``path``, log its row count and return it."""
+    report.write.mode("overwrite").parquet(path)
+    n = report.sparkSession.read.schema(report.schema).parquet(path).count()
     if n:
-        log.warning("%s: %d rows%s\n%s", title, n, " (first %d)" % limit if n > limit else "",
-                    "\n".join(str(r.asDict()) for r in rows[:limit]))
+        log.warning("%d rows reported in %s", n, path)
     return n

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from marketlens.operators.news import (
 )
 from marketlens.operators.returns import add_forward_returns, add_price_helpers
 from marketlens.operators.sentiment import (
+    DEFAULT_CLASS_ORDER,
     LEXICON_SCORER,
     daily_sentiment,
     lexicon_logits_factory,
@@ -127,7 +129,8 @@ def top_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per outlet and ticker."""
-    return media_counts(news_universe(spark, data_dir))
+    articles = _articles(spark, data_dir, dedupe=False)
+    return media_counts(union_dedup(articles, _plan(spark, data_dir), ["media", "date"]))
 
 
 def news_headline_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,18 +159,20 @@ def lexicon_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_sentiment_score(spark: SparkSession, data_dir: str, factory=None,
-                         scorer_name: str | None = None) -> DataFrame:
+                         scorer_name: str | None = None,
+                         class_order: Sequence[str] = DEFAULT_CLASS_ORDER) -> DataFrame:
     """Per-article scores from a model, batched on the executors.
 
     ``factory`` builds the model (see :func:`marketlens.operators.sentiment.onnx_model_factory`).
+    ``class_order`` names its outputs by position, as the model's label map does.
     Without one, the word-list stand-in runs through the same batched path,
     and ``sentiment_model`` says so.
     """
     if factory is None:
         vocab = read_table(spark, data_dir, "vocabulary")
         factory = lexicon_logits_factory(vocabulary_terms(vocab, 1), vocabulary_terms(vocab, -1))
-        scorer_name = LEXICON_SCORER
-    scored = model_scores(news_universe(spark, data_dir), factory, scorer_name=scorer_name or "model")
+        scorer_name, class_order = LEXICON_SCORER, DEFAULT_CLASS_ORDER
+    scored = model_scores(news_universe(spark, data_dir), factory, class_order, scorer_name=scorer_name or "model")
     return scored.select(*NEWS_COLUMNS, *SCORE_COLUMNS, "sentiment_model")
 
 
@@ -198,51 +203,42 @@ def sentiment_forward_return_corr(spark: SparkSession, data_dir: str) -> DataFra
 
 # --- the scoring job ------------------------------------------------------------
 
-def _article_key() -> F.Column:
-    """Identity of an article version: ticker, link and the scored text."""
-    parts = [F.coalesce(F.col(c), F.lit("\u0000")) for c in ("ticker", "link", "title", "desc")]
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+#: Portions in which new scores are saved; a stopped run repeats at most the one it was in.
+SCORE_PORTIONS = 4
 
 
 def run_scoring_job(spark: SparkSession, news: DataFrame, out_dir: str, score) -> DataFrame:
-    """Score new articles, save them, then total the saved scores per ticker and day.
+    """Score new texts, save the scores, then total them per ticker and day of the articles.
 
     ``score`` maps an article DataFrame to the same rows with the four score
-    columns.  Scores are saved under ``<out_dir>/news_scored/`` in one folder per
-    run; an article version already saved by an earlier (possibly interrupted)
-    run is not scored again.  The totals are computed from the saved scores,
-    read back, so the model never runs twice for one article; they are saved to
+    columns.  Scores belong to a text (title and description) and are saved under
+    ``<out_dir>/news_scored/`` in portions, each complete once written.  A text is scored
+    once, whatever tickers it is found for, and not again in later runs or after a stop.
+    Tickers and dates come from the current articles.  The totals are saved to
     ``<out_dir>/daily_sentiment`` and returned read back.
     """
-    from marketlens.schemas import NEWS
-    from pyspark.sql import types as T
-
     scored_root = f"{out_dir.rstrip('/')}/news_scored"
-    score_schema = T.StructType(NEWS.fields + [
-        T.StructField("finbert_positive", T.DoubleType()), T.StructField("finbert_negative", T.DoubleType()),
-        T.StructField("finbert_neutral", T.DoubleType()), T.StructField("finbert_label", T.IntegerType()),
-        T.StructField("_article_key", T.StringType())])
+    score_schema = ("_text_key string, finbert_positive double, finbert_negative double, "
+                    "finbert_neutral double, finbert_label int")
 
-    def saved_scores() -> DataFrame | None:
+    def saved_scores() -> DataFrame:
         parts = [f"{scored_root}/{d}" for d in list_dirs(spark, scored_root)
                  if path_exists(spark, f"{scored_root}/{d}")]
-        return spark.read.schema(score_schema).parquet(*parts) if parts else None
+        return spark.read.schema(score_schema).parquet(*parts) if parts else spark.createDataFrame([], score_schema)
 
-    # The current articles feed both the scoring and the final key filter;
-    # staging them in the shared folder builds them once.
-    staged = Staged(news.withColumn("_article_key", _article_key()), "articles")
+    text = F.to_json(F.struct("title", "desc"))
+    staged = Staged(news.withColumn("_text_key", F.sha2(text, 256)), "articles")
     try:
         current = staged.df
-        done = saved_scores()
-        todo = current if done is None else current.join(done.select("_article_key"), "_article_key", "left_anti")
-        new_scores = score(todo).select(*NEWS_COLUMNS, *SCORE_COLUMNS, "_article_key")
-        new_scores.write.mode("errorifexists").parquet(f"{scored_root}/run-{uuid.uuid4().hex}")
-
-        saved = saved_scores()
-        keys = current.select("_article_key")
-        latest = (saved.join(keys, "_article_key", "left_semi")
-                  .dropDuplicates(["_article_key"]))
-        daily = daily_sentiment(latest).select(*DAILY_SENTIMENT_COLUMNS)
+        todo = current.join(saved_scores().select("_text_key"), "_text_key", "left_anti").dropDuplicates(["_text_key"])
+        for portion in range(SCORE_PORTIONS):
+            part = todo.where(F.pmod(F.xxhash64("_text_key"), F.lit(SCORE_PORTIONS)) == portion)
+            (score(part).select("_text_key", *SCORE_COLUMNS)
+             .write.mode("errorifexists").parquet(f"{scored_root}/run-{uuid.uuid4().hex}"))
+
+        # Two runs at once may have saved the same text twice.
+        scores = saved_scores().dropDuplicates(["_text_key"])
+        daily = daily_sentiment(current.join(scores, "_text_key")).select(*DAILY_SENTIMENT_COLUMNS)
         daily_path = f"{out_dir.rstrip('/')}/daily_sentiment"
         daily.write.mode("overwrite").parquet(daily_path)
     finally:

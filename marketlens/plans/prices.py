@@ -24,14 +24,14 @@ from marketlens.operators.quality import (
     duplicate_keys,
     missing_values,
     restatements,
-    warn_report,
+    save_report,
 )
 from marketlens.operators.returns import add_daily_returns, add_price_helpers, add_return_features
 from marketlens.plans.bars import CURATED_FUNDS, resolved_bars
 from marketlens.schemas import PROCESSED_PRICE_COLUMNS
 from marketlens.session import Staged, work_dir
 from marketlens.sources.bars import latest_bars
-from marketlens.sources.storage import path_exists, read_saved, save_table
+from marketlens.sources.storage import read_saved, save_table, saved_at
 from marketlens.sources.tables import read_table
 from marketlens.sources.wide_csv import (
     non_empty_dates,
@@ -50,7 +50,10 @@ CSV_NAME = "prices_daily.csv"
 
 @dataclass
 class PriceBuild:
-    """Result of a processed-price build: the saved table read back, and its reports."""
+    """Result of a processed-price build: the saved table read back, and each report's row count.
+
+    The reports themselves are tables at :func:`report_path`.
+    """
 
     table: DataFrame
     path: str
@@ -59,16 +62,15 @@ class PriceBuild:
 
 
 def _saved(spark: SparkSession, out_dir: str) -> tuple[str, str] | None:
-    for name, fmt in ((PARQUET_NAME, "parquet"), (CSV_NAME, "csv")):
-        path = f"{out_dir.rstrip('/')}/{name}"
-        if path_exists(spark, path):
-            return path, fmt
-    return None
+    """Path and format of the table saved last; Parquet if both are of one time."""
+    paths = [(f"{out_dir.rstrip('/')}/{name}", fmt) for name, fmt in ((PARQUET_NAME, "parquet"), (CSV_NAME, "csv"))]
+    times = {p: saved_at(spark, p[0]) for p in paths}
+    return max((p for p in paths if times[p] is not None), key=times.get, default=None)
 
 
 def load_processed_prices(spark: SparkSession, out_dir: str, build=None,
                           build_if_missing: bool = True) -> DataFrame:
-    """The saved Parquet table, else the saved CSV table, else ``build()``, else an error.
+    """The table saved last, as Parquet or CSV, else ``build()``, else an error.
 
     ``build`` is a no-argument callable returning the built table (for example
     ``lambda: build_from_exports(...).table``).
@@ -83,6 +85,11 @@ def load_processed_prices(spark: SparkSession, out_dir: str, build=None,
     raise FileNotFoundError(f"processed prices not found under {out_dir}")
 
 
+def report_path(out_dir: str, name: str) -> str:
+    """Where a build saves its report ``name``, beside the prices."""
+    return f"{out_dir.rstrip('/')}/reports/{name}"
+
+
 def _finish_build(spark: SparkSession, table: DataFrame, out_dir: str, run_checks: bool,
                   fmt: str, reports: dict[str, int]) -> PriceBuild:
     name = PARQUET_NAME if fmt == "parquet" else CSV_NAME
@@ -90,9 +97,8 @@ def _finish_build(spark: SparkSession, table: DataFrame, out_dir: str, run_check
     save_table(table.select(*PROCESSED_PRICE_COLUMNS), path, fmt)
     saved = read_saved(spark, path, fmt)
     if run_checks:
-        reports["missing_values"] = warn_report(missing_values(saved), "missing values per column")
-        reports["calendar_gaps"] = warn_report(calendar_gaps(saved, 5),
-                                               "tickers with calendar gaps over 5 days")
+        reports["missing_values"] = save_report(missing_values(saved), report_path(out_dir, "missing_values"))
+        reports["calendar_gaps"] = save_report(calendar_gaps(saved, 5), report_path(out_dir, "calendar_gaps"))
     return PriceBuild(saved, path, reused=False, reports=reports)
 
 
@@ -137,25 +143,30 @@ def build_from_bars(spark: SparkSession, bars: DataFrame, out_dir: str,
         found = _saved(spark, out_dir)
         if found:
             return PriceBuild(read_saved(spark, found[0], found[1]), found[0], reused=True)
-    reports = {"duplicate_keys": warn_report(duplicate_keys(bars), "keys delivered more than once")}
+    reports = {"duplicate_keys": save_report(duplicate_keys(bars), report_path(out_dir, "duplicate_keys"))}
     table = add_return_features(latest_bars(bars).drop("ingested_at"))
     return _finish_build(spark, table, out_dir, run_checks, fmt, reports)
 
 
 # --- jobs over the landed tables ---------------------------------------------
 
-def processed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed prices built from the wide download files, saved and read back."""
+def processed_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     force_rebuild: bool = False) -> DataFrame:
+    """Processed prices built from the wide download files, saved and read back.
+
+    A table already saved in ``out_dir`` is reused unless ``force_rebuild``.
+    """
     exports = read_table(spark, data_dir, "bar_exports")
-    return build_from_exports(spark, exports, work_dir(spark, "processed_prices"),
-                              force_rebuild=True).table
+    return build_from_exports(spark, exports, out_dir or work_dir(spark, "processed_prices"),
+                              force_rebuild=force_rebuild).table
 
 
-def processed_prices_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed prices built from the long bar feed, saved and read back."""
+def processed_prices_long(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          force_rebuild: bool = False) -> DataFrame:
+    """Processed prices built from the long bar feed; saved and reused like the others."""
     bars = read_table(spark, data_dir, "daily_bars")
-    return build_from_bars(spark, bars, work_dir(spark, "processed_prices_long"),
-                           force_rebuild=True).table
+    return build_from_bars(spark, bars, out_dir or work_dir(spark, "processed_prices_long"),
+                           force_rebuild=force_rebuild).table
 
 
 def processed_prices_write(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def saved_at(spark: SparkSession, path: str) -> int | None:
+    """When the Spark write at ``path`` was completed, in milliseconds; None if there is none."""
+    fs, jpath = _hadoop_fs(spark, path.rstrip("/") + "/_SUCCESS")
+    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else None
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, jpath = _hadoop_fs(spark, path)

@@ -45,34 +45,40 @@ def split_lines(exports: DataFrame) -> DataFrame:
     return out.withColumn("date", day)
 
 
+def _bad_file(reason: str) -> Column:
+    return F.raise_error(F.concat(F.lit("bar export file "), F.col("export_id").cast("string"), F.lit(reason)))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``fields`` from line 1 (``Price``) and ``tickers`` from line 2 (``Ticker``).
 
-    Either is NULL when the file lacks that header line.
+    A file whose first two lines are not these, in this order, fails the job.
     """
-    first = F.col("cells")[0]
-    heads = lines.where(F.col("line_no").isin(1, 2) & first.isin("Price", "Ticker"))
-    return heads.groupBy("export_id").agg(
-        F.first(F.when(first == "Price", F.slice("cells", 2, F.size("cells"))), ignorenulls=True).alias("fields"),
-        F.first(F.when(first == "Ticker", F.slice("cells", 2, F.size("cells"))), ignorenulls=True).alias("tickers"),
-    )
+    def header(line_no: int, name: str) -> Column:
+        here = (F.col("line_no") == line_no) & (F.col("cells")[0] == name)
+        return F.first(F.when(here, F.slice("cells", 2, F.size("cells"))), ignorenulls=True)
+
+    heads = lines.where(F.col("line_no").isin(1, 2)).groupBy("export_id").agg(
+        header(1, "Price").alias("fields"), header(2, "Ticker").alias("tickers"))
+    bad = F.col("fields").isNull() | F.col("tickers").isNull()
+    return heads.withColumn("fields", F.when(bad, _bad_file(" lacks the Price and Ticker header lines")).otherwise(F.col("fields")))
 
 
 def data_lines(exports: DataFrame) -> DataFrame:
-    """Data lines with their file's header arrays; a file without both header lines fails the job.
+    """Data lines with their file's header arrays.
 
-    The failure is raised by the executors while reading (``raise_error``), so
-    the check costs no extra pass over the data.
+    A file without both header lines fails the job, and so does a line with values beyond
+    its header's width.  The failure is raised by the executors while reading
+    (``raise_error``), so the checks cost no extra pass over the data.
     """
     lines = split_lines(exports)
-    heads = file_headers(lines)
     data = lines.where(F.col("date").isNotNull()).select(
         "export_id", "line_no", "date", F.slice("cells", 2, F.size("cells")).alias("values"))
-    joined = data.join(heads, "export_id", "left")
-    bad = F.col("fields").isNull() | F.col("tickers").isNull()
-    message = F.concat(F.lit("bar export file "), F.col("export_id").cast("string"),
-                       F.lit(" lacks the Price and Ticker header lines"))
-    return joined.withColumn("values", F.when(bad, F.raise_error(message)).otherwise(F.col("values")))
+    joined = data.join(file_headers(lines), "export_id", "left")
+    beyond = F.exists(F.slice("values", F.size("fields") + 1, F.size("values")), lambda c: F.trim(c) != "")
+    return joined.withColumn("values", F.when(F.col("fields").isNull(), _bad_file(" lacks the Price and Ticker header lines"))
+                             .when((F.size("values") > F.size("fields")) & beyond, _bad_file(" has values beyond its header lines"))
+                             .otherwise(F.col("values")))
 
 
 def _cell_value(c: Column) -> Column:

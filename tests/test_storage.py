@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from helpers import bars_df, exports_df
 from marketlens.plans.prices import build_from_bars, build_from_exports, load_processed_prices
-from marketlens.schemas import NEWS
+from marketlens.schemas import NEWS, PROCESSED_PRICES
 from marketlens.sources.storage import read_news_csv, read_saved, save_table, write_news_csv
 
 SAMPLE = """Price,Close,Close,High,High,Low,Low,Open,Open,Volume,Volume
@@ -80,26 +82,49 @@ def test_python_list_tags_are_accepted(spark, scratch):
     assert row.relevant_keywords == ["fed", "gain"] and row.media is None
 
 
-def test_scoring_job_does_not_rescore_saved_articles(spark, data_root, scratch):
-    from marketlens.operators.news import vocabulary_terms
-    from marketlens.operators.sentiment import lexicon_scores
-    from marketlens.plans.news import news_universe, run_scoring_job
-    from marketlens.sources.tables import read_table
-
-    d = f"{data_root}/odd"
-    vocab = read_table(spark, d, "vocabulary")
-    pos, neg = vocabulary_terms(vocab, 1), vocabulary_terms(vocab, -1)
-    sent_to_scorer = []
-
-    def score(df):
-        sent_to_scorer.append(df.count())
-        return lexicon_scores(df, pos, neg)
-
-    news = news_universe(spark, d)
-    first = sorted(run_scoring_job(spark, news, scratch, score).collect())
-    again = sorted(run_scoring_job(spark, news, scratch, score).collect())
-    assert sent_to_scorer[0] == news.count() and sent_to_scorer[1] == 0
-    assert first == again
+def test_scoring_job_resumes_and_follows_the_articles(spark, scratch):
+    from marketlens.plans.news import SCORE_PORTIONS, run_scoring_job
+    from marketlens.schemas import NEWS
+
+    def article(ticker, title, day):
+        return Row(**{f.name: None for f in NEWS.fields} | {"ticker": ticker, "title": title, "link": title, "date": dt.datetime(2024, 1, day, 12)})
+
+    # Made-up headlines; the first is found for two tickers.
+    rows = [article("AAA", "t0", 2), article("BBB", "t0", 2), *[article("AAA", f"t{i}", 2) for i in range(1, 40)]]
+    scored, calls = [], []
+
+    def score(df, stop_at=None):
+        calls.append(1)
+        if len(calls) == stop_at:
+            raise InterruptedError
+        scored.extend(r.title for r in df.select("title").collect())
+        return df.withColumns({"finbert_positive": F.lit(1.0), "finbert_negative": F.lit(0.0),
+                               "finbert_neutral": F.lit(0.0), "finbert_label": F.lit(1)})
+
+    news = spark.createDataFrame(rows, NEWS)
+    with pytest.raises(InterruptedError):
+        run_scoring_job(spark, news, scratch, lambda df: score(df, stop_at=SCORE_PORTIONS // 2 + 1))
+    assert 0 < len(scored) < 40
+    totals = {(r.ticker, r.date.day): r.n_articles for r in run_scoring_job(spark, news, scratch, score).collect()}
+    assert sorted(scored) == sorted(f"t{i}" for i in range(40))
+    assert totals == {("AAA", 2): 40, ("BBB", 2): 1}
+
+    moved = spark.createDataFrame([article("AAA", "t0", 5), *rows[1:]], NEWS)
+    totals = {(r.ticker, r.date.day): r.n_articles for r in run_scoring_job(spark, moved, scratch, score).collect()}
+    assert len(scored) == 40 and totals == {("AAA", 2): 39, ("AAA", 5): 1, ("BBB", 2): 1}
+
+
+def test_the_table_saved_last_is_loaded(spark, data_root, scratch):
+    from marketlens.plans.prices import load_processed_prices, processed_prices, report_path
+
+    processed_prices(spark, f"{data_root}/odd", out_dir=scratch)
+    reports = spark.read.parquet(report_path(scratch, "missing_values"))
+    assert reports.columns == ["column_name", "n_missing"]
+    newer = load_processed_prices(spark, scratch).limit(3).collect()
+    save_table(spark.createDataFrame(newer, PROCESSED_PRICES), f"{scratch}/prices_daily.csv", "csv")
+    assert load_processed_prices(spark, scratch).count() == 3
+    assert processed_prices(spark, f"{data_root}/odd", out_dir=scratch).count() == 3
+    assert processed_prices(spark, f"{data_root}/odd", out_dir=scratch, force_rebuild=True).count() > 3
 
 
 def test_failed_build_leaves_no_staging_folder(spark, scratch):

@@ -1,10 +1,13 @@
 """Wide two-header download files: parsing, reshaping, normalising and writing."""
 
 import datetime as dt
+import random
+import re
 
 import pytest
 
 from helpers import exports_df
+from marketlens.functions.columns import decimal_text
 from marketlens.sources.wide_csv import (
     non_empty_dates,
     prices_normalize,
@@ -93,3 +96,24 @@ def test_written_file_is_one_text_file_in_line_order(spark, data_root, scratch):
         written.pop()
     expected = [r.line for r in lines.orderBy("line_no").collect()]
     assert written == expected and expected[0].startswith("Price,Adj Close")
+
+
+def test_decimal_text_reads_back_at_every_size(spark):
+    rng = random.Random(4)
+    values = [0.0012345678901234567, 1e-19, 1e20, 1234.0, 12345678.0, 123456789.125, -1.5e-7, 0.0]
+    values += [rng.choice([-1, 1]) * rng.random() * 10.0 ** rng.randint(-300, 300) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").select("x", decimal_text("x").alias("t"))
+    for x, t in df.collect():
+        assert float(t) == x and re.fullmatch(r"-?\d+\.\d+", t), (x, t)
+
+
+@pytest.mark.parametrize("text", [
+    "2024-01-02x,1.0\nmore,2.0\n",                                # no header, no dated line
+    "Ticker,AAA\nPrice,Close\n2024-01-02,1.0\n",                 # swapped
+    "Price,Close\nTicker,AAA\n2024-01-02,1.0,2.0\n",             # a value beyond the header
+])
+def test_files_with_wrong_headers_are_rejected(spark, text):
+    good = "Price,Close\nTicker,BBB\n2024-01-02,1.0,\n"
+    assert wide_cells(exports_df(spark, {1: good})).count() == 1
+    with pytest.raises(Exception, match="header lines"):
+        wide_cells(exports_df(spark, {1: good, 2: text})).collect()
