@@ -114,17 +114,17 @@ def test_scoring_job_resumes_and_follows_the_articles(spark, scratch):
     assert len(scored) == 40 and totals == {("AAA", 2): 39, ("AAA", 5): 1, ("BBB", 2): 1}
 
 
-def test_the_table_saved_last_is_loaded(spark, data_root, scratch):
-    from marketlens.plans.prices import load_processed_prices, processed_prices, report_path
+def test_the_table_saved_last_is_loaded(spark, scratch):
+    from marketlens.plans.prices import report_path
 
-    processed_prices(spark, f"{data_root}/odd", out_dir=scratch)
-    reports = spark.read.parquet(report_path(scratch, "missing_values"))
-    assert reports.columns == ["column_name", "n_missing"]
+    exports = exports_df(spark, {1: SAMPLE})
+    build_from_exports(spark, exports, scratch)
+    assert spark.read.parquet(report_path(scratch, "missing_values")).columns == ["column_name", "n_missing"]
     newer = load_processed_prices(spark, scratch).limit(3).collect()
     save_table(spark.createDataFrame(newer, PROCESSED_PRICES), f"{scratch}/prices_daily.csv", "csv")
     assert load_processed_prices(spark, scratch).count() == 3
-    assert processed_prices(spark, f"{data_root}/odd", out_dir=scratch).count() == 3
-    assert processed_prices(spark, f"{data_root}/odd", out_dir=scratch, force_rebuild=True).count() > 3
+    assert build_from_exports(spark, exports, scratch).table.count() == 3
+    assert build_from_exports(spark, exports, scratch, force_rebuild=True).table.count() == 4
 
 
 def test_failed_build_leaves_no_staging_folder(spark, scratch):
