@@ -42,9 +42,12 @@ RECORDS = "page_id long, url string, payload_bytes long, payload_digest string,
 def train_dictionary(pages: DataFrame, html_col: str = "html") -> bytes:
     """A dictionary built from a bounded sample of payloads; empty if they are too few to tell."""
     count, characters = SAMPLE
-    start = F.substring(html_col, 1, characters).alias("start")
-    rows = (pages.where(F.length(html_col) > 0).select(F.xxhash64(html_col).alias("k"), start)
-            .orderBy("k", "start").limit(count).collect())
+    content = F.xxhash64(html_col)
+    pages = pages.where(F.length(html_col) > 0)
+    # Only hashes are sorted, so what reaches one place does not grow with the payloads.
+    last = pages.select(content.alias("k")).distinct().orderBy("k").limit(count).agg(F.max("k")).first()[0]
+    rows = (pages.where(content <= F.lit(last)).groupBy(content.alias("k"))
+            .agg(F.first(F.substring(html_col, 1, characters)).alias("start")).orderBy("k").collect())
     samples = [_http_head(len(r.start)) + r.start.encode() for r in rows]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 8)
     try:
