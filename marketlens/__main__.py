@@ -39,6 +39,7 @@ JOBS = {
     "return_histogram": prices.return_histogram,
     "approx_return_quantiles": prices.approx_return_quantiles,
     "news_universe": news.news_universe,
+    "news_universe_slice": news.news_universe_slice,
     "news_response_errors": news.news_response_errors,
     "news_fetch_summary": news.news_fetch_summary,
     "keyword_counts": news.keyword_counts_job,

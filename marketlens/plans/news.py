@@ -32,11 +32,11 @@ from marketlens.operators.sentiment import (
     rolling_sentiment,
     sentiment_return_correlation,
 )
-from marketlens.plans.bars import resolved_bars
-from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS_COLUMNS, SCORE_COLUMNS
+from marketlens.plans.bars import CURATED_FUNDS, resolved_bars
+from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS, NEWS_COLUMNS, SCORE_COLUMNS
 from marketlens.session import Staged, work_dir
 from marketlens.sources.news import fetch_summary, flatten_articles, response_errors
-from marketlens.sources.storage import list_dirs, path_exists, read_news_csv, write_news_csv
+from marketlens.sources.storage import list_dirs, path_exists, read_news_csv, read_saved, save_table, write_news_csv
 from marketlens.sources.tables import read_table
 
 ARTICLE_PAYLOAD = ["title", "media", "date", "desc", "query", "query_type"]
@@ -78,22 +78,49 @@ def news_union_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_dedup(arts, _plan(spark, data_dir)).select("ticker", "link", "request_id", "article_pos")
 
 
-def build_news_universe(articles: DataFrame, plan: DataFrame, terms: list[str]) -> DataFrame:
-    """The tagged, deduplicated article table (tags computed for survivors only)."""
+def build_news_universe(articles: DataFrame, plan: DataFrame, terms: list[str],
+                        start: str | None = None, end: str | None = None) -> DataFrame:
+    """The tagged, deduplicated article table (tags computed for survivors only).
+
+    ``start <= date < end`` in UTC days, either bound optional, is applied to the survivors,
+    so a narrowed table never differs from the same rows of the full one.  With a bound,
+    articles without a date are left out.
+    """
     survivors = union_dedup(articles, plan, ARTICLE_PAYLOAD)
+    if start is not None:
+        survivors = survivors.where(F.col("date") >= F.lit(f"{start}T00:00:00Z").cast("timestamp"))
+    if end is not None:
+        survivors = survivors.where(F.col("date") < F.lit(f"{end}T00:00:00Z").cast("timestamp"))
     return tag_keywords(survivors, terms).select(*NEWS_COLUMNS)
 
 
-def news_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article table for the whole ticker universe."""
-    return build_news_universe(_articles(spark, data_dir, dedupe=False), _plan(spark, data_dir),
-                               _terms(spark, data_dir))
+def news_articles(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None,
+                  start: str | None = None, end: str | None = None) -> DataFrame:
+    """The article table for all instruments or the given ``tickers``, without saving it."""
+    plan = _plan(spark, data_dir)
+    if tickers is not None:
+        plan = plan.where(F.col("ticker").isin(list(tickers)))
+    return build_news_universe(_articles(spark, data_dir, dedupe=False), plan, _terms(spark, data_dir), start, end)
+
+
+def news_universe(spark: SparkSession, data_dir: str, out_path: str | None = None, tickers: Sequence[str] | None = None,
+                  start: str | None = None, end: str | None = None) -> DataFrame:
+    """The article table for the whole ticker universe, saved and read back."""
+    path = out_path or work_dir(spark, "news_universe")
+    save_table(news_articles(spark, data_dir, tickers, start, end), path)
+    return read_saved(spark, path, schema=NEWS)
+
+
+def news_universe_slice(spark: SparkSession, data_dir: str, tickers: Sequence[str] = tuple(CURATED_FUNDS),
+                        start: str | None = "2025-11-01", end: str | None = None) -> DataFrame:
+    """The article table for chosen tickers and publication dates, saved and read back."""
+    return news_universe(spark, data_dir, tickers=tickers, start=start, end=end)
 
 
 def news_universe_write(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Build the article table, write it as CSV and return it read back."""
     path = out_path or work_dir(spark, "news_universe")
-    write_news_csv(news_universe(spark, data_dir), path)
+    write_news_csv(news_articles(spark, data_dir), path)
     return read_news_csv(spark, path)
 
 
@@ -119,12 +146,12 @@ def approx_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated articles per ticker mentioning each term."""
-    return keyword_counts(news_universe(spark, data_dir))
+    return keyword_counts(news_articles(spark, data_dir))
 
 
 def top_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most mentioned terms per ticker."""
-    return top_keywords(keyword_counts(news_universe(spark, data_dir)), 5)
+    return top_keywords(keyword_counts(news_articles(spark, data_dir)), 5)
 
 
 def media_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +174,7 @@ def stale_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_scored(spark: SparkSession, data_dir: str, news: DataFrame | None = None) -> DataFrame:
     """Articles scored by the word-list stand-in (column expressions, no Python)."""
-    news = news if news is not None else news_universe(spark, data_dir)
+    news = news if news is not None else news_articles(spark, data_dir)
     vocab = read_table(spark, data_dir, "vocabulary")
     scored = lexicon_scores(news, vocabulary_terms(vocab, 1), vocabulary_terms(vocab, -1))
     return scored.select(*NEWS_COLUMNS, *SCORE_COLUMNS)
@@ -172,7 +199,7 @@ def news_sentiment_score(spark: SparkSession, data_dir: str, factory=None,
         vocab = read_table(spark, data_dir, "vocabulary")
         factory = lexicon_logits_factory(vocabulary_terms(vocab, 1), vocabulary_terms(vocab, -1))
         scorer_name, class_order = LEXICON_SCORER, DEFAULT_CLASS_ORDER
-    scored = model_scores(news_universe(spark, data_dir), factory, class_order, scorer_name=scorer_name or "model")
+    scored = model_scores(news_articles(spark, data_dir), factory, class_order, scorer_name=scorer_name or "model")
     return scored.select(*NEWS_COLUMNS, *SCORE_COLUMNS, "sentiment_model")
 
 
@@ -250,7 +277,7 @@ def sentiment_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Score all articles with the stand-in scorer, save scores and daily totals."""
     vocab = read_table(spark, data_dir, "vocabulary")
     pos, neg = vocabulary_terms(vocab, 1), vocabulary_terms(vocab, -1)
-    return run_scoring_job(spark, news_universe(spark, data_dir),
+    return run_scoring_job(spark, news_articles(spark, data_dir),
                            out_dir or work_dir(spark, "sentiment_scoring"),
                            lambda df: lexicon_scores(df, pos, neg))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.schemas import NEWS, NEWS_COLUMNS, PROCESSED_PRICES
+from marketlens.session import Staged
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -52,17 +53,23 @@ def save_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save a table as Parquet (default) or as CSV with a header line, replacing ``path``.
 
     Rows are sorted by ticker and date within each output file, which keeps
-    per-ticker reads and min/max statistics tight.
+    per-ticker reads and min/max statistics tight.  Where ``path`` already holds a
+    table, the new rows are computed in full before it is touched, so a failing
+    build leaves it as it was.
     """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unknown format {fmt!r}; use 'parquet' or 'csv'")
+    staged = Staged(df, "replacement") if saved_at(df.sparkSession, path) is not None else None
+    df = staged.df if staged else df
     out = df.sortWithinPartitions(*[c for c in ("ticker", "date") if c in df.columns])
     writer = out.write.mode("overwrite")
     if fmt == "parquet":
         writer.parquet(path)
-    elif fmt == "csv":
+    else:
         (writer.option("header", True).option("dateFormat", DATE_FORMAT)
          .option("timestampFormat", TS_FORMAT).csv(path))
-    else:
-        raise ValueError(f"unknown format {fmt!r}; use 'parquet' or 'csv'")
+    if staged:
+        staged.release()  # not after a failed write: the complete rows are still there
 
 
 def read_saved(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -157,3 +157,15 @@ def test_survivors_do_not_depend_on_partitioning(spark, data_root):
     b = build_news_universe(flatten_articles(shuffled, dedupe=False), plan, terms)
     key = lambda r: (r.ticker, r.link or "")
     assert sorted(a.collect(), key=key) == sorted(b.collect(), key=key)
+
+
+def test_narrowed_table_equals_the_same_rows_of_the_full_one(spark, data_root):
+    from marketlens.plans.news import news_articles, news_universe
+
+    d, tickers = f"{data_root}/sf0.001", ["NQX", "BLX"]
+    full = [r for r in news_articles(spark, d).collect() if r.ticker in tickers and r.date]
+    days = sorted(r.date.date() for r in full)
+    start, end = days[len(days) // 4], days[len(days) // 2]
+    want = [r for r in full if start <= r.date.date() < end]
+    got = news_universe(spark, d, tickers=tickers, start=str(start), end=str(end)).collect()
+    assert want and sorted(map(str, got)) == sorted(map(str, want))

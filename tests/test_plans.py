@@ -29,10 +29,10 @@ def _exchange_inputs(df) -> list[str]:
 
 
 def test_raw_response_bodies_are_never_shuffled(spark, data_root):
-    from marketlens.plans.news import news_fetch_summary, news_response_errors, news_universe
+    from marketlens.plans.news import news_articles, news_fetch_summary, news_response_errors
 
     d = f"{data_root}/sf0.001"
-    for job in (news_universe, news_fetch_summary, news_response_errors):
+    for job in (news_articles, news_fetch_summary, news_response_errors):
         blocks = _exchange_inputs(job(spark, d))
         assert blocks and not any("body#" in b for b in blocks), job.__name__
 

@@ -137,3 +137,14 @@ def test_failed_build_leaves_no_staging_folder(spark, scratch):
     with pytest.raises(Exception, match="header lines"):
         build_from_exports(spark, exports_df(spark, {9: headerless}), scratch)
     assert set(list_dirs(spark, root)) == before
+
+
+def test_failed_rebuild_keeps_the_saved_table(spark, scratch):
+    path, ticker = f"{scratch}/prices", F.concat(F.lit("T"), F.col("id").cast("string"))
+    save_table(spark.range(3).select(ticker.alias("ticker")), path)
+    broken = F.when(F.col("id") < 4, ticker).otherwise(F.raise_error(F.lit("broken on purpose")))
+    with pytest.raises(Exception, match="broken on purpose"):
+        save_table(spark.range(5).select(broken.alias("ticker")), path)
+    assert spark.read.parquet(path).count() == 3
+    save_table(spark.read.parquet(path).where("ticker > 'T0'"), path)
+    assert sorted(r.ticker for r in spark.read.parquet(path).collect()) == ["T1", "T2"]
