@@ -25,6 +25,13 @@ def few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= FEW else ids
 
 
+def one_of_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``; only rows whose value repeats are shuffled."""
+    again = few(rows.groupBy(key).count().where("count > 1").select(key))
+    return (rows.join(again, key, "left_anti")
+            .unionByName(rows.join(again, key, "left_semi").dropDuplicates([key])))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest node that each node of ``links`` (columns ``a, b``) can reach.
 

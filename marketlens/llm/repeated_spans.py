@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import words
 from marketlens.llm.blocks import compare_in_blocks
-from marketlens.llm.components import few
+from marketlens.llm.components import few, one_of_each
 from marketlens.llm.suffix_sort import suffix_array
 from marketlens.session import Staged
 
@@ -106,6 +106,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = words.bound_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(id_col, text).alias("row_key"), text.alias("text"))
+    # A repeated row is no earlier copy of itself; its spans are joined back to all of its rows.
+    once = one_of_each(rows, "row_key")
 
     def cut(batches):
         for batch, data, bounds in words.slices(batches, "text"):
@@ -113,7 +115,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             own = batch.select(["doc_id", "row_key"]).take(pa.array(found.pop("row")))
             yield pa.record_batch([*own.columns, *[pa.array(c) for c in found.values()]], ["doc_id", "row_key", *found])
 
-    found = rows.mapInArrow(cut, "doc_id long, row_key long, start long, n long, bucket long, content long, repeats boolean")
+    found = once.mapInArrow(cut, "doc_id long, row_key long, start long, n long, bucket long, content long, repeats boolean")
     near = W.partitionBy("bucket").orderBy("content", "doc_id", "row_key", "start")
     found = found.withColumns({"before": F.lag("content").over(near), "after": F.lead("content").over(near)})
     found = Staged(found.where("before IS NOT NULL OR after IS NOT NULL OR repeats").drop("after"), "stretches").df
@@ -132,7 +134,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                     (w["bucket"], w["size"], row["doc_id"], row["row_key"], w["start"], data[w["start"]:w["start"] + w["n"] + length - 1])
                     for w in row["wanted"]]), [pa.int64()] * 5 + [pa.binary()])], names)
 
-    pieces = rows.join(few(wanted), "row_key").mapInArrow(
+    pieces = once.join(few(wanted), "row_key").mapInArrow(
         take, "bucket long, n long, doc_id long, row_key long, start long, piece binary")
 
     def compare(table: pa.Table, left: np.ndarray, right: np.ndarray | None) -> pa.RecordBatch | None:

@@ -52,6 +52,15 @@ def test_repeated_passages_to_the_byte(spark, docs):
     assert repeated_spans.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_no_copies_of_each_other(spark):
+    rng = random.Random(7)
+    text, other, free = (made_up(rng, 60) for _ in range(3))
+    rows = [(1, text), (1, text), (2, f"{text}{other}"), (2, f"{text}{other}"), (None, free), (None, free)]
+    got = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert (sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in got)
+            == [(0, free)] * 2 + [(1, text)] * 2 + [(2, other)] * 2)
+
+
 def test_shards_are_contiguous_and_even(docs):
     rows = sharding.shard_by_bytes(docs, 4).collect()
     assert len(rows) == docs.count()
