@@ -67,17 +67,21 @@ def _staged(edges: DataFrame) -> tuple[DataFrame, tuple]:
 LEADERS = 4
 
 
-def bucket_classes(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def bucket_classes(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame],
+                   linked_in_full: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Classes of nodes that are linked, directly or through others, within shared buckets.
 
     ``buckets`` holds ``bucket, node``; ``linked`` returns those of the candidate pairs
-    (``a, b``) that are links.  Returns ``node, component`` for all nodes with a link.
+    (``a, b``) that are links; ``linked_in_full`` gets ``bucket, node, component`` and returns
+    links that join all components with linked nodes in a shared bucket.  Returns ``node,
+    component`` for all nodes with a link.
 
     Comparing all pairs of a bucket would cost the square of a group of copies.  Instead some
     leaders are compared with all nodes outside their class: in each round those that share
     the most bucket places with others, each out of a random part of the bucket.  Such nodes
     lie in the middle of their group, where most links end.  Buckets of one class are done;
-    the others get new leaders for as long as a round finds a link.
+    the others get new leaders for as long as a round finds a link.  What is left of several
+    classes then is compared in full, so that no link between two nodes of low rank is missed.
     """
     sizes = (buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
              .where("low < high").select("bucket", "n"))
@@ -101,6 +105,12 @@ def bucket_classes(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame])
         pairs = Staged(pairs.join(compared, ["a", "b"], "left_anti"), "pairs").df
         found = Staged(linked(pairs), "links").df
         if found.isEmpty():
-            return classes
+            # One of two nodes was a leader, so only larger buckets can hide a link.
+            large = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 2").select("bucket")
+            rest = Staged(placed.join(large, "bucket", "left_semi").select("bucket", "node", "component"), "rest").df
+            if rest.isEmpty():
+                return classes
+            missed = Staged(linked_in_full(rest), "links").df
+            return classes if missed.isEmpty() else Staged(components(links.unionByName(missed)), "classes").df
         links, compared = links.unionByName(found), compared.unionByName(pairs)
         classes = Staged(components(links), "classes").df

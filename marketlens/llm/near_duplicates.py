@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.blocks import BLOCK_ROWS, Forest, compare_in_blocks
 from marketlens.llm.components import bucket_classes, few
 from marketlens.llm.words import Words, bound_batches, mix, shingles, slices
 from marketlens.session import Staged
@@ -23,6 +24,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 #: At the threshold a pair misses all bands with a chance of 1 in 14,000.
 BANDS, BAND_ROWS = 24, 5
+#: Bytes of shingle sets to expect in a block of texts that are compared with each other.
+BLOCK_BYTES = 8 << 20
 
 
 def weighted_shingles(data: np.ndarray, bounds: np.ndarray, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,18 +114,83 @@ def _similar(threshold: float):
     return compare
 
 
+def _sets(texts: DataFrame, contents: DataFrame) -> DataFrame:
+    """The shingle sets of those texts whose hashes are among ``contents``."""
+    needed = few(contents.distinct())
+    own = texts.join(needed, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text"))
+    return Staged(own.mapInArrow(_shingle_sets, "content long, hashes binary, weights binary"), "shingle_sets").df
+
+
 def _linked(texts: DataFrame, threshold: float):
     """Picks those of the candidate pairs (a, b) whose ``texts`` are similar enough."""
     def links(pairs: DataFrame) -> DataFrame:
-        needed = few(pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct())
-        sets = texts.join(needed, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text"))
-        sets = Staged(sets.mapInArrow(_shingle_sets, "content long, hashes binary, weights binary"), "shingle_sets").df
+        sets = _sets(texts, pairs.select(F.col("a").alias("content")).union(pairs.select("b")))
         side = lambda s: sets.select(F.col("content").alias(s), F.col("hashes").alias(f"hashes_{s}"),
                                      F.col("weights").alias(f"weights_{s}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(threshold), "a long, b long")
     return links
 
 
+def similar_pairs(table: pa.Table, left: np.ndarray, right: np.ndarray | None, threshold: float) -> list[tuple[int, int]]:
+    """Similar rows of different components, as far as they join what is not yet joined.
+
+    A pair that shares several buckets is compared in that of its first common band.
+    """
+    component = table.column("component").to_numpy()
+    if (component == component[0]).all():
+        return []
+    bucket = table.column("bucket")[0].as_py()
+    bands = np.array(table.column("bands").to_pylist(), dtype=np.int64)
+    hashes = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
+    weights = [np.frombuffer(w, np.float32).astype(np.float64) for w in table.column("weights").to_pylist()]
+    size = np.array([len(h) for h in hashes])
+    begin = np.cumsum(size) - size
+    known, shingle = np.unique(np.concatenate(hashes), return_inverse=True)
+    weight = np.concatenate(weights)
+    total = np.array([w.sum() for w in weights])
+    own = np.zeros(len(known))
+    forest, links = Forest(len(size)), []
+    for x in left.tolist():
+        others = left[left > x] if right is None else right
+        others = others[component[others] != component[x]]
+        others = others[bands[x][(bands[others] == bands[x]).argmax(1)] == bucket]
+        if not len(others):
+            continue
+        mine = slice(begin[x], begin[x] + size[x])
+        own[shingle[mine]] = weight[mine]
+        row = np.repeat(np.arange(len(others)), size[others])
+        at = np.arange(len(row)) + np.repeat(begin[others] - np.cumsum(size[others]) + size[others], size[others])
+        a = own[shingle[at]]
+        shared = np.flatnonzero(a)
+        row, a, b = row[shared], a[shared], weight[at[shared]]
+        own[shingle[mine]] = 0
+        # No less than the similarity, and equal to it if all weights are: shared shingles count by x's weights.
+        only = total[others] - np.bincount(row, b, len(others))
+        most = np.bincount(row, 1 / (total[x] / a + only[row] / b), len(others))
+        for y in others[most >= threshold - 1e-6].tolist():
+            if forest.root(x) != forest.root(y) and probability_jaccard((hashes[x], weights[x]), (hashes[y], weights[y])) >= threshold:
+                forest.join(x, y)
+                links.append((x, y))
+    return links
+
+
+def _linked_in_full(texts: DataFrame, bands: DataFrame, threshold: float):
+    """Compares all texts of a bucket that are of different components."""
+    def compare(table: pa.Table, left: np.ndarray, right: np.ndarray | None) -> pa.RecordBatch | None:
+        a, b = np.array(similar_pairs(table, left, right, threshold), dtype=np.int64).reshape(-1, 2).T
+        ids = table.column("node").to_numpy()
+        return pa.record_batch([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"]) if len(a) else None
+
+    def links(placed: DataFrame) -> DataFrame:
+        sets = _sets(texts, placed.select(F.col("node").alias("content"))).join(bands, "content").withColumnRenamed("content", "node")
+        rows = placed.join(sets, "node")
+        # Long texts make smaller blocks.
+        held = F.sum(F.octet_length("hashes") + F.octet_length("weights")) * BLOCK_ROWS / BLOCK_BYTES
+        sizes = rows.groupBy("bucket").agg(F.greatest(F.count("*"), F.ceil(held)).cast("long").alias("n"))
+        return compare_in_blocks(rows.join(sizes, "bucket"), compare, "a long, b long")
+    return links
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Class of every document: those linked, directly or through others, by near-equal texts.
 
@@ -139,7 +207,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     contents = Staged(signed.groupBy("content").agg(F.first("bands").alias("bands")), "signatures").df
 
     classes = bucket_classes(contents.select(F.explode("bands").alias("bucket"), F.col("content").alias("node")),
-                             _linked(texts, threshold))
+                             _linked(texts, threshold), _linked_in_full(texts, contents, threshold))
     named = (docs.select(F.xxhash64(text).alias("content"), F.col(id_col).cast("long").alias("doc_id")).distinct()
              .join(classes, F.col("content") == F.col("node"), "left")
              .select("content", "doc_id", F.coalesce("component", "content").alias("component")))

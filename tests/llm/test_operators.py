@@ -94,6 +94,17 @@ def test_near_duplicate_classes(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_within_a_family_of_similar_texts(spark):
+    """All texts share a template and are 0.78 alike; only two of them are nearer."""
+    rng = random.Random(8)
+    template = made_up(rng, 238)
+    own = [made_up(rng, 33).split() for _ in range(150)]
+    own[81][:6] = own[60][:6]
+    table = spark.createDataFrame([(i, f"{template} {' '.join(words)}") for i, words in enumerate(own)], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table).collect()}
+    assert classes == {i: 60 if i == 81 else i for i in range(150)}
+
+
 def test_probability_jaccard_of_sets_is_jaccard():
     a, b = (np.arange(0, 8, dtype=np.uint64), np.ones(8)), (np.arange(4, 12, dtype=np.uint64), np.ones(8))
     assert near_duplicates.probability_jaccard(a, b) == pytest.approx(4 / 12)
