@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
+from marketlens.llm.components import one_of_each
 from marketlens.session import Staged
 from marketlens.sources.tables import table_path
 
@@ -30,10 +31,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate class."""
+    """Keep one document of each near-duplicate class, and one row of it if it was delivered again."""
     classes = near_duplicates.near_duplicates(docs).where("NOT kept").select("content", F.col("doc_id").alias("gone_id"))
     same = (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("content")) & F.col("doc_id").eqNullSafe(F.col("gone_id"))
-    return docs.join(classes, same, "left_anti").select(*docs.columns)
+    kept = docs.join(classes, same, "left_anti").withColumn("near_duplicate_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    return one_of_each(Staged(kept, "kept_documents").df, "near_duplicate_key").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -198,7 +198,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     ``content`` is the text's 64-bit hash, ``class_id`` the smallest id of the class, and
     ``kept`` marks the document that has it.  Equal texts, empty ones included, are one
     class, and NULL counts as empty.  A class whose rows all lack an id has a NULL
-    ``class_id`` and keeps its rows.  Extra columns play no part.
+    ``class_id``.  Among several texts of that id, or of none, the one of smallest hash is
+    kept, so each class keeps one row.  Extra columns play no part.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.xxhash64(text).alias("content"), F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
@@ -212,6 +213,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
              .join(classes, F.col("content") == F.col("node"), "left")
              .select("content", "doc_id", F.coalesce("component", "content").alias("component")))
     named = Staged(named, "document_classes").df
-    first = named.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    # Rows without an id come last.
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")
+    first = named.groupBy("component").agg(F.min(place).alias("first"))
     return (named.join(first, "component")
-            .select("content", "doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.col("class_id").isNull()).alias("kept")))
+            .select("content", "doc_id", F.col("first.doc_id").alias("class_id"),
+                    (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("content") == F.col("first.content"))).alias("kept")))

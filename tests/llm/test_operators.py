@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marketlens.llm import (decontamination, line_dedup, near_duplicates, packing, repeated_spans, sharding, toxicity,
                             vector_duplicates, warc)
 from marketlens.llm.suffix_sort import suffix_array
@@ -105,6 +106,14 @@ def test_near_copies_within_a_family_of_similar_texts(spark):
     assert classes == {i: 60 if i == 81 else i for i in range(150)}
 
 
+def test_one_row_of_each_near_duplicate_class_is_left(spark):
+    rng = random.Random(9)
+    text, free, single = (made_up(rng, 100) for _ in range(3))
+    rows = [(1, text), (1, text), (1, f"{text} end"), (2, text), (None, free), (None, free), (None, f"{free} end"), (3, single), (4, None), (4, "")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 1, 3, 4]
+
+
 def test_probability_jaccard_of_sets_is_jaccard():
     a, b = (np.arange(0, 8, dtype=np.uint64), np.ones(8)), (np.arange(4, 12, dtype=np.uint64), np.ones(8))
     assert near_duplicates.probability_jaccard(a, b) == pytest.approx(4 / 12)
