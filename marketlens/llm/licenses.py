@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import with_computed
-from marketlens.llm.license_notices import NOTICES, OTHER
+from marketlens.llm.license_notices import NOTICES, OTHER, STANDARD
 from marketlens.session import Staged
 
 FAMILIES = sorted(NOTICES)
@@ -35,7 +35,7 @@ PLAIN, UNKNOWN = 0, 1
 PLAIN_SAMPLE = 3000
 #: Share of held-out notices that the bar for a family lets pass.
 PASS_RATE = 0.95
-#: Share of a paragraph's known word pairs that the family's notices must have.
+#: Share of a paragraph's known word pairs, those of any family, that the family's notices must have.
 LEAST_OVERLAP = 0.5
 
 
@@ -95,9 +95,11 @@ def _holds_word(text: Column, words: list[str]) -> Column:
 
 
 def _notices(spark: SparkSession) -> DataFrame:
-    """The known notices with their class number."""
-    rows = [(UNKNOWN, t) for t in OTHER] + [(2 + i, t) for i, f in enumerate(FAMILIES) for t in NOTICES[f]]
-    return (spark.range(1).select(F.explode(F.array(*[F.struct(F.lit(float(k)).alias("label"), F.lit(t).alias("text")) for k, t in rows])).alias("r"))
+    """The known notices with their class number; ``short`` marks openings and short forms."""
+    rows = [(UNKNOWN, t, True) for t in OTHER] + [(2 + i, t, short) for i, f in enumerate(FAMILIES)
+                                                 for texts, short in ((NOTICES[f], True), (STANDARD.get(f, []), False)) for t in texts]
+    return (spark.range(1).select(F.explode(F.array(*[F.struct(F.lit(float(k)).alias("label"), F.lit(t).alias("text"), F.lit(short).alias("short"))
+                                                      for k, t, short in rows])).alias("r"))
             .select("r.*"))
 
 
@@ -122,15 +124,18 @@ def fit_licenses(docs: DataFrame, text_col: str = "text") -> LicenseModel:
         "label", "variant", F.array_join(F.when(F.col("variant") < 4, F.slice("w", F.least(F.col("variant"), F.floor(F.size("w") / 4)).cast("int") + 1, F.size("w")))
                                          .otherwise(F.slice("w", 1, F.greatest(F.ceil(F.size("w") * (12 - F.col("variant")) / 8), F.lit(3)).cast("int"))), " ").alias("text"))
     by_family = (_with_terms(notices.where(F.col("label") > UNKNOWN)).groupBy(F.col("label").cast("int"))
-                 .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("terms"))))).collect())
-    known = sorted({t for _, terms in by_family for t in terms})
+                 .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("terms")))),
+                      F.array_distinct(F.flatten(F.collect_list(F.when(F.col("short"), F.col("pairs")))))).collect())
+    known = sorted({t for _, terms, _ in by_family for t in terms})
+    # The standard texts also hold pairs that are common in any prose.
+    signs = sorted({t for _, _, pairs in by_family for t in pairs})
     content = F.xxhash64(F.col(text_col))
     # Only hashes are sorted to find the texts of the sample.
     last = docs.select(content.alias("h")).where(F.col(text_col).isNotNull()).distinct().orderBy("h").limit(PLAIN_SAMPLE).agg(F.max("h")).first()[0]
     plain = (_with_terms(_paragraphs(docs.where(content <= F.lit(last)), text_col=text_col).select("text").distinct()
                          .orderBy(F.xxhash64("text"), "text").limit(PLAIN_SAMPLE))
              # A notice among them would teach the wrong class.
-             .where(F.size(F.array_intersect("pairs", F.array(*[F.lit(t) for t in known if " " in t]))) < 2)
+             .where(F.size(F.array_intersect("pairs", F.array(*map(F.lit, signs)))) < 2)
              .select(F.lit(float(PLAIN)).alias("label"), (F.xxhash64("text") % 8).cast("int").alias("variant"), "text"))
     vocabulary = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="features")
     vocabulary.setBinary(True)
@@ -148,7 +153,7 @@ def fit_licenses(docs: DataFrame, text_col: str = "text") -> LicenseModel:
     common = [r[0] for r in examples.where(F.col("label") == PLAIN).select(F.explode(F.array_intersect("terms", F.array(*[F.lit(t) for t in known if " " not in t]))).alias("t"))
               .groupBy("t").count().orderBy(F.desc("count"), "t").collect()]
     return LicenseModel(vocabulary, fitted, min(float(bar), 0.5), max(float(plain_bar or 0), 0.9), _telling_words(known, common, fitted),
-                        {k: [t for t in terms if " " in t] for k, terms in by_family})
+                        {k: [t for t in terms if " " in t] for k, terms, _ in by_family})
 
 
 def license_paragraphs(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -166,7 +171,8 @@ def license_paragraphs(docs: DataFrame, model: LicenseModel, id_col: str = "doc_
     # The generator keeps the probabilities from being computed again for each use.
     scored = scored.select("row_key", "paragraph_no", "text", "pairs", F.explode(F.array(vector_to_array("probability"))).alias("p"))
     found = scored.withColumn("best", F.array_position("p", F.array_max("p")) - 1).where(F.col("best") != PLAIN)
-    pairs = F.array_distinct("pairs")
+    # Only known pairs count, so that neither the words around a notice nor its length hide it.
+    pairs = F.array_intersect("pairs", F.array(*map(F.lit, sorted({t for own in model.family_pairs.values() for t in own}))))
     family_pairs = F.create_map(*[x for k, own in model.family_pairs.items() for x in (F.lit(k).cast("long"), F.array(*map(F.lit, own)))])
     known = F.coalesce(F.element_at(family_pairs, F.col("best")), F.array().cast("array<string>"))
     notice = found.select("row_key", "paragraph_no", "text", "best", F.array_max("p").alias("probability"),

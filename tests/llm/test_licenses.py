@@ -36,6 +36,19 @@ def test_notices_are_found_and_prose_is_left_alone(docs, model):
     assert all(len(r.notices) == 1 for r in got if r.doc_id == 100)
 
 
+def test_notices_amid_other_words_keep_their_family(spark, model):
+    apache = ("Copyright 2021 the authors of the river atlas. Licensed under the Apache License, Version 2.0; you may not use these maps except in "
+              "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+              "applicable law or agreed to in writing, maps distributed under the License are distributed on an AS IS BASIS, WITHOUT WARRANTIES OR "
+              "CONDITIONS OF ANY KIND, either express or implied. See the License for the language governing permissions and limitations.")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this font and associated files, to deal in the font "
+           "without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+           "copies of the font, and to permit persons to whom the font is furnished to do so, subject to the conditions below.")
+    end = "Our small parser reads tide tables from every harbour and draws one chart for each month. This parser is released under the MIT License."
+    table = spark.createDataFrame([(1, apache), (2, mit), (3, end)], "doc_id long, text string")
+    assert {r.doc_id: r.families for r in licenses.license_paragraphs(table, model).collect()} == {1: ["apache"], 2: ["mit"], 3: ["mit"]}
+
+
 def test_paragraphs_without_telling_words_are_plain_to_the_model(docs, model):
     """The pattern settles a paragraph only where the full model would call it plain too."""
     known = sorted({w for term in model.vocabulary.vocabulary for w in term.split(" ")})
