@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, licenses, line_dedup, near_duplicates, packing, repeated_spans, sharding, toxicity, vector_duplicates, warc
+from marketlens.llm import (decontamination, fill_in_middle, licenses, line_dedup, near_duplicates, packing, quality, repeated_spans, sharding,
+                            toxicity, vector_codes, vector_duplicates, warc)
 from marketlens.session import work_dir
 from marketlens.sources.tables import table_path
 
@@ -76,3 +79,24 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeated_spans.remove_repeats(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte code and error of every embedding."""
+    codes, books = vector_codes.learn_codes(table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    judged = quality.judge_quality(table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *[F.col(f"quality.measures.{c}") for c in counts], "quality.base_failed", "quality.kept", "quality.failed")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, with digests of the output and of the text rebuilt from it."""
+    rearranged = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return fill_in_middle.restore_texts(rearranged).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
