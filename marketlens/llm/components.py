@@ -5,24 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.session import Staged
 
 
-#: Most rows of ids that are sent to every executor.
-FEW = 2_000_000
+#: Most values that are sent to every executor.
+FEW = 1_000_000
 
 
-def few(ids: DataFrame) -> DataFrame:
-    """The ids, written, and marked for a broadcast if a count shows that they are few.
+def few(rows: DataFrame, values: Column | None = None) -> DataFrame:
+    """The rows, written, and marked for a broadcast if a count shows that they hold few values.
 
-    Spares a filter by ids the shuffle of the texts that it filters; beyond ``FEW`` ids the
-    join shuffles both sides.
+    ``values`` counts those of a row with an array (default: 1).  Spares a filter by ids the
+    shuffle of the texts that it filters; beyond ``FEW`` values the join shuffles both sides.
     """
-    ids = Staged(ids, "ids").df
-    return F.broadcast(ids) if ids.count() <= FEW else ids
+    rows = Staged(rows, "ids").df
+    held = rows.agg(F.count("*") if values is None else F.sum(values + 1)).first()[0] or 0
+    return F.broadcast(rows) if held <= FEW else rows
 
 
 def one_of_each(rows: DataFrame, key: str) -> DataFrame:

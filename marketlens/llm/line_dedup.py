@@ -11,17 +11,18 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from marketlens.llm.blocks import Forest, compare_in_blocks
-from marketlens.llm.components import components, few
+from marketlens.llm.blocks import compare_in_blocks
+from marketlens.llm.components import few
 from marketlens.llm.words import bound_batches, mix, slices, span_hashes
 from marketlens.session import Staged
 
 MAX_EDITS = 2
-#: Shorter lines, such as a lone bracket or "Yes.", are no sign of copying.
+#: Shorter lines only go if they are equal: two edits turn "Yes." into "No.".
 LEAST_CHARS = 20
 
 
@@ -92,40 +93,59 @@ def _segment_keys(k: int):
     return cut
 
 
-def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Classes of different lines (``line_id, line``) linked by at most ``max_edits`` edits.
+def first_alike(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """For each line with an earlier one within ``max_edits`` edits, the first such line.
 
-    Returns ``node, component`` for the ids of lines that have such a partner.
+    ``lines`` holds each different line once, as ``line_id, line`` and its ``place``, whose order
+    says which is earlier.  Returns ``line_id, alike`` (the other's ``line_id``).
     """
-    keys = bound_batches(lines).mapInArrow(_segment_keys(max_edits), "bucket long, node long")
+    keys = bound_batches(lines.select("line_id", "line")).mapInArrow(_segment_keys(max_edits), "bucket long, node long")
     # Nearly all segments belong to one line; the sort that finds them out is the only large shuffle.
     order = W.partitionBy("bucket").orderBy("node")
     shared = (keys.withColumns({"before": F.lag("node").over(order), "after": F.lead("node").over(order)})
-              .where("before <> node OR after <> node").select("bucket", "node"))
-
+              .where("before <> node OR after <> node").select("bucket", F.col("node").alias("line_id")))
     shared = Staged(shared.distinct(), "line_segments").df
-    needed = few(shared.select(F.col("node").alias("line_id")).distinct())
-    texts = Staged(lines.join(needed, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")), "line_texts").df
     sizes = shared.groupBy("bucket").agg(F.count("*").alias("n"))
-    rows = shared.join(sizes, "bucket").join(texts, F.col("node") == F.col("line_id")).drop("line_id")
+    needed = few(shared.select("line_id").distinct())
+    texts = Staged(lines.join(needed, "line_id", "left_semi").select("line_id", "line", "place.*"), "line_texts").df
+    places = [c for c in texts.columns if c not in ("line_id", "line")]
+    rows = shared.join(sizes, "bucket").join(texts, "line_id")
 
     def compare(table: pa.Table, left: np.ndarray, right: np.ndarray | None) -> pa.RecordBatch | None:
-        texts, ids = table.column("line").to_pylist(), table.column("node").to_numpy()
+        order = pc.sort_indices(table, [(c, "ascending") for c in places], null_placement="at_start").to_numpy()
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        texts, ids = table.column("line").to_pylist(), table.column("line_id").to_numpy()
         letters = _letter_counts(texts)
-        others = left if right is None else right
-        forest, links = Forest(len(texts)), []
-        for part in np.array_split(left, -(-len(left) // 64)):
-            # An edit changes two of the counts at most, by one.
-            apart = np.abs(letters[part][:, None, :] - letters[others][None, :, :]).sum(2)
-            i, j = np.nonzero(apart <= 2 * max_edits)
-            for x, y in zip(part[i].tolist(), others[j].tolist()):
-                if (right is not None or x < y) and forest.root(x) != forest.root(y) and within_edits(texts[x], texts[y], max_edits):
-                    forest.join(x, y)
-                    links.append((x, y))
-        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
-        return pa.record_batch([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"]) if links else None
-
-    return components(compare_in_blocks(rows, compare, "a long, b long"))
+        sides = [(left, left)] if right is None else [(left, right), (right, left)]
+        links = [pair for earlier, later in sides for pair in _first_partners(texts, letters, rank, earlier, later, max_edits)]
+        later, earlier = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.record_batch([pa.array(ids[later]), pa.array(ids[earlier])], ["line_id", "alike"]) if links else None
+
+    # A line has one partner at most in each pair of blocks; the earliest of them counts.
+    found = compare_in_blocks(rows, compare, "line_id long, alike long").distinct()
+    where = texts.select(F.col("line_id").alias("alike"), F.struct(*places).alias("place"))
+    return found.join(where, "alike").groupBy("line_id").agg(F.min_by("alike", "place").alias("alike"))
+
+
+def _first_partners(texts: list[str], letters: np.ndarray, rank: np.ndarray, earlier: np.ndarray, later: np.ndarray,
+                    max_edits: int) -> list[tuple[int, int]]:
+    """Each of the ``later`` rows with the first of the ``earlier`` ones that is before it and within reach."""
+    earlier, links = earlier[np.argsort(rank[earlier])], []
+    for part in np.array_split(earlier, -(-len(earlier) // 64)):
+        later = later[rank[later] > rank[part[0]]]
+        if not len(later):
+            break
+        # An edit changes two of the counts at most, by one.
+        apart = np.abs(letters[later][:, None, :] - letters[part][None, :, :]).sum(2)
+        row, column = np.nonzero((apart <= 2 * max_edits) & (rank[later][:, None] > rank[part][None, :]))
+        done = np.zeros(len(later), dtype=bool)
+        for i, j in zip(row.tolist(), column.tolist()):
+            if not done[i] and within_edits(texts[later[i]], texts[part[j]], max_edits):
+                done[i] = True
+                links.append((int(later[i]), int(part[j])))
+        later = later[~done]
+    return links
 
 
 def _letter_counts(texts: list[str]) -> np.ndarray:
@@ -139,24 +159,31 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_chars:
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` without the lines that an earlier line repeats.
 
-    Equal lines, and lines linked by at most ``max_edits`` edits, directly or through others,
-    are one class; only the first line of a class, by ``id_col`` and place, stays.  Lines of
-    fewer than ``least_chars`` characters always stay.  Adds ``n_lines`` and ``n_removed``;
-    columns of these names are replaced.  Rows that repeat both id and text are judged alike;
-    rows without an id come first; NULL texts stay NULL and have no lines.
+    Earlier means by ``id_col`` and place.  Of equal lines only the first stays.  It goes too if
+    the first line within ``max_edits`` edits of it stays; for this, both must have
+    ``least_chars`` characters.  So whatever goes, a line like it stays: in a chain of lines that
+    each resemble the one before, only those like its beginning go.  Lines without a
+    visible character always stay.
+
+    Adds ``n_lines`` and ``n_removed``; columns of these names are replaced, all others kept.
+    Rows that repeat both id and text are judged alike; rows without an id come first; NULL
+    texts stay NULL and have no lines; an empty table stays empty.  Texts are read in whole,
+    whatever their length.
     """
     docs = docs.drop("n_lines", "n_removed")
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     lines = (docs.select(F.col(id_col).alias("doc_id"), key.alias("row_key"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-             .where(F.length("line") >= least_chars)
-             .withColumn("line_id", F.xxhash64("line")))
-    places = lines.select("line_id", F.struct("doc_id", "row_key", "line_no").alias("place"))
-    classes = line_classes(lines.select("line_id", "line"), max_edits)
-    places = Staged(places.join(classes, F.col("line_id") == F.col("node"), "left")
-                    .select(F.coalesce("component", "line_id").alias("class"), "place"), "line_places").df
-    first = places.groupBy("class").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    gone = few((places.join(first, "class").where("place <> first")
-                .groupBy(F.col("place.row_key").alias("line_dedup_key")).agg(F.collect_set("place.line_no").alias("line_dedup_gone"))))
+             .where(F.col("line").rlike("\\S")).withColumn("line_id", F.xxhash64("line")))
+    place = F.struct("doc_id", "row_key", "line_no")
+    first = lines.groupBy("line_id").agg(F.min(place).alias("place"), F.count("*").alias("n"), F.first("line").alias("line"))
+    first = Staged(first.withColumn("line", F.when(F.length("line") >= least_chars, F.col("line"))), "different_lines").df
+    alike = Staged(first_alike(first.where("line IS NOT NULL").select("line_id", "line", "place"), max_edits), "similar_lines").df
+    # A line goes in whole if the line that it resembles stays itself.
+    gone = alike.join(alike.select(F.col("line_id").alias("alike")), "alike", "left_anti").select("line_id", F.lit(True).alias("whole"))
+    judged = first.join(gone, "line_id", "left").where("n > 1 OR whole").select("line_id", "place", "whole")
+    gone = (lines.select("line_id", "row_key", "line_no", place.alias("own")).join(judged, "line_id").where("whole OR own <> place")
+            .groupBy(F.col("row_key").alias("line_dedup_key")).agg(F.collect_set("line_no").alias("line_dedup_gone")))
+    gone = few(gone, F.size("line_dedup_gone"))
 
     @F.pandas_udf("string")
     def without(text: pd.Series, gone: pd.Series) -> pd.Series:

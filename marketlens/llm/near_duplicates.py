@@ -25,7 +25,7 @@ THRESHOLD = 0.8
 #: At the threshold a pair misses all bands with a chance of 1 in 14,000.
 BANDS, BAND_ROWS = 24, 5
 #: Bytes of shingle sets to expect in a block of texts that are compared with each other.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def weighted_shingles(data: np.ndarray, bounds: np.ndarray, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,14 +106,18 @@ def _shingle_sets(batches):
 def _similar(threshold: float):
     def compare(batches):
         for batch in batches:
-            sides = [[(np.frombuffer(h, np.uint64), np.frombuffer(w, np.float32).astype(np.float64))
-                      for h, w in zip(batch.column(f"hashes_{s}").to_pylist(), batch.column(f"weights_{s}").to_pylist())]
-                     for s in "ab"]
-            linked = pa.array([probability_jaccard(x, y) >= threshold for x, y in zip(*sides)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(linked)
+            # One pair at a time, read in place: sets of a whole batch as Python values would take several times its size.
+            sides = [zip(batch.column(f"hashes_{s}"), batch.column(f"weights_{s}")) for s in "ab"]
+            linked = [probability_jaccard(_set(*x), _set(*y)) >= threshold for x, y in zip(*sides)]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
     return compare
 
 
+def _set(hashes: pa.Scalar, weights: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """One text's shingles and weights from their binary columns."""
+    return np.frombuffer(hashes.as_buffer(), np.uint64), np.frombuffer(weights.as_buffer(), np.float32).astype(np.float64)
+
+
 def _sets(texts: DataFrame, contents: DataFrame) -> DataFrame:
     """The shingle sets of those texts whose hashes are among ``contents``."""
     needed = few(contents.distinct())
@@ -141,8 +145,7 @@ def similar_pairs(table: pa.Table, left: np.ndarray, right: np.ndarray | None, t
         return []
     bucket = table.column("bucket")[0].as_py()
     bands = np.array(table.column("bands").to_pylist(), dtype=np.int64)
-    hashes = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
-    weights = [np.frombuffer(w, np.float32).astype(np.float64) for w in table.column("weights").to_pylist()]
+    hashes, weights = zip(*[_set(h, w) for h, w in zip(table.column("hashes"), table.column("weights"))])
     size = np.array([len(h) for h in hashes])
     begin = np.cumsum(size) - size
     known, shingle = np.unique(np.concatenate(hashes), return_inverse=True)

@@ -16,22 +16,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import Staged
+
 CAPACITIES = (2048, 4096, 8192, 16384)
-#: Cost of a sequence besides its tokens, in tokens.
-SEQUENCE_COST = 32
+#: Length at which attention, whose cost grows with the square, costs as much as all else.
+ATTENTION_LENGTH = 16384
 GROUP_PIECES = 50_000
 
 PACKED = "doc_id long, start long, length int, sequence_id long, capacity int, position int"
 
 
-def best_fit(lengths: Sequence[int], capacities: Sequence[int], sequence_cost: int) -> tuple[list[int], list[int], list[int]]:
+def sequence_cost(capacity: int, attention_length: int = ATTENTION_LENGTH) -> float:
+    """What training on a sequence of this length costs, in units of one token without attention."""
+    return capacity * (1 + capacity / attention_length)
+
+
+def best_fit(lengths: Sequence[int], capacities: Sequence[int], attention_length: int = ATTENTION_LENGTH) -> tuple[list[int], list[int], list[int]]:
     """Pack ``lengths`` (in descending order); returns each item's bin and position, and each bin's capacity.
 
     An item goes to the open bin that it fills best.  If none can take it, a bin
-    opens with the capacity whose cost for each token it can expect to hold is
-    least: a large bin spreads ``sequence_cost`` over more tokens, but not when too
-    little is left to fill it.  In the end each bin shrinks to the smallest
-    capacity that holds its contents.
+    opens with the capacity whose cost for each token that it can expect to hold is
+    least.  What is still to come, all of it shorter, fills a bin up; once it no
+    longer can, only the tokens left count.  In the end each bin shrinks to the
+    smallest capacity that holds its contents.
     """
     sizes = sorted(capacities)
     free: list[tuple[int, int]] = []
@@ -46,7 +53,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int], sequence_cost: i
         else:
             b = len(room)
             fits = [c for c in sizes if c >= length]
-            opened.append(min(fits, key=lambda c: ((c + sequence_cost) / min(c, left), c)))
+            opened.append(min(fits, key=lambda c: (sequence_cost(c, attention_length) / min(c, left), c)))
             room.append(opened[b])
         bins.append(b)
         positions.append(opened[b] - room[b])
@@ -57,7 +64,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int], sequence_cost: i
     return bins, positions, [next(c for c in sizes if c >= o - r) for o, r in zip(opened, room)]
 
 
-def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, sequence_cost: int = SEQUENCE_COST,
+def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, attention_length: int = ATTENTION_LENGTH,
          group_pieces: int = GROUP_PIECES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Place every token of every document in a sequence of a permitted length.
 
@@ -73,12 +80,14 @@ def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, sequence_cost:
     n_pieces = sized.agg(F.sum(F.ceil(F.col("total") / largest))).first()[0] or 0
     groups = max(1, math.ceil(n_pieces / group_pieces))
     pieces = (sized.select("doc_id", "total", F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(largest).cast("long"))).alias("start"))
-              .select("doc_id", "start", F.least(F.lit(largest), F.col("total") - F.col("start")).cast("int").alias("length"))
-              .withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(groups))))
+              .select("doc_id", "start", F.least(F.lit(largest), F.col("total") - F.col("start")).cast("int").alias("length"),
+                      F.monotonically_increasing_id().alias("number")))
+    # Written, the numbers stay as they are if a task is run again; dealt by them, equal rows spread too.
+    pieces = Staged(pieces, "pieces").df.withColumn("pack_group", F.pmod(F.xxhash64("number"), F.lit(groups)))
 
     def pack_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
-        bins, positions, held = best_fit(pdf["length"].tolist(), capacities, sequence_cost)
+        bins, positions, held = best_fit(pdf["length"].tolist(), capacities, attention_length)
         first = int(pdf["pack_group"].iloc[0]) << 32
         return pdf.assign(sequence_id=[first + b for b in bins], capacity=[held[b] for b in bins],
                           position=positions)[["doc_id", "start", "length", "sequence_id", "capacity", "position"]]

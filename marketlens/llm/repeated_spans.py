@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -64,16 +65,22 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[str, np
 
 def repeated_passages(pieces: list[bytes], length: int) -> list[tuple[int, int, int]]:
     """Spans (piece, start, end) covered by passages that also start earlier in ``pieces``."""
+    parts, spans = [], []
+    for number, piece in enumerate(pieces):
+        own, runs = _without_runs(piece, length)
+        parts += [(number, start, part) for start, part in own]
+        spans += [(number, start, end) for start, end in runs]
+    parts = _with_repeats(parts, length)
     text: list[int] = []
     first = []
-    for number, piece in enumerate(pieces):
+    for i, (*_, part) in enumerate(parts):
         first.append(len(text))
-        text += [b + len(pieces) for b in piece]
-        text.append(len(pieces) - 1 - number)  # ends differ, so no match runs over them
-    joined = b"\0".join(pieces) + b"\0"
-    owner = np.repeat(np.arange(len(pieces)), [len(p) + 1 for p in pieces])
+        text += [b + len(parts) for b in part]
+        text.append(len(parts) - 1 - i)  # ends differ, so no match runs over them
+    joined = b"\0".join(part for *_, part in parts) + b"\0"
+    owner = np.repeat(np.arange(len(parts)), [len(part) + 1 for *_, part in parts])
     left = np.append(np.array(first[1:], dtype=np.int64), len(text))[owner] - 1 - np.arange(len(text))
-    order = np.array(suffix_array(text))
+    order = np.array(suffix_array(text) if text else [], dtype=np.int64)
     order = order[left[order] >= length]
     # Passages that follow each other in order and are equal form a run; its first place stays.
     run, last, again = [], None, []
@@ -84,17 +91,59 @@ def repeated_passages(pieces: list[bytes], length: int) -> list[tuple[int, int,
         else:
             again.append(max(i, run[0]))
             run[0] = min(i, run[0])
-    spans: list[tuple[int, int, int]] = []
     for i in sorted(again):
-        piece = int(owner[i])
-        start = i - first[piece]
-        if spans and spans[-1][0] == piece and start <= spans[-1][2]:
-            spans[-1] = (piece, spans[-1][1], start + length)
+        number, offset, _ = parts[owner[i]]
+        start = i - first[owner[i]] + offset
+        if spans and spans[-1][0] == number and spans[-1][1] <= start <= spans[-1][2]:
+            spans[-1] = (number, spans[-1][1], max(start + length, spans[-1][2]))
         else:
-            spans.append((piece, start, start + length))
+            spans.append((number, start, start + length))
     return spans
 
 
+def _without_runs(piece: bytes, length: int) -> tuple[list[tuple[int, bytes]], list[tuple[int, int]]]:
+    """A piece without the insides of runs, such as blanks, that repeat one string many times.
+
+    Returns what is left as (start, bytes), and the spans that the run covers.  Sorting the
+    suffixes of a long run would take many times its memory; within it, every passage that
+    starts after the first period is a copy.
+    """
+    parts, spans, todo = [], [], [(0, piece)]
+    while todo:
+        offset, part = todo.pop()
+        centre = len(part) // 2
+        period = part.find(part[centre:centre + length], centre + 1) - centre if len(part) > 8 * length else 0
+        if period <= 0:
+            parts.append((offset, part))
+            continue
+        data = np.frombuffer(part, dtype=np.uint8)
+        breaks = np.flatnonzero(data[period:] != data[:-period])
+        at = np.searchsorted(breaks, centre)
+        begin = int(breaks[at - 1]) + 1 if at else 0
+        end = (int(breaks[at]) if at < len(breaks) else len(part) - period) + period
+        if end - begin < 2 * (period + length):
+            parts.append((offset, part))
+            continue
+        spans.append((offset + begin + period, offset + end))
+        todo += [(offset, part[:begin + period + length - 1]), (offset + end - length + 1, part[end - length + 1:])]
+    return sorted(parts), spans
+
+
+def _with_repeats(parts: list[tuple[int, int, bytes]], length: int) -> list[tuple[int, int, bytes]]:
+    """Those of the parts that hold a passage whose hash occurs again.
+
+    Passages of different hashes differ, so no other part needs sorting.
+    """
+    parts = [p for p in parts if len(p[2]) >= length]
+    data = np.frombuffer(b"".join(part for *_, part in parts), dtype=np.uint8)
+    owner = np.repeat(np.arange(len(parts)), [len(part) - length + 1 for *_, part in parts])
+    at = np.arange(len(owner)) + owner * (length - 1)
+    hashes = words.span_hashes(data, at, at + length)
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    return [parts[i] for i in np.union1d(owner[order[1:][same]], owner[order[:-1][same]]).tolist()]
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text without the bytes covered by ``length``-byte strings that also start earlier.
 
@@ -134,11 +183,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                     (w["bucket"], w["size"], row["doc_id"], row["row_key"], w["start"], data[w["start"]:w["start"] + w["n"] + length - 1])
                     for w in row["wanted"]]), [pa.int64()] * 5 + [pa.binary()])], names)
 
-    pieces = once.join(few(wanted), "row_key").mapInArrow(
+    pieces = once.join(few(wanted, 4 * F.size("wanted")), "row_key").mapInArrow(
         take, "bucket long, n long, doc_id long, row_key long, start long, piece binary")
 
     def compare(table: pa.Table, left: np.ndarray, right: np.ndarray | None) -> pa.RecordBatch | None:
-        table = table.sort_by([(c, "ascending") for c in ("doc_id", "row_key", "start")])
+        # Rows without an id come first, as in Spark.
+        table = table.take(pc.sort_indices(table, [(c, "ascending") for c in ("doc_id", "row_key", "start")], null_placement="at_start"))
         key, start = table.column("row_key").to_numpy(), table.column("start").to_numpy()
         spans = np.array(repeated_passages(table.column("piece").to_pylist(), length), dtype=np.int64).reshape(-1, 3)
         at = spans[:, 0]
@@ -164,7 +214,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             yield pa.record_batch([batch.column("doc_id"), batch.column("n_bytes"), batch.column("spans"), pa.array(kept, pa.binary())],
                                   ["doc_id", "n_bytes", "spans", "kept"])
 
-    joined = rows.join(few(spans), "row_key", "left").select(
+    joined = rows.join(few(spans, 2 * F.size("spans")), "row_key", "left").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text",
         F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"))
     return joined.mapInArrow(keep, "doc_id long, n_bytes long, spans array<struct<start:bigint,end:bigint>>, kept binary")

@@ -56,14 +56,14 @@ def text_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate(rows), np.concatenate(hashes)
 
 
-def known_features(row: np.ndarray, hashes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, index and damped count of each of ``features`` that occurs in a row."""
+def known_features(row: np.ndarray, hashes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and index of each of ``features`` that occurs in a row, once however often it does."""
     if not len(features):
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        return np.zeros(0, int), np.zeros(0, int)
     at = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
     hit = features[at] == hashes
-    pair, count = np.unique(row[hit] * len(features) + at[hit], return_counts=True)
-    return pair // len(features), pair % len(features), 1 + np.log(count)
+    pair = np.unique(row[hit] * len(features) + at[hit])
+    return pair // len(features), pair % len(features)
 
 
 def _sampled_features(docs: DataFrame, labels: DataFrame, sample: tuple[int, int], id_col: str, text_col: str) -> list:
@@ -181,8 +181,8 @@ def severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> D
         used = own.weights != 0
         features, weights = own.features[used], own.weights[used]
         for batch, data, bounds in slices(batches, text_col):
-            row, at, value = known_features(*text_features(data, bounds), features)
-            score = np.bincount(row, weights=weights[at] * value, minlength=len(bounds) - 1)
+            row, at = known_features(*text_features(data, bounds), features)
+            score = np.bincount(row, weights=weights[at], minlength=len(bounds) - 1)
             above = own.exceeds(score)
             grades = (above >= 0.5).sum(1)
             yield pa.record_batch([*batch.columns, pa.array(above.sum(1)), pa.array(grades, pa.int32()), pa.array(grades > 0)],

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 SLICE_ROWS = 4096
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -45,7 +45,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 #: Bytes of one Arrow batch, which Spark otherwise bounds by its number of rows alone.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def bound_batches(df: DataFrame) -> DataFrame:

@@ -62,6 +62,35 @@ def test_repeated_rows_are_no_copies_of_each_other(spark):
             == [(0, free)] * 2 + [(1, text)] * 2 + [(2, other)] * 2)
 
 
+def passages_seen_before(pieces, length):
+    """Bytes (piece, place) covered by strings that start earlier, found one by one."""
+    seen, gone = set(), set()
+    for number, piece in enumerate(pieces):
+        for i in range(len(piece) - length + 1):
+            if piece[i:i + length] in seen:
+                gone.update((number, k) for k in range(i, i + length))
+            seen.add(piece[i:i + length])
+    return gone
+
+
+def test_runs_and_repeats_within_a_group_of_pieces():
+    rng = random.Random(12)
+    for _ in range(300):
+        piece = lambda: b"".join(rng.choice([b"ab" * 30, b" " * 70, b"xyz" * 20, bytes(rng.choices(b"abc", k=9))]) for _ in range(rng.randint(1, 5)))
+        pieces = [piece() for _ in range(rng.randint(1, 4))]
+        got = {(n, k) for n, start, end in repeated_spans.repeated_passages(pieces, 6) for k in range(start, end)}
+        assert got == passages_seen_before(pieces, 6)
+
+
+def test_long_runs_and_rows_without_an_id(spark):
+    """Five megabytes of blanks in one text; a passage shared with a row that has no id stays in that row."""
+    rng = random.Random(13)
+    shared, start, end = (made_up(rng, 60) for _ in range(3))
+    table = spark.createDataFrame([(1, start + " " * 5_000_000 + end), (2, f"{end} {shared}"), (None, shared)], "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeated_spans.remove_repeats(table).collect()}
+    assert got[None] == shared and got[2].strip() == "" and len(got[1]) < len(start + end) + 102
+
+
 def test_shards_are_contiguous_and_even(docs):
     rows = sharding.shard_by_bytes(docs, 4).collect()
     assert len(rows) == docs.count()
@@ -86,6 +115,15 @@ def test_packing_places_every_byte_once(docs):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_several_sequence_lengths_cost_less_than_one():
+    rng = random.Random(10)
+    lengths = sorted((min(16_384, int(rng.lognormvariate(7.5, 1))) for _ in range(5000)), reverse=True)
+    cost = lambda capacities: sum(map(packing.sequence_cost, packing.best_fit(lengths, capacities)[2]))
+    held = packing.best_fit(lengths, packing.CAPACITIES)[2]
+    assert set(held) == set(packing.CAPACITIES)
+    assert cost(packing.CAPACITIES) < min(cost(own) for own in [(16_384,), (2048, 16_384), (4096, 16_384), (8192, 16_384)])
+
+
 def test_near_duplicate_classes(docs):
     rows = near_duplicates.near_duplicates(docs).collect()
     classes = {r.doc_id: r.class_id for r in rows}
@@ -114,6 +152,23 @@ def test_one_row_of_each_near_duplicate_class_is_left(spark):
     assert sorted(r.doc_id or 0 for r in left) == [0, 1, 3, 4]
 
 
+@pytest.mark.parametrize("name, stage", [s for s in corpus_pipeline.STAGES if s[0] != "packing"])
+def test_pipeline_stages_keep_all_columns(spark, tmp_path, name, stage):
+    """Clean rows pass each stage with columns whose names the operators use themselves."""
+    rng = random.Random(15)
+    texts = [made_up(rng, 60) for _ in range(12)] + [None, ""]
+    extras = ["content", "n_removed", "n_lines", "toxic", "severity_grade", "expected_severity", "quality", "row_key"]
+    table = spark.createDataFrame([(i, t, 3, *[f"{c}{i}" for c in extras]) for i, t in enumerate(texts)],
+                                  f"doc_id long, text string, n_chars long, {', '.join(f'{c} string' for c in extras)}")
+    spark.createDataFrame([(0, 0, 1)], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(0, made_up(rng, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = stage(spark, table, str(tmp_path))
+    assert left.columns == table.columns
+    # The two texts without words are copies of each other.
+    assert sorted(left.collect()) == sorted(table.where("doc_id <> 13" if name.startswith("near") else "true").collect())
+    assert stage(spark, table.limit(0), str(tmp_path)).count() == 0
+
+
 def test_probability_jaccard_of_sets_is_jaccard():
     a, b = (np.arange(0, 8, dtype=np.uint64), np.ones(8)), (np.arange(4, 12, dtype=np.uint64), np.ones(8))
     assert near_duplicates.probability_jaccard(a, b) == pytest.approx(4 / 12)
@@ -135,11 +190,39 @@ def test_edit_distance_of_random_strings():
         assert line_dedup.within_edits(a, b, 2) == (distance(a, b) <= 2)
 
 
-def test_lines_repeat_within_two_edits(spark):
-    line = "the same footer stands under every page"
-    rows = [(1, f"first text of its own kind\n{line}"), (2, f"{line}s\nsecond, quite another text"), (3, line[1:-1]), (4, None), (5, "")]
-    got = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: rows[0][1], 2: "second, quite another text", 3: "", 4: None, 5: ""}
+def expected_lines(rows):
+    """What stays of (id, text) rows: every line is compared with every different earlier one."""
+    first = {}
+    for doc, text in rows:
+        for i, line in enumerate((text or "").split("\n")):
+            if line.strip():
+                first.setdefault(line, (doc, i))
+    order = [x for x in first if len(x) >= 20]
+    alike = {y: next((x for x in order[:n] if line_dedup.within_edits(x, y, 2)), None) for n, y in enumerate(order)}
+    goes = {y for y, x in alike.items() if x is not None and alike[x] is None}
+    return {doc: text and "\n".join(x for i, x in enumerate(text.split("\n")) if not x.strip() or (first[x] == (doc, i) and x not in goes))
+            for doc, text in rows}
+
+
+def test_lines_equal_comparing_all_pairs(spark):
+    """Families of similar lines, a chain of small changes, short and blank lines, and lines in nearly every text."""
+    rng = random.Random(14)
+    families = [f"{made_up(rng, 6)} number" for _ in range(8)]
+    pool = [f"{rng.choice(families)} {rng.randint(100, 140)}" for _ in range(250)] + [made_up(rng, rng.randint(1, 8)) for _ in range(60)]
+    chain = ["".join("b" if i < k else "a" for i in range(40)) for k in range(12)]
+    rows = [(i, "\n".join(["Share this page", *rng.choices(pool + chain, k=rng.randint(0, 12)), "", " "])) for i in range(60)]
+    rows += [(60, None), (61, ""), (62, "a very long text of one line " * 20_000)]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n_removed string")
+    got = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(table).collect()}
+    assert got == expected_lines(rows)
+    assert line_dedup.deduplicate_lines(table.limit(0)).count() == 0
+
+
+def test_what_goes_has_a_line_like_it_that_stays(spark):
+    rows = [(i, f"Order number {10_000 + 37 * i} was shipped on time") for i in range(60)] + [(99, "the last line of all"), (99, "the last line of all"), (None, "the last line of all!")]
+    left = [r.text for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.text]
+    assert all(any(line_dedup.within_edits(x, text, 2) for x in left) for _, text in rows)
+    assert left.count("the last line of all") == 0 and left.count("the last line of all!") == 1
 
 
 def test_benchmark_windows(spark):
