@@ -10,7 +10,7 @@ import argparse
 import sys
 
 from marketlens import streaming
-from marketlens.plans import bars, news, prices
+from marketlens.plans import bars, news, prices, research
 
 JOBS = {
     "technical_features": bars.technical_features,
@@ -74,6 +74,12 @@ JOBS = {
     "trend_flags": bars.trend_flags,
     "rolling_drawdown": bars.rolling_drawdown,
     "dollar_volume": bars.dollar_volume,
+    "sentiment_model_scores": news.sentiment_model_scores,
+    "bar_gap_fill_panel": research.bar_gap_fill_panel,
+    "price_source_reconciliation": prices.price_source_reconciliation,
+    "forward_return_model": research.forward_return_model,
+    "signal_backtest": research.signal_backtest,
+    "news_event_study": research.news_event_study,
 }
 
 

@@ -116,6 +116,28 @@ def restatements(bars: DataFrame) -> DataFrame:
     )
 
 
+def source_differences(feed: DataFrame, files: DataFrame, values=("adj_close", "volume")) -> DataFrame:
+    """Keys on which two sources of bars disagree about any of ``values``, with both sides' values.
+
+    Both hold one row per ``(ticker, date)``.  Only tickers that both have are compared.
+    Missing values are equal to each other and to those of a missing row, and differ from
+    every number.  One full outer join on the key; the ticker filter is a semi join on either side.
+    """
+    tickers = feed.select("ticker").distinct().intersect(files.select("ticker").distinct())
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(tickers, "ticker", "left_semi").select(
+            "ticker", "date", F.lit(True).alias(f"in_{name}"), *[F.col(v).alias(f"{name}_{v}") for v in values])
+
+    both = side(feed, "feed").join(side(files, "file"), ["ticker", "date"], "full")
+    differs = F.lit(False)
+    for v in values:
+        differs = differs | ~F.col(f"feed_{v}").eqNullSafe(F.col(f"file_{v}"))
+    return both.where(differs).select(
+        "ticker", "date", *[F.coalesce(f"in_{n}", F.lit(False)).alias(f"in_{n}") for n in ("feed", "file")],
+        *[f"{n}_{v}" for v in values for n in ("feed", "file")])
+
+
 def save_report(report: DataFrame, path: str) -> int:
     """Write a report in full as Parquet at ``path``, log its row count and return it."""
     report.write.mode("overwrite").parquet(path)

@@ -16,9 +16,11 @@ reverse, else 0.  Blank text scores neutral 1.0.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,6 +91,9 @@ def model_scores(articles: DataFrame, factory: ScorerFactory,
     has one.
     """
     order = [c.lower() for c in class_order]
+    absent = {"positive", "negative", "neutral"} - set(order)
+    if absent:
+        raise ValueError(f"the model has no output for {', '.join(sorted(absent))}")
     idx = {name: order.index(name) for name in ("positive", "negative", "neutral")}
     text = model_text(null_text=null_text)
 
@@ -148,12 +153,11 @@ def lexicon_logits_factory(positive_terms: Sequence[str], negative_terms: Sequen
     return factory
 
 
-def onnx_model_factory(model_path: str, tokenizer_path: str, max_length: int = 128,
-                       batch_size: int = 32) -> ScorerFactory:
+def onnx_model_factory(model: str | Broadcast, tokenizer: str | Broadcast, max_length: int = 128, batch_size: int = 32) -> ScorerFactory:
     """A sequence-classification model exported to ONNX, with a ``tokenizer.json``.
 
-    The files must be readable from every executor.  Texts are truncated to
-    ``max_length`` tokens and scored in batches of ``batch_size``.
+    Both are given as paths that every executor can read, or as broadcast file contents.  Texts
+    are truncated to ``max_length`` tokens and scored in batches of ``batch_size``.
     """
 
     def factory():
@@ -161,20 +165,25 @@ def onnx_model_factory(model_path: str, tokenizer_path: str, max_length: int = 1
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
-        tok = Tokenizer.from_file(tokenizer_path)
+        tok = Tokenizer.from_file(tokenizer) if isinstance(tokenizer, str) else Tokenizer.from_str(tokenizer.value.decode())
         tok.enable_truncation(max_length)
         tok.enable_padding()
-        sess = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+        options = ort.SessionOptions()
+        # Spark runs a task on each core already.
+        options.intra_op_num_threads = options.inter_op_num_threads = 1
+        sess = ort.InferenceSession(model if isinstance(model, str) else model.value, options, providers=["CPUExecutionProvider"])
         inputs = {i.name for i in sess.get_inputs()}
 
         def score(texts: list[str]):
             out = []
             for start in range(0, len(texts), batch_size):
                 enc = tok.encode_batch(texts[start:start + batch_size])
-                feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-                        "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64)}
+                # A batch of texts without tokens still needs one place for each.
+                width = max(1, max(len(e.ids) for e in enc))
+                padded = lambda values: np.array([list(v) + [0] * (width - len(v)) for v in values], dtype=np.int64)
+                feed = {"input_ids": padded(e.ids for e in enc), "attention_mask": padded(e.attention_mask for e in enc)}
                 if "token_type_ids" in inputs:
-                    feed["token_type_ids"] = np.array([e.type_ids for e in enc], dtype=np.int64)
+                    feed["token_type_ids"] = padded(e.type_ids for e in enc)
                 out.extend(sess.run(None, {k: v for k, v in feed.items() if k in inputs})[0].tolist())
             return out
 
@@ -183,6 +192,22 @@ def onnx_model_factory(model_path: str, tokenizer_path: str, max_length: int = 1
     return factory
 
 
+def landed_model(files: DataFrame) -> tuple[ScorerFactory, list[str]]:
+    """The model held in a table of ``file, content``, and the names of its outputs by position.
+
+    The table holds one model: ``model.onnx``, ``tokenizer.json`` and ``config.json``, whose
+    ``id2label`` names the outputs.  The files are broadcast, so executors need no shared
+    folder, and each task loads the model once.
+    """
+    content = {r.file: bytes(r.content) for r in files.where(F.col("file").isin("model.onnx", "tokenizer.json", "config.json")).collect()}
+    config = json.loads(content["config.json"])
+    labels = [name for _, name in sorted((int(i), name) for i, name in config["id2label"].items())]
+    context = files.sparkSession.sparkContext
+    factory = onnx_model_factory(context.broadcast(content["model.onnx"]), context.broadcast(content["tokenizer.json"]),
+                                 max_length=config.get("max_length", 128))
+    return factory, labels
+
+
 # --- totals -------------------------------------------------------------------
 
 def daily_sentiment(scored: DataFrame) -> DataFrame:

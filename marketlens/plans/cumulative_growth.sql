@@ -1,34 +1,6 @@
 -- Compounded growth per fund over dates on which all four have a return.
-WITH latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY ingested_at DESC) AS rn
-    FROM daily_bars) v
-  WHERE rn = 1
-),
-bars AS (
-  SELECT ticker, date,
-    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-    CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
-    CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
-    ingested_at
-  FROM latest
-),
-p1 AS (
-  SELECT *,
-    last_value(adj_close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pf,
-    CASE WHEN adj_close > 0 THEN ln(adj_close) END AS lp
-  FROM bars
-),
-p2 AS (
-  SELECT *,
-    pf / NULLIF(lag(pf) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS ret_1d,
-    lp - lag(lp) OVER (PARTITION BY ticker ORDER BY date) AS log_ret_1d
-  FROM p1
-),
-r AS (SELECT ticker, date, ret_1d FROM p2 WHERE ticker IN ('NQX', 'UQX', 'BLX', 'LTB') AND ret_1d IS NOT NULL),
-common AS (SELECT date FROM r GROUP BY date HAVING count(*) = 4)
+-- opening: bars, indicators
+, r AS (SELECT ticker, date, ret_1d FROM p2 WHERE ticker IN ('NQX', 'UQX', 'BLX', 'LTB') AND ret_1d IS NOT NULL)
+, common AS (SELECT date FROM r GROUP BY date HAVING count(*) = 4)
 SELECT ticker, date, product(1 + ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS growth
 FROM r WHERE date IN (SELECT date FROM common)

@@ -1,133 +1,5 @@
 -- Indicators per bar with the day's and trailing 5/20-day net sentiment.
-WITH latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY ingested_at DESC) AS rn
-    FROM daily_bars) v
-  WHERE rn = 1
-),
-bars AS (
-  SELECT ticker, date,
-    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-    CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
-    CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
-    ingested_at
-  FROM latest
-),
-p1 AS (
-  SELECT *,
-    last_value(adj_close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pf,
-    CASE WHEN adj_close > 0 THEN ln(adj_close) END AS lp
-  FROM bars
-),
-p2 AS (
-  SELECT *,
-    pf / NULLIF(lag(pf) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS ret_1d,
-    lp - lag(lp) OVER (PARTITION BY ticker ORDER BY date) AS log_ret_1d
-  FROM p1
-),
-p3 AS (
-  SELECT *,
-    lead(ret_1d) OVER (PARTITION BY ticker ORDER BY date) AS ret_fwd_1d,
-    lead(pf, 5) OVER (PARTITION BY ticker ORDER BY date) / NULLIF(pf, 0) - 1 AS ret_fwd_5d,
-    CASE WHEN count(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) >= 10 THEN stddev_samp(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) END * sqrt(252) AS vol_10d,
-    CASE WHEN count(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 20 THEN stddev_samp(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END * sqrt(252) AS vol_20d,
-    CASE WHEN count(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) >= 60 THEN stddev_samp(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) END * sqrt(252) AS vol_60d,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) >= 10 THEN avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) END AS sma_10,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 20 THEN avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS sma_20,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) >= 50 THEN avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) END AS sma_50,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) >= 200 THEN avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) END AS sma_200,
-    pf / NULLIF(lag(pf, 5) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS mom_5,
-    pf / NULLIF(lag(pf, 20) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS mom_20,
-    pf / NULLIF(lag(pf, 60) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS mom_60,
-    adj_close / NULLIF(CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) >= 20 THEN max(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) END, 0) - 1 AS dd_60d,
-    CASE WHEN count(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 5 THEN avg(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS vol_ma_20,
-    CASE WHEN count(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) >= 10 THEN avg(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) END AS vol_ma_60,
-    CASE WHEN count(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 5 THEN stddev_samp(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS vol_sd_20,
-    CASE WHEN count(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) >= 10 THEN stddev_samp(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) END AS vol_sd_60,
-    adj_close * volume AS dollar_vol,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 20 THEN max(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS hi_20,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 20 THEN min(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS lo_20
-  FROM p2
-),
-feat AS (
-  SELECT *,
-    CASE WHEN sma_20 > sma_50 THEN 1 ELSE 0 END AS trend_20_50_up,
-    CASE WHEN sma_50 > sma_200 THEN 1 ELSE 0 END AS trend_50_200_up,
-    (volume - vol_ma_20) / NULLIF(vol_sd_20, 0) AS vol_z_20,
-    (volume - vol_ma_60) / NULLIF(vol_sd_60, 0) AS vol_z_60,
-    adj_close / NULLIF(hi_20, 0) - 1 AS dist_to_20d_high,
-    adj_close / NULLIF(lo_20, 0) - 1 AS dist_to_20d_low,
-    CASE WHEN adj_close >= hi_20 THEN 1 ELSE 0 END AS breakout_20d_high,
-    CASE WHEN adj_close <= lo_20 THEN 1 ELSE 0 END AS breakdown_20d_low
-  FROM p3
-),
-ok AS (
-  SELECT request_id, query, requested_at, from_date,
-         CAST(json_extract(body, '$.articles') AS JSON[]) AS arr
-  FROM (SELECT request_id, query, requested_at, from_date,
-               CASE WHEN json_valid(body) THEN body END AS body FROM news_responses s0) s
-  WHERE json_type(body) = 'OBJECT'
-    AND json_extract_string(body, '$.status') = 'ok' AND json_type(body, '$.articles') = 'ARRAY'
-),
-arts AS (
-  SELECT request_id, query, requested_at, from_date, unnest(arr) AS a, unnest(range(0, len(arr))) AS article_pos FROM ok
-),
-flat AS (
-  SELECT request_id, CAST(article_pos AS INTEGER) AS article_pos, query, requested_at, from_date,
-    json_extract_string(a, '$.title') AS title,
-    CASE WHEN json_type(a, '$.source') = 'OBJECT' THEN json_extract_string(a, '$.source.name')
-         WHEN json_type(a, '$.source') = 'ARRAY' THEN NULL
-         ELSE json_extract_string(a, '$.source') END AS media,
-    CASE WHEN regexp_matches(trim(json_extract_string(a, '$.publishedAt')), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$') THEN TRY_CAST(regexp_extract(trim(json_extract_string(a, '$.publishedAt')), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$', 1) || 'T' || regexp_extract(trim(json_extract_string(a, '$.publishedAt')), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$', 2) || coalesce(nullif(regexp_extract(trim(json_extract_string(a, '$.publishedAt')), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$', 3), ''), ':00') || coalesce(nullif(regexp_extract(trim(json_extract_string(a, '$.publishedAt')), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$', 5), ''), 'Z') AS TIMESTAMPTZ) END AS date,
-    json_extract_string(a, '$.description') AS "desc",
-    json_extract_string(a, '$.url') AS link
-  FROM arts WHERE article_pos < 50
-),
-plan AS (
-  SELECT i.ticker, CAST(coalesce(p.phrase_pos, 1) AS INTEGER) AS query_pos,
-         coalesce(p.phrase, i.ticker || ' ETF') AS query, coalesce(p.query_type, 'etf') AS query_type
-  FROM (SELECT DISTINCT ticker FROM instruments WHERE ticker IS NOT NULL) i
-  LEFT JOIN (SELECT DISTINCT ticker, phrase_pos, phrase, query_type FROM search_phrases) p ON i.ticker = p.ticker
-),
-terms AS (SELECT DISTINCT lower(term) AS t FROM vocabulary WHERE term IS NOT NULL),
-ranked AS (
-  SELECT f.*, p.ticker, p.query_pos, p.query_type,
-         row_number() OVER (PARTITION BY p.ticker, f.link ORDER BY p.query_pos, f.requested_at, f.request_id, f.article_pos) AS rk
-  FROM flat f JOIN plan p ON f.query = p.query
-),
-survivors AS (SELECT * FROM ranked WHERE rk = 1),
-universe AS (
-  SELECT title, media, date, "desc", link, ticker, query, query_type,
-    coalesce((SELECT list_sort(list(t)) FROM terms
-              WHERE contains(lower(coalesce(title, '') || ' ' || coalesce("desc", '')), t)), []) AS relevant_keywords
-  FROM survivors
-),
-pos AS (SELECT DISTINCT lower(term) AS t FROM vocabulary WHERE polarity = 1),
-neg AS (SELECT DISTINCT lower(term) AS t FROM vocabulary WHERE polarity = -1),
-counted AS (
-  SELECT u.*,
-    (SELECT count(*) FROM pos WHERE contains(lower(coalesce(u.title, '') || ' ' || coalesce(u."desc", '')), pos.t)) AS np,
-    (SELECT count(*) FROM neg WHERE contains(lower(coalesce(u.title, '') || ' ' || coalesce(u."desc", '')), neg.t)) AS nn
-  FROM universe u
-),
-scored AS (
-  SELECT title, media, date, "desc", link, ticker, query, query_type, relevant_keywords,
-    np / (np + nn + 1.0) AS finbert_positive, nn / (np + nn + 1.0) AS finbert_negative,
-    1.0 / (np + nn + 1.0) AS finbert_neutral,
-    CASE WHEN np > nn THEN 1 WHEN nn > np THEN -1 ELSE 0 END AS finbert_label
-  FROM counted
-),
-daily AS (
-  SELECT ticker, CAST(timezone('UTC', date) AS DATE) AS date,
-    sum(finbert_positive) AS finbert_pos_sum, sum(finbert_negative) AS finbert_neg_sum,
-    sum(finbert_neutral) AS finbert_neu_sum, CAST(sum(finbert_label) AS BIGINT) AS finbert_label_sum,
-    count(title) AS n_articles
-  FROM scored WHERE ticker IS NOT NULL AND date IS NOT NULL
-  GROUP BY ticker, CAST(timezone('UTC', date) AS DATE)
-)
+-- opening: bars, indicators, articles
 SELECT f.ticker, f.date, f.adj_close, f.ret_1d, f.ret_fwd_1d, f.ret_fwd_5d, f.vol_20d, f.sma_50, f.sma_200,
   f.trend_50_200_up, f.mom_20, f.dd_60d, f.vol_z_20,
   d.finbert_label_sum, d.n_articles,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -25,6 +27,7 @@ from marketlens.operators.sentiment import (
     DEFAULT_CLASS_ORDER,
     LEXICON_SCORER,
     daily_sentiment,
+    landed_model,
     lexicon_logits_factory,
     lexicon_scores,
     model_scores,
@@ -33,7 +36,7 @@ from marketlens.operators.sentiment import (
     sentiment_return_correlation,
 )
 from marketlens.plans.bars import CURATED_FUNDS, resolved_bars
-from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS, NEWS_COLUMNS, SCORE_COLUMNS
+from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS, NEWS_COLUMNS, SCORE_COLUMNS, SCORED_NEWS
 from marketlens.session import Staged, work_dir
 from marketlens.sources.news import fetch_summary, flatten_articles, response_errors
 from marketlens.sources.storage import list_dirs, path_exists, read_news_csv, read_saved, save_table, write_news_csv
@@ -180,6 +183,21 @@ def lexicon_scored(spark: SparkSession, data_dir: str, news: DataFrame | None =
     return scored.select(*NEWS_COLUMNS, *SCORE_COLUMNS)
 
 
+def text_key() -> F.Column:
+    """Identifies what a scorer reads of an article: its title and description."""
+    return F.sha2(F.to_json(F.struct("title", "desc")), 256)
+
+
+def score_distinct_texts(news: DataFrame, score) -> DataFrame:
+    """Adds the score columns, with each different text scored once for all its tickers.
+
+    ``score`` maps a table with ``title`` and ``desc`` to the same rows with the score columns.
+    """
+    staged = Staged(news.withColumn("_text_key", text_key()), "articles").df
+    texts = staged.groupBy("_text_key").agg(F.first(F.struct("title", "desc")).alias("text")).select("_text_key", "text.*")
+    return staged.join(score(texts).select("_text_key", *SCORE_COLUMNS), "_text_key").drop("_text_key")
+
+
 def lexicon_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-article stand-in scores: three probabilities and a label."""
     return lexicon_scored(spark, data_dir)
@@ -199,8 +217,21 @@ def news_sentiment_score(spark: SparkSession, data_dir: str, factory=None,
         vocab = read_table(spark, data_dir, "vocabulary")
         factory = lexicon_logits_factory(vocabulary_terms(vocab, 1), vocabulary_terms(vocab, -1))
         scorer_name, class_order = LEXICON_SCORER, DEFAULT_CLASS_ORDER
-    scored = model_scores(news_articles(spark, data_dir), factory, class_order, scorer_name=scorer_name or "model")
-    return scored.select(*NEWS_COLUMNS, *SCORE_COLUMNS, "sentiment_model")
+    scored = score_distinct_texts(news_articles(spark, data_dir), lambda texts: model_scores(texts, factory, class_order))
+    return scored.select(*NEWS_COLUMNS, *SCORE_COLUMNS, F.lit(scorer_name or "model").alias("sentiment_model"))
+
+
+def sentiment_model_scores(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """All articles scored by the landed sentiment model, saved as CSV and read back.
+
+    Every output of the model is named by its own label map; a map without one of the three
+    classes fails the job.
+    """
+    factory, labels = landed_model(read_table(spark, data_dir, "sentiment_model_files"))
+    scored = score_distinct_texts(news_articles(spark, data_dir), lambda texts: model_scores(texts, factory, labels))
+    path = out_path or work_dir(spark, "news_scored")
+    write_news_csv(scored, path, SCORED_NEWS)
+    return read_news_csv(spark, path, schema=SCORED_NEWS)
 
 
 def daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,37 +261,42 @@ def sentiment_forward_return_corr(spark: SparkSession, data_dir: str) -> DataFra
 
 # --- the scoring job ------------------------------------------------------------
 
-#: Portions in which new scores are saved; a stopped run repeats at most the one it was in.
-SCORE_PORTIONS = 4
+#: New texts of which the scores are saved together; a stopped run repeats at most these.
+PORTION_TEXTS = 1_000_000
 
 
-def run_scoring_job(spark: SparkSession, news: DataFrame, out_dir: str, score) -> DataFrame:
+def run_scoring_job(spark: SparkSession, news: DataFrame, out_dir: str, score, scorer: str,
+                    portion_texts: int = PORTION_TEXTS) -> DataFrame:
     """Score new texts, save the scores, then total them per ticker and day of the articles.
 
-    ``score`` maps an article DataFrame to the same rows with the four score
-    columns.  Scores belong to a text (title and description) and are saved under
-    ``<out_dir>/news_scored/`` in portions, each complete once written.  A text is scored
-    once, whatever tickers it is found for, and not again in later runs or after a stop.
+    ``score`` maps an article DataFrame to the same rows with the four score columns, and
+    ``scorer`` names everything that its scores depend on.  Scores belong to a scorer and a
+    text (title and description) and are saved under ``<out_dir>/news_scored/`` in
+    portions, each complete once written.  A text is scored once, whatever tickers it is
+    found for, and not again in later runs with the same scorer or after a stop.
     Tickers and dates come from the current articles.  The totals are saved to
     ``<out_dir>/daily_sentiment`` and returned read back.
     """
     scored_root = f"{out_dir.rstrip('/')}/news_scored"
-    score_schema = ("_text_key string, finbert_positive double, finbert_negative double, "
+    score_schema = ("scorer string, _text_key string, finbert_positive double, finbert_negative double, "
                     "finbert_neutral double, finbert_label int")
 
     def saved_scores() -> DataFrame:
         parts = [f"{scored_root}/{d}" for d in list_dirs(spark, scored_root)
                  if path_exists(spark, f"{scored_root}/{d}")]
-        return spark.read.schema(score_schema).parquet(*parts) if parts else spark.createDataFrame([], score_schema)
+        saved = spark.read.schema(score_schema).parquet(*parts) if parts else spark.createDataFrame([], score_schema)
+        return saved.where(F.col("scorer") == scorer).drop("scorer")
 
-    text = F.to_json(F.struct("title", "desc"))
-    staged = Staged(news.withColumn("_text_key", F.sha2(text, 256)), "articles")
+    staged = [Staged(news.withColumn("_text_key", text_key()), "articles")]
     try:
-        current = staged.df
-        todo = current.join(saved_scores().select("_text_key"), "_text_key", "left_anti").dropDuplicates(["_text_key"])
-        for portion in range(SCORE_PORTIONS):
-            part = todo.where(F.pmod(F.xxhash64("_text_key"), F.lit(SCORE_PORTIONS)) == portion)
-            (score(part).select("_text_key", *SCORE_COLUMNS)
+        current = staged[0].df
+        staged.append(Staged(current.select("_text_key", "title", "desc").join(saved_scores(), "_text_key", "left_anti")
+                             .dropDuplicates(["_text_key"]), "new_texts"))
+        todo = staged[1].df
+        portions = -(-todo.count() // portion_texts)
+        for portion in range(portions):
+            part = todo.where(F.pmod(F.xxhash64("_text_key"), F.lit(portions)) == portion)
+            (score(part).select(F.lit(scorer).alias("scorer"), "_text_key", *SCORE_COLUMNS)
              .write.mode("errorifexists").parquet(f"{scored_root}/run-{uuid.uuid4().hex}"))
 
         # Two runs at once may have saved the same text twice.
@@ -269,7 +305,8 @@ def run_scoring_job(spark: SparkSession, news: DataFrame, out_dir: str, score) -
         daily_path = f"{out_dir.rstrip('/')}/daily_sentiment"
         daily.write.mode("overwrite").parquet(daily_path)
     finally:
-        staged.release()
+        for table in staged:
+            table.release()
     return spark.read.parquet(daily_path)
 
 
@@ -277,9 +314,10 @@ def sentiment_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Score all articles with the stand-in scorer, save scores and daily totals."""
     vocab = read_table(spark, data_dir, "vocabulary")
     pos, neg = vocabulary_terms(vocab, 1), vocabulary_terms(vocab, -1)
+    terms = hashlib.sha256(json.dumps([pos, neg]).encode()).hexdigest()
     return run_scoring_job(spark, news_articles(spark, data_dir),
                            out_dir or work_dir(spark, "sentiment_scoring"),
-                           lambda df: lexicon_scores(df, pos, neg))
+                           lambda df: lexicon_scores(df, pos, neg), f"{LEXICON_SCORER}:{terms}")
 
 
 def feature_sentiment_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,8 @@ arts AS (
 flat AS (
   SELECT request_id, CAST(article_pos AS INTEGER) AS article_pos, query, requested_at, from_date,
     json_extract_string(a, '$.title') AS title,
-    CASE WHEN json_type(a, '$.source') = 'OBJECT' THEN json_extract_string(a, '$.source.name')
-         WHEN json_type(a, '$.source') = 'ARRAY' THEN NULL
-         ELSE json_extract_string(a, '$.source') END AS media,
+    CASE json_type(a, '$.source') WHEN 'OBJECT' THEN json_extract_string(a, '$.source.name')
+         WHEN 'VARCHAR' THEN json_extract_string(a, '$.source') END AS media,
     CASE WHEN regexp_matches(trim(json_extract_string(a, '$.publishedAt')), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$') THEN TRY_CAST(regexp_extract(trim(json_extract_string(a, '$.publishedAt')), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$', 1) || 'T' || regexp_extract(trim(json_extract_string(a, '$.publishedAt')), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$', 2) || coalesce(nullif(regexp_extract(trim(json_extract_string(a, '$.publishedAt')), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$', 3), ''), ':00') || coalesce(nullif(regexp_extract(trim(json_extract_string(a, '$.publishedAt')), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$', 5), ''), 'Z') AS TIMESTAMPTZ) END AS date,
     json_extract_string(a, '$.description') AS "desc",
     json_extract_string(a, '$.url') AS link

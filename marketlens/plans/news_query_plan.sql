@@ -1,8 +1,3 @@
 -- Search phrases per ticker, defaulting to '<ticker> ETF'.
-WITH plan AS (
-  SELECT i.ticker, CAST(coalesce(p.phrase_pos, 1) AS INTEGER) AS query_pos,
-         coalesce(p.phrase, i.ticker || ' ETF') AS query, coalesce(p.query_type, 'etf') AS query_type
-  FROM (SELECT DISTINCT ticker FROM instruments WHERE ticker IS NOT NULL) i
-  LEFT JOIN (SELECT DISTINCT ticker, phrase_pos, phrase, query_type FROM search_phrases) p ON i.ticker = p.ticker
-)
+-- opening: articles
 SELECT ticker, query_pos, query, query_type FROM plan

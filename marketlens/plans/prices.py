@@ -25,13 +25,14 @@ from marketlens.operators.quality import (
     missing_values,
     restatements,
     save_report,
+    source_differences,
 )
 from marketlens.operators.returns import add_daily_returns, add_price_helpers, add_return_features
 from marketlens.plans.bars import CURATED_FUNDS, resolved_bars
 from marketlens.schemas import PROCESSED_PRICE_COLUMNS
 from marketlens.session import Staged, work_dir
 from marketlens.sources.bars import latest_bars
-from marketlens.sources.storage import read_saved, save_table, saved_at
+from marketlens.sources.storage import path_exists, read_saved, save_table
 from marketlens.sources.tables import read_table
 from marketlens.sources.wide_csv import (
     non_empty_dates,
@@ -62,15 +63,17 @@ class PriceBuild:
 
 
 def _saved(spark: SparkSession, out_dir: str) -> tuple[str, str] | None:
-    """Path and format of the table saved last; Parquet if both are of one time."""
-    paths = [(f"{out_dir.rstrip('/')}/{name}", fmt) for name, fmt in ((PARQUET_NAME, "parquet"), (CSV_NAME, "csv"))]
-    times = {p: saved_at(spark, p[0]) for p in paths}
-    return max((p for p in paths if times[p] is not None), key=times.get, default=None)
+    """Path and format of the saved table: Parquet if there is one, else CSV."""
+    for name, fmt in ((PARQUET_NAME, "parquet"), (CSV_NAME, "csv")):
+        path = f"{out_dir.rstrip('/')}/{name}"
+        if path_exists(spark, path):
+            return path, fmt
+    return None
 
 
 def load_processed_prices(spark: SparkSession, out_dir: str, build=None,
                           build_if_missing: bool = True) -> DataFrame:
-    """The table saved last, as Parquet or CSV, else ``build()``, else an error.
+    """The saved Parquet table, else the saved CSV table, else ``build()``, else an error.
 
     ``build`` is a no-argument callable returning the built table (for example
     ``lambda: build_from_exports(...).table``).
@@ -96,12 +99,33 @@ def _finish_build(spark: SparkSession, table: DataFrame, out_dir: str, run_check
     path = f"{out_dir.rstrip('/')}/{name}"
     save_table(table.select(*PROCESSED_PRICE_COLUMNS), path, fmt)
     saved = read_saved(spark, path, fmt)
+    older = f"{out_dir.rstrip('/')}/{PARQUET_NAME}"
+    if fmt == "csv" and path_exists(spark, older):
+        save_table(saved, older)  # it is the one that is loaded first
     if run_checks:
         reports["missing_values"] = save_report(missing_values(saved), report_path(out_dir, "missing_values"))
         reports["calendar_gaps"] = save_report(calendar_gaps(saved, 5), report_path(out_dir, "calendar_gaps"))
     return PriceBuild(saved, path, reused=False, reports=reports)
 
 
+def checked_export_rows(exports: DataFrame) -> Staged:
+    """Typed price rows of the download files, staged so that the files are parsed once.
+
+    A ``(date, ticker)`` that occurs twice fails the job.
+    """
+    staged = Staged(prices_normalize(prices_wide_to_long(exports, keep_empty_lines=False)), "price_rows")
+    try:
+        dups = duplicate_keys(staged.df, keys=("date", "ticker"))
+        n_dups = dups.agg(F.sum("n_extra")).first()[0] or 0
+        if n_dups:
+            some = ", ".join(f"{r.ticker} on {r.date}" for r in dups.orderBy("ticker", "date").limit(5).collect())
+            raise ValueError(f"{n_dups} duplicated bars, such as {some}")
+    except Exception:
+        staged.release()
+        raise
+    return staged
+
+
 def build_from_exports(spark: SparkSession, exports: DataFrame, out_dir: str,
                        force_rebuild: bool = False, run_checks: bool = True,
                        fmt: str = "parquet") -> PriceBuild:
@@ -115,17 +139,9 @@ def build_from_exports(spark: SparkSession, exports: DataFrame, out_dir: str,
         found = _saved(spark, out_dir)
         if found:
             return PriceBuild(read_saved(spark, found[0], found[1]), found[0], reused=True)
-    # The parsed rows feed both the duplicate check and the table; staging them
-    # in the shared folder parses the files once.
-    staged = Staged(prices_normalize(prices_wide_to_long(exports, keep_empty_lines=False)), "price_rows")
+    staged = checked_export_rows(exports)
     try:
-        long = staged.df
-        dups = duplicate_keys(long, keys=("date", "ticker"))
-        n_dups = dups.agg(F.sum("n_extra")).first()[0] or 0
-        if n_dups:
-            some = ", ".join(f"{r.ticker} on {r.date}" for r in dups.orderBy("ticker", "date").limit(5).collect())
-            raise ValueError(f"{n_dups} duplicated bars, such as {some}")
-        table = add_return_features(long.drop("export_id"))
+        table = add_return_features(staged.df.drop("export_id"))
         return _finish_build(spark, table, out_dir, run_checks, fmt, {"duplicate_keys": 0})
     finally:
         staged.release()
@@ -209,6 +225,12 @@ def wide_csv_write(spark: SparkSession, data_dir: str, out_path: str | None = No
     return lines
 
 
+def price_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars on which the download files and the vendor feed disagree about adjusted close or volume."""
+    files = checked_export_rows(read_table(spark, data_dir, "bar_exports")).df
+    return source_differences(resolved_bars(spark, data_dir), files)
+
+
 def qc_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the bar feed delivered more than once."""
     return duplicate_keys(read_table(spark, data_dir, "daily_bars"))

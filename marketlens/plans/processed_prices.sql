@@ -1,83 +1,5 @@
 -- The processed price table built from the wide download files.
-WITH lines AS (
-  SELECT export_id, line_no, string_split(regexp_replace(line, '\r$', ''), ',') AS cells FROM bar_exports
-),
-heads AS (
-  SELECT export_id,
-    first(cells) FILTER (WHERE line_no = 1 AND cells[1] = 'Price') AS fields,
-    first(cells) FILTER (WHERE line_no = 2 AND cells[1] = 'Ticker') AS tickers
-  FROM lines GROUP BY export_id
-),
-data AS (
-  SELECT export_id, line_no, TRY_CAST(substr(cells[1], 1, 10) AS DATE) AS date, cells
-  FROM lines WHERE regexp_matches(cells[1], '^\d{4}-\d{2}-\d{2}') AND TRY_CAST(substr(cells[1], 1, 10) AS DATE) IS NOT NULL
-),
-cells AS (
-  SELECT export_id, date, i, fields[i] AS field, tickers[i] AS ticker,
-         CASE WHEN trim(cells[i]) <> '' THEN TRY_CAST(trim(cells[i]) AS DOUBLE) END AS value,
-         list_contains(fields, 'Adj Close') AS has_adj,
-         len(list_filter(cells[2:], lambda c: trim(c) <> '')) AS n_values
-  FROM (SELECT d.*, h.fields, h.tickers, unnest(range(2, len(d.cells) + 1)) AS i FROM data d JOIN heads h USING (export_id)) x
-  WHERE i <= len(fields)
-),
-long AS (
-  SELECT export_id, date, ticker, max(n_values) AS n_values,
-    max(value) FILTER (WHERE field = 'Open') AS open,
-    max(value) FILTER (WHERE field = 'High') AS high,
-    max(value) FILTER (WHERE field = 'Low') AS low,
-    max(value) FILTER (WHERE field = 'Close') AS close,
-    CASE WHEN bool_or(has_adj) THEN max(value) FILTER (WHERE field = 'Adj Close')
-         ELSE max(value) FILTER (WHERE field = 'Close') END AS adj_close,
-    max(value) FILTER (WHERE field = 'Volume') AS volume
-  FROM cells GROUP BY export_id, date, ticker
-),
-bars AS (SELECT date, ticker, open, high, low, close, adj_close, volume FROM long WHERE n_values > 0),
-p1 AS (
-  SELECT *,
-    last_value(adj_close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pf,
-    CASE WHEN adj_close > 0 THEN ln(adj_close) END AS lp
-  FROM bars
-),
-p2 AS (
-  SELECT *,
-    pf / NULLIF(lag(pf) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS ret_1d,
-    lp - lag(lp) OVER (PARTITION BY ticker ORDER BY date) AS log_ret_1d
-  FROM p1
-),
-p3 AS (
-  SELECT *,
-    lead(ret_1d) OVER (PARTITION BY ticker ORDER BY date) AS ret_fwd_1d,
-    lead(pf, 5) OVER (PARTITION BY ticker ORDER BY date) / NULLIF(pf, 0) - 1 AS ret_fwd_5d,
-    CASE WHEN count(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) >= 10 THEN stddev_samp(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) END * sqrt(252) AS vol_10d,
-    CASE WHEN count(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 20 THEN stddev_samp(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END * sqrt(252) AS vol_20d,
-    CASE WHEN count(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) >= 60 THEN stddev_samp(log_ret_1d) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) END * sqrt(252) AS vol_60d,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) >= 10 THEN avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) END AS sma_10,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 20 THEN avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS sma_20,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) >= 50 THEN avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) END AS sma_50,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) >= 200 THEN avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) END AS sma_200,
-    pf / NULLIF(lag(pf, 5) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS mom_5,
-    pf / NULLIF(lag(pf, 20) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS mom_20,
-    pf / NULLIF(lag(pf, 60) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS mom_60,
-    adj_close / NULLIF(CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) >= 20 THEN max(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) END, 0) - 1 AS dd_60d,
-    CASE WHEN count(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 5 THEN avg(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS vol_ma_20,
-    CASE WHEN count(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) >= 10 THEN avg(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) END AS vol_ma_60,
-    CASE WHEN count(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 5 THEN stddev_samp(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS vol_sd_20,
-    CASE WHEN count(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) >= 10 THEN stddev_samp(volume) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) END AS vol_sd_60,
-    adj_close * volume AS dollar_vol,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 20 THEN max(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS hi_20,
-    CASE WHEN count(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) >= 20 THEN min(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS lo_20
-  FROM p2
-),
-feat AS (
-  SELECT *,
-    CASE WHEN sma_20 > sma_50 THEN 1 ELSE 0 END AS trend_20_50_up,
-    CASE WHEN sma_50 > sma_200 THEN 1 ELSE 0 END AS trend_50_200_up,
-    (volume - vol_ma_20) / NULLIF(vol_sd_20, 0) AS vol_z_20,
-    (volume - vol_ma_60) / NULLIF(vol_sd_60, 0) AS vol_z_60,
-    adj_close / NULLIF(hi_20, 0) - 1 AS dist_to_20d_high,
-    adj_close / NULLIF(lo_20, 0) - 1 AS dist_to_20d_low,
-    CASE WHEN adj_close >= hi_20 THEN 1 ELSE 0 END AS breakout_20d_high,
-    CASE WHEN adj_close <= lo_20 THEN 1 ELSE 0 END AS breakdown_20d_low
-  FROM p3
-)
+-- opening: files
+, bars AS (SELECT * FROM files)
+-- opening: indicators
 SELECT date, ticker, open, high, low, close, adj_close, volume, ret_1d, log_ret_1d, ret_fwd_1d, ret_fwd_5d, vol_20d FROM feat

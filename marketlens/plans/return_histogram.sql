@@ -1,39 +1,11 @@
 -- Fifty equal-width bins of each ticker's daily returns.
-WITH latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY ingested_at DESC) AS rn
-    FROM daily_bars) v
-  WHERE rn = 1
-),
-bars AS (
-  SELECT ticker, date,
-    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-    CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
-    CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
-    ingested_at
-  FROM latest
-),
-p1 AS (
-  SELECT *,
-    last_value(adj_close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pf,
-    CASE WHEN adj_close > 0 THEN ln(adj_close) END AS lp
-  FROM bars
-),
-p2 AS (
-  SELECT *,
-    pf / NULLIF(lag(pf) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS ret_1d,
-    lp - lag(lp) OVER (PARTITION BY ticker ORDER BY date) AS log_ret_1d
-  FROM p1
-),
-r AS (SELECT ticker, ret_1d AS x FROM p2 WHERE ret_1d IS NOT NULL),
-b AS (SELECT ticker, min(x) AS mn, max(x) AS mx FROM r GROUP BY ticker),
-bw AS (SELECT ticker,
+-- opening: bars, indicators
+, r AS (SELECT ticker, ret_1d AS x FROM p2 WHERE ret_1d IS NOT NULL)
+, b AS (SELECT ticker, min(x) AS mn, max(x) AS mx FROM r GROUP BY ticker)
+, bw AS (SELECT ticker,
          CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
-         CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM b),
-bw2 AS (SELECT ticker, lo, (hi - lo) / 50 AS w FROM bw),
-binned AS (SELECT r.ticker, CAST(least(50, 1 + floor((x - lo) / w)) AS INTEGER) AS bin, lo, w FROM r JOIN bw2 USING (ticker))
+         CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM b)
+, bw2 AS (SELECT ticker, lo, (hi - lo) / 50 AS w FROM bw)
+, binned AS (SELECT r.ticker, CAST(least(50, 1 + floor((x - lo) / w)) AS INTEGER) AS bin, lo, w FROM r JOIN bw2 USING (ticker))
 SELECT ticker, bin, lo + (bin - 1) * w AS bin_low, lo + bin * w AS bin_high, count(*) AS n
 FROM binned GROUP BY ticker, bin, lo, w

@@ -1,22 +1,6 @@
 -- The curated funds' resolved bars as lines of a two-header wide CSV file.
-WITH latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY ingested_at DESC) AS rn
-    FROM daily_bars) v
-  WHERE rn = 1
-),
-bars AS (
-  SELECT ticker, date,
-    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-    CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
-    CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
-    ingested_at
-  FROM latest
-),
-w AS (
+-- opening: bars, indicators
+, w AS (
   SELECT date,
     max(adj_close) FILTER (WHERE ticker = 'NQX') AS adj_close_nqx,
     max(adj_close) FILTER (WHERE ticker = 'UQX') AS adj_close_uqx,
@@ -43,8 +27,8 @@ w AS (
     max(volume) FILTER (WHERE ticker = 'BLX') AS volume_blx,
     max(volume) FILTER (WHERE ticker = 'LTB') AS volume_ltb
   FROM bars WHERE ticker IN ('NQX', 'UQX', 'BLX', 'LTB') GROUP BY date
-),
-body AS (
+)
+, body AS (
   SELECT date, strftime(date, '%Y-%m-%d') || ',' || concat_ws(',', coalesce(CAST(adj_close_nqx AS VARCHAR), ''), coalesce(CAST(adj_close_uqx AS VARCHAR), ''), coalesce(CAST(adj_close_blx AS VARCHAR), ''), coalesce(CAST(adj_close_ltb AS VARCHAR), ''), coalesce(CAST(close_nqx AS VARCHAR), ''), coalesce(CAST(close_uqx AS VARCHAR), ''), coalesce(CAST(close_blx AS VARCHAR), ''), coalesce(CAST(close_ltb AS VARCHAR), ''), coalesce(CAST(high_nqx AS VARCHAR), ''), coalesce(CAST(high_uqx AS VARCHAR), ''), coalesce(CAST(high_blx AS VARCHAR), ''), coalesce(CAST(high_ltb AS VARCHAR), ''), coalesce(CAST(low_nqx AS VARCHAR), ''), coalesce(CAST(low_uqx AS VARCHAR), ''), coalesce(CAST(low_blx AS VARCHAR), ''), coalesce(CAST(low_ltb AS VARCHAR), ''), coalesce(CAST(open_nqx AS VARCHAR), ''), coalesce(CAST(open_uqx AS VARCHAR), ''), coalesce(CAST(open_blx AS VARCHAR), ''), coalesce(CAST(open_ltb AS VARCHAR), ''), coalesce(CAST(volume_nqx AS VARCHAR), ''), coalesce(CAST(volume_uqx AS VARCHAR), ''), coalesce(CAST(volume_blx AS VARCHAR), ''), coalesce(CAST(volume_ltb AS VARCHAR), '')) AS line
   FROM w WHERE adj_close_nqx IS NOT NULL OR adj_close_uqx IS NOT NULL OR adj_close_blx IS NOT NULL OR adj_close_ltb IS NOT NULL OR close_nqx IS NOT NULL OR close_uqx IS NOT NULL OR close_blx IS NOT NULL OR close_ltb IS NOT NULL OR high_nqx IS NOT NULL OR high_uqx IS NOT NULL OR high_blx IS NOT NULL OR high_ltb IS NOT NULL OR low_nqx IS NOT NULL OR low_uqx IS NOT NULL OR low_blx IS NOT NULL OR low_ltb IS NOT NULL OR open_nqx IS NOT NULL OR open_uqx IS NOT NULL OR open_blx IS NOT NULL OR open_ltb IS NOT NULL OR volume_nqx IS NOT NULL OR volume_uqx IS NOT NULL OR volume_blx IS NOT NULL OR volume_ltb IS NOT NULL
 )

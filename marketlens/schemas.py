@@ -44,6 +44,16 @@ SEARCH_PHRASES = T.StructType([
     T.StructField("query_type", T.StringType()),
 ])
 
+EXCHANGE_CALENDAR = T.StructType([
+    T.StructField("exchange", T.StringType()),
+    T.StructField("date", T.DateType()),
+])
+
+SENTIMENT_MODEL_FILES = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 VOCABULARY = T.StructType([
     T.StructField("term", T.StringType()),
     T.StructField("term_group", T.StringType()),
@@ -58,13 +68,14 @@ LANDED_TABLES = {
     "news_responses": NEWS_RESPONSES,
     "search_phrases": SEARCH_PHRASES,
     "vocabulary": VOCABULARY,
+    "exchange_calendar": EXCHANGE_CALENDAR,
+    "sentiment_model_files": SENTIMENT_MODEL_FILES,
 }
 
-# One search-response article.  Every field is read as text: ``source`` is an
-# object with ``name`` in most responses but a plain string in some, and a JSON
-# object read into a string field keeps its raw JSON text.
+# One search-response article.  ``source`` is an object with ``name`` in most responses
+# but a plain string in some; a variant keeps the type that it has in the JSON.
 ARTICLE = T.StructType([
-    T.StructField("source", T.StringType()),
+    T.StructField("source", T.VariantType()),
     T.StructField("title", T.StringType()),
     T.StructField("description", T.StringType()),
     T.StructField("url", T.StringType()),
@@ -115,5 +126,8 @@ NEWS = T.StructType([
 
 SCORE_COLUMNS = ["finbert_positive", "finbert_negative", "finbert_neutral", "finbert_label"]
 
+SCORED_NEWS = T.StructType(
+    NEWS.fields + [T.StructField(c, T.DoubleType()) for c in SCORE_COLUMNS[:3]] + [T.StructField(SCORE_COLUMNS[3], T.IntegerType())])
+
 DAILY_SENTIMENT_COLUMNS = ["ticker", "date", "finbert_pos_sum", "finbert_neg_sum",
                            "finbert_neu_sum", "finbert_label_sum", "n_articles"]

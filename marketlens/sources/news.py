@@ -51,17 +51,10 @@ def distinct_requests(parsed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _media(source) -> F.Column:
-    """``source.name`` when the source is an object, the source itself when it is text.
-
-    A JSON object or array read into a text field keeps its raw JSON text, which
-    is how the two are told apart from a plain string; an array gives NULL.  Text
-    that only looks like one, such as ``[Removed]``, is not JSON and stays.
-    """
-    s = F.trim(source)
-    return (F.when(F.try_parse_json(source).isNull(), source)
-            .when(s.startswith("{"), F.get_json_object(source, "$.name"))
-            .when(s.startswith("["), F.lit(None).cast("string"))
-            .otherwise(source))
+    """``source.name`` when the source is a JSON object, the source itself when it is text, else NULL."""
+    kind = F.schema_of_variant(source)
+    return (F.when(kind == "STRING", F.try_variant_get(source, "$", "string"))
+            .when(kind.startswith("OBJECT"), F.try_variant_get(source, "$.name", "string")))
 
 
 def flatten_articles(responses: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.schemas import NEWS, NEWS_COLUMNS, PROCESSED_PRICES
+from marketlens.schemas import NEWS, PROCESSED_PRICES
 from marketlens.session import Staged
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -33,12 +33,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def saved_at(spark: SparkSession, path: str) -> int | None:
-    """When the Spark write at ``path`` was completed, in milliseconds; None if there is none."""
-    fs, jpath = _hadoop_fs(spark, path.rstrip("/") + "/_SUCCESS")
-    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else None
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, jpath = _hadoop_fs(spark, path)
@@ -59,7 +53,7 @@ def save_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unknown format {fmt!r}; use 'parquet' or 'csv'")
-    staged = Staged(df, "replacement") if saved_at(df.sparkSession, path) is not None else None
+    staged = Staged(df, "replacement") if path_exists(df.sparkSession, path) else None
     df = staged.df if staged else df
     out = df.sortWithinPartitions(*[c for c in ("ticker", "date") if c in df.columns])
     writer = out.write.mode("overwrite")
@@ -102,24 +96,23 @@ _CSV_TEXT_OPTIONS = {
 }
 
 
-def write_news_csv(news: DataFrame, path: str) -> None:
-    """Save the article table as CSV with a header line, replacing ``path``.
+def write_news_csv(news: DataFrame, path: str, schema: T.StructType = NEWS) -> None:
+    """Save the article table, in the columns of ``schema``, as CSV with a header line, replacing ``path``.
 
     Text is quoted RFC-4180 style (commas, quotes, tabs and newlines survive),
     leading and trailing blanks are kept, NULL is written as a NUL character so
     that it stays distinct from an empty string, timestamps keep microseconds and an offset, and
     the keyword array is written as JSON text.
     """
-    out = news.select(*[F.to_json(c).alias(c) if c == "relevant_keywords" else F.col(c)
-                        for c in NEWS_COLUMNS])
+    out = news.select(*[F.to_json(c).alias(c) if c == "relevant_keywords" else F.col(c) for c in schema.fieldNames()])
     writer = out.write.mode("overwrite")
     for k, v in _CSV_TEXT_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)
 
 
-def read_news_csv(spark: SparkSession, path: str, null_marker: str = "\u0000") -> DataFrame:
-    """Read an article CSV written by :func:`write_news_csv` back into the article schema.
+def read_news_csv(spark: SparkSession, path: str, null_marker: str = "\u0000", schema: T.StructType = NEWS) -> DataFrame:
+    """Read an article CSV written by :func:`write_news_csv` back into its ``schema``.
 
     Files written by other tools usually leave missing values empty; read those
     with ``null_marker=""`` (empty fields, quoted or not, then read as NULL).
@@ -128,14 +121,14 @@ def read_news_csv(spark: SparkSession, path: str, null_marker: str = "\u0000") -
     """
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType() if f.name == "relevant_keywords" else f.dataType)
-        for f in NEWS.fields
+        for f in schema.fields
     ])
     reader = spark.read.schema(text_schema)
     for k, v in {**_CSV_TEXT_OPTIONS, "nullValue": null_marker}.items():
         reader = reader.option(k, v)
     raw = reader.csv(path)
     tags = F.from_json("relevant_keywords", T.ArrayType(T.StringType()), {"allowSingleQuotes": "true"})
-    return raw.select(*[tags.alias(c) if c == "relevant_keywords" else F.col(c) for c in NEWS_COLUMNS])
+    return raw.select(*[tags.alias(c) if c == "relevant_keywords" else F.col(c) for c in schema.fieldNames()])
 
 
 # --- versioned snapshots ------------------------------------------------------

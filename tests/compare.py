@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["instruments", "daily_bars", "bar_exports", "news_responses", "search_phrases", "vocabulary"]
+TABLES = ["instruments", "daily_bars", "bar_exports", "news_responses", "search_phrases", "vocabulary",
+          "exchange_calendar", "sentiment_model_files"]
 
 
 def data_root() -> str:
@@ -89,8 +90,8 @@ def _close(a, b, rel=1e-7, abs_tol=1e-9) -> bool:
     return a == b
 
 
-def diff(spark_df, con, sql: str, key: list[str] | None = None, max_report: int = 5) -> list[str]:
-    """Differences between the two results (empty when they agree)."""
+def diff(spark_df, con, sql: str, key: list[str] | None = None, max_report: int = 5, rel: float = 1e-7) -> list[str]:
+    """Differences between the two results (empty when they agree); numbers may differ by ``rel``."""
     s_cols, s_rows = rows_of_spark(spark_df)
     d_cols, d_rows = rows_of_duck(con, sql)
     problems = []
@@ -105,7 +106,7 @@ def diff(spark_df, con, sql: str, key: list[str] | None = None, max_report: int
         d_map = {tuple(r[i] for i in idx): r for r in d_rows}
         for k in sorted(set(s_map) | set(d_map), key=repr):
             a, b = s_map.get(k), d_map.get(k)
-            if a is None or b is None or not all(_close(x, y) for x, y in zip(a, b)):
+            if a is None or b is None or not all(_close(x, y, rel) for x, y in zip(a, b)):
                 problems.append(f"key {k}: spark {a} vs sql {b}")
                 if len(problems) >= max_report:
                     break
@@ -113,7 +114,7 @@ def diff(spark_df, con, sql: str, key: list[str] | None = None, max_report: int
     s_sorted = sorted(s_rows, key=_sort_key)
     d_sorted = sorted(d_rows, key=_sort_key)
     for a, b in zip(s_sorted, d_sorted):
-        if not all(_close(x, y) for x, y in zip(a, b)):
+        if not all(_close(x, y, rel) for x, y in zip(a, b)):
             problems.append(f"spark {a} vs sql {b}")
             if len(problems) >= max_report:
                 break

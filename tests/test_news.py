@@ -27,6 +27,14 @@ def art(title, url, when="2024-02-10T10:00:00Z", source=None, desc="d"):
             "description": desc, "url": url, "publishedAt": when}
 
 
+def test_only_text_and_named_objects_are_outlets(spark):
+    sources = {"Wire": "Wire", "[1]": "[1]", '{"name":"x"}': '{"name":"x"}', "": "", "5": "5", "true": "true"}
+    cases = [*sources.items(), (5, None), (True, None), ([1], None), ({"id": "w"}, None), ({"name": None}, None), ({"name": "Pa\tper"}, "Pa\tper")]
+    response = body(*[art("t", f"u{i}", source=s) for i, (s, _) in enumerate(cases)])
+    flat = flatten_articles(responses_df(spark, [(1, "q", T, FROM, response)])).orderBy("article_pos").collect()
+    assert [r.media for r in flat] == [media for _, media in cases]
+
+
 def test_failed_empty_and_bad_date_responses(spark):
     rows = [
         (1, "q", T, FROM, json.dumps({"status": "error", "code": "rateLimited", "message": "slow down"})),

@@ -1,72 +1,19 @@
 """Every job agrees with its reference SQL on the dirty ``odd`` tables and at sf0.001."""
 
+from pathlib import Path
+
 import pytest
 
 from compare import diff, duck
-from marketlens import plans, streaming
-from marketlens.plans import bars, news, prices
+from marketlens import plans
+from marketlens.__main__ import JOBS
 from marketlens.sql import load_sql
 
-JOBS = {
-    "wide_csv_read": prices.wide_csv_read,
-    "wide_csv_write": prices.wide_csv_write,
-    "drop_empty_dates": prices.drop_empty_dates,
-    "prices_normalize": prices.prices_normalize_job,
-    "prices_wide_pivot": bars.prices_wide_pivot,
-    "ticker_series": bars.ticker_series,
-    "dollar_volume": bars.dollar_volume,
-    "cumulative_growth": bars.cumulative_growth_job,
-    "return_histogram": prices.return_histogram,
-    "keyword_counts": news.keyword_counts_job,
-    "top_keywords": news.top_keywords_job,
-    "media_article_counts": news.media_article_counts,
-    "news_headline_revisions": news.news_headline_revisions,
-    "stale_articles": news.stale_articles_job,
-    "news_universe": news.news_universe,
-    "news_response_flatten": news.news_response_flatten,
-    "news_query_plan": news.news_query_plan,
-    "news_keyword_tags": news.news_keyword_tags,
-    "news_union_dedup": news.news_union_dedup,
-    "news_csv_roundtrip": news.news_csv_roundtrip,
-    "news_response_errors": news.news_response_errors,
-    "news_fetch_summary": news.news_fetch_summary,
-    "news_stream_ingest": streaming.news_stream_ingest,
-    "processed_prices": prices.processed_prices,
-    "processed_prices_long": prices.processed_prices_long,
-    "technical_features": bars.technical_features,
-    "price_bars_upsert": streaming.price_bars_upsert,
-    "bars_stream_returns": streaming.bars_stream_returns,
-    "processed_prices_write": prices.processed_prices_write,
-    "processed_prices_load": prices.processed_prices_load,
-    "price_universe_scan": bars.price_universe,
-    "latest_bar_per_ticker": bars.latest_bar_per_ticker,
-    "price_coverage_summary": prices.price_coverage_summary,
-    "bar_restatements": prices.bar_restatements,
-    "qc_duplicate_keys": prices.qc_duplicate_keys,
-    "qc_missing_values": prices.qc_missing_values,
-    "qc_calendar_gaps": prices.qc_calendar_gaps,
-    "features_window_slice": bars.features_window_slice,
-    "trend_crossings": bars.trend_crossings,
-    "latest_features_snapshot": bars.latest_features_snapshot,
-    "sentiment_scoring_job": news.sentiment_scoring_job,
-    "lexicon_sentiment_score": news.lexicon_sentiment_score,
-    "daily_sentiment": news.daily_sentiment_job,
-    "daily_sentiment_stream": streaming.daily_sentiment_stream,
-    "sentiment_rolling": news.sentiment_rolling,
-    "price_sentiment_panel": news.price_sentiment_panel_job,
-    "sentiment_forward_return_corr": news.sentiment_forward_return_corr,
-    "daily_returns": bars.daily_returns,
-    "forward_returns": bars.forward_returns,
-    "rolling_volatility": bars.rolling_volatility,
-    "moving_averages": bars.moving_averages,
-    "trend_flags": bars.trend_flags,
-    "momentum": bars.momentum,
-    "rolling_drawdown": bars.rolling_drawdown,
-    "volume_stats": bars.volume_stats,
-    "price_channel": bars.price_channel,
-    "feature_sentiment_panel": news.feature_sentiment_panel,
-}
+# Every job with a statement of its own; that of the return model states only which bars it predicts.
+NAMES = sorted(p.stem for p in Path(plans.__file__).parent.glob("*.sql") if not p.stem.startswith("opening_") and p.stem != "forward_return_model")
 
+# The model computes in single precision.
+TOLERANCE = {"sentiment_model_scores": 1e-5}
 FOLDERS = ["odd", "sf0.001"]
 
 
@@ -76,8 +23,8 @@ def connections(data_root):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, data_root, connections, folder, name):
     data_dir = f"{data_root}/{folder}"
-    problems = diff(JOBS[name](spark, data_dir), connections[folder], load_sql(plans, name))
+    problems = diff(JOBS[name](spark, data_dir), connections[folder], load_sql(plans, name), rel=TOLERANCE.get(name, 1e-7))
     assert not problems, "\n".join(problems)

@@ -83,7 +83,7 @@ def test_python_list_tags_are_accepted(spark, scratch):
 
 
 def test_scoring_job_resumes_and_follows_the_articles(spark, scratch):
-    from marketlens.plans.news import SCORE_PORTIONS, run_scoring_job
+    from marketlens.plans.news import run_scoring_job
     from marketlens.schemas import NEWS
 
     def article(ticker, title, day):
@@ -103,28 +103,34 @@ def test_scoring_job_resumes_and_follows_the_articles(spark, scratch):
 
     news = spark.createDataFrame(rows, NEWS)
     with pytest.raises(InterruptedError):
-        run_scoring_job(spark, news, scratch, lambda df: score(df, stop_at=SCORE_PORTIONS // 2 + 1))
+        run_scoring_job(spark, news, scratch, lambda df: score(df, stop_at=3), "made-up", portion_texts=10)
     assert 0 < len(scored) < 40
-    totals = {(r.ticker, r.date.day): r.n_articles for r in run_scoring_job(spark, news, scratch, score).collect()}
+    totals = {(r.ticker, r.date.day): r.n_articles for r in run_scoring_job(spark, news, scratch, score, "made-up").collect()}
     assert sorted(scored) == sorted(f"t{i}" for i in range(40))
     assert totals == {("AAA", 2): 40, ("BBB", 2): 1}
 
     moved = spark.createDataFrame([article("AAA", "t0", 5), *rows[1:]], NEWS)
-    totals = {(r.ticker, r.date.day): r.n_articles for r in run_scoring_job(spark, moved, scratch, score).collect()}
+    totals = {(r.ticker, r.date.day): r.n_articles for r in run_scoring_job(spark, moved, scratch, score, "made-up").collect()}
     assert len(scored) == 40 and totals == {("AAA", 2): 39, ("AAA", 5): 1, ("BBB", 2): 1}
 
+    # Another scorer, or one with another vocabulary, reads every text again.
+    run_scoring_job(spark, moved, scratch, score, "another")
+    assert len(scored) == 80
 
-def test_the_table_saved_last_is_loaded(spark, scratch):
+
+def test_saved_parquet_is_loaded_before_csv(spark, scratch):
     from marketlens.plans.prices import report_path
 
     exports = exports_df(spark, {1: SAMPLE})
     build_from_exports(spark, exports, scratch)
     assert spark.read.parquet(report_path(scratch, "missing_values")).columns == ["column_name", "n_missing"]
-    newer = load_processed_prices(spark, scratch).limit(3).collect()
-    save_table(spark.createDataFrame(newer, PROCESSED_PRICES), f"{scratch}/prices_daily.csv", "csv")
-    assert load_processed_prices(spark, scratch).count() == 3
-    assert build_from_exports(spark, exports, scratch).table.count() == 3
-    assert build_from_exports(spark, exports, scratch, force_rebuild=True).table.count() == 4
+    part = load_processed_prices(spark, scratch).limit(3).collect()
+    save_table(spark.createDataFrame(part, PROCESSED_PRICES), f"{scratch}/prices_daily.csv", "csv")
+    assert load_processed_prices(spark, scratch).count() == 4
+    # A rebuild as CSV brings the Parquet table up to date as well.
+    shorter = exports_df(spark, {1: SAMPLE.strip().rsplit("\n", 2)[0]})
+    rebuilt = build_from_exports(spark, shorter, scratch, force_rebuild=True, fmt="csv").table.count()
+    assert rebuilt < 4 and load_processed_prices(spark, scratch).count() == rebuilt
 
 
 def test_failed_build_leaves_no_staging_folder(spark, scratch):
