@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.blocks import Forest
 from marketlens.session import Staged
 
 
@@ -33,18 +36,25 @@ def one_of_each(rows: DataFrame, key: str) -> DataFrame:
             .unionByName(rows.join(again, key, "left_semi").dropDuplicates([key])))
 
 
-def components(links: DataFrame) -> DataFrame:
+#: Most links that one task joins by itself, in some 100 MB.
+ONE_TASK_LINKS = 500_000
+
+
+def components(links: DataFrame, one_task_links: int = ONE_TASK_LINKS) -> DataFrame:
     """Smallest node that each node of ``links`` (columns ``a, b``) can reach.
 
     Returns ``node, component``.  Each step ties every node's larger neighbours, then its
     smaller ones, to the smallest neighbour, until only stars are left; that takes about
     as many steps as the logarithm of the longest path.  Steps are written to the shared
     folder, so a lost executor costs one step, and a node with very many links is
-    aggregated before it is shuffled.
+    aggregated before it is shuffled.  Up to ``one_task_links`` different links, whose number is known by
+    then, take a single task instead of many shuffles of next to nothing.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before = _staged(edges)
-    while before[0]:
+    if before[0] <= one_task_links:
+        return Staged(edges.coalesce(1).mapInArrow(_join_all, "node long, component long"), "components").df
+    while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -58,6 +68,18 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def _join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of all links in the batches."""
+    pairs = [np.stack([batch.column(c).to_numpy() for c in "ab"]) for batch in batches if len(batch)]
+    if pairs:
+        nodes, at = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
+        forest = Forest(len(nodes))
+        for a, b in at.reshape(2, -1).T.tolist():
+            forest.join(a, b)
+        lowest = [forest.root(i) for i in range(len(nodes))]
+        yield pa.record_batch([pa.array(nodes), pa.array(nodes[lowest])], ["node", "component"])
+
+
 def _staged(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """The edges, written, with a count and a sum that tell whether they changed."""
     edges = Staged(edges, "components").df

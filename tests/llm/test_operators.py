@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from marketlens.llm import (decontamination, line_dedup, near_duplicates, packing, repeated_spans, sharding, toxicity,
+from marketlens.llm import (components, decontamination, line_dedup, near_duplicates, packing, repeated_spans, sharding, toxicity,
                             vector_duplicates, warc)
 from marketlens.llm.suffix_sort import suffix_array
 
@@ -144,6 +144,21 @@ def test_near_copies_within_a_family_of_similar_texts(spark):
     assert classes == {i: 60 if i == 81 else i for i in range(150)}
 
 
+@pytest.mark.parametrize("one_task_links", [0, 1000])
+def test_components_of_random_links(spark, one_task_links):
+    rng = random.Random(16)
+    links = [(rng.randint(-40, 40), rng.randint(-40, 40)) for _ in range(45)] + [(100 + i, 101 + i) for i in range(30)]
+    low = {x: x for link in links for x in link if link[0] != link[1]}
+    for _ in links:
+        for a, b in links:
+            if a != b:
+                low[a] = low[b] = min(low[a], low[b])
+    table = spark.createDataFrame(links, "a long, b long")
+    got = components.components(table, one_task_links).collect()
+    assert {r.node: r.component for r in got} == low and len(got) == len(low)
+    assert components.components(table.limit(0), one_task_links).count() == 0
+
+
 def test_one_row_of_each_near_duplicate_class_is_left(spark):
     rng = random.Random(9)
     text, free, single = (made_up(rng, 100) for _ in range(3))
