@@ -148,9 +148,3 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
         if m and path_exists(spark, f"{root}/{name}"):
             out.append(int(m.group(1)))
     return sorted(out)
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest committed version (optionally the newest below ``before``)."""
-    vs = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return vs[-1] if vs else None

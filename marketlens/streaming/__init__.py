@@ -1,8 +1,8 @@
 """Continuously maintained tables: bar upserts, streamed returns, streamed articles.
 
-All of them keep their state as versioned snapshot folders next to the
-streaming checkpoint, so a restarted query resumes from its last committed
-micro-batch and re-running a batch produces the same snapshot.
+All of them keep their state as numbered changes next to the streaming checkpoint, so a
+restarted query resumes from its last committed micro-batch, re-running a batch
+writes the same change again, and a small batch writes little however large the table is.
 """
 
 from marketlens.streaming.bars import bars_stream_returns, price_bars_upsert

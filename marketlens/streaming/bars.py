@@ -6,9 +6,10 @@ result does not depend on how the feed is split into batches or in which order
 they arrive, and re-applying a batch changes nothing.
 
 ``bars_stream_returns`` reads landed bar files as a stream.  Each micro-batch
-is upserted into the bar table, and returns are recomputed for the tickers the
+is upserted into the bar table, and returns are recomputed for the buckets of tickers that the
 batch touched (over their whole, calendar-bounded history), so a late or
-corrected bar updates its own row and the next row of its ticker.
+corrected bar updates its own row and the next row of its ticker.  Other buckets are
+neither read nor written.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from marketlens.schemas import DAILY_BARS
 from marketlens.session import work_dir
 from marketlens.sources.bars import latest_bars
 from marketlens.sources.tables import read_table, stream_source
-from marketlens.streaming.snapshots import SnapshotTable
+from marketlens.streaming.snapshots import BucketTable
 
 RETURNS = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
@@ -31,30 +32,23 @@ RETURNS = T.StructType([
 ])
 
 
-class BarTable(SnapshotTable):
-    """Bars keyed by ``(ticker, date)``; each upsert writes a new snapshot version."""
+class BarTable(BucketTable):
+    """Bars keyed by ``(ticker, date)``, in buckets of tickers."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, DAILY_BARS)
 
     def upsert(self, batch: DataFrame, version: int | None = None) -> int:
-        """Merge ``batch`` into the newest version below ``version`` and write ``version``.
+        """Merge ``batch`` with the buckets that it touches and write these as ``version``.
 
         Values are kept as delivered (NaN included).  Returns the version written;
         an already committed ``version`` is left as it is.
         """
         version = self.next_version() if version is None else version
-        if self.has(version):
-            return version
-        base = self.base(version)
-        batch = batch.select(*DAILY_BARS.fieldNames())
-        # Only keys the batch touches are re-resolved; the rest of the table is
-        # carried over by an anti join against the batch's (small) key set.
-        keys = batch.select("ticker", "date").distinct()
-        touched = base.join(keys, ["ticker", "date"], "left_semi")
-        kept = base.join(keys, ["ticker", "date"], "left_anti")
-        merged = latest_bars(touched.unionByName(batch), keep_nan=True)
-        self.write(kept.unionByName(merged.select(*DAILY_BARS.fieldNames())), version)
+        if not self.has(version):
+            batch = batch.select(*DAILY_BARS.fieldNames())
+            base = self.read(before=version, buckets=self.touched(batch))
+            self.write(latest_bars(base.unionByName(batch), keep_nan=True), version)
         return version
 
 
@@ -68,7 +62,7 @@ def price_bars_upsert(spark: SparkSession, data_dir: str, root: str | None = Non
     table = BarTable(spark, root or work_dir(spark, "price_bars"))
     lo, hi = bars.agg(F.min("ingested_at"), F.max("ingested_at")).first()
     if lo is None:
-        return table.empty()
+        return table.read()
     cut = lo + (hi - lo) / 2
     early = bars.where(F.col("ingested_at") <= F.lit(cut))
     late = bars.where(F.col("ingested_at") > F.lit(cut))
@@ -87,12 +81,12 @@ def stream_bar_returns(spark: SparkSession, source_dir: str, state_dir: str,
                        file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Run the returns stream over ``source_dir`` until all landed files are processed.
 
-    Progress lives in ``<state_dir>/checkpoint``; the bar table and the returns
-    table are snapshot versions numbered by micro-batch, so a restart neither
+    Progress lives in ``<state_dir>/checkpoint``; the versions of the bar table and the
+    returns table are numbered by micro-batch, so a restart neither
     loses nor repeats bars.  Returns the current returns table.
     """
     bar_table = BarTable(spark, f"{state_dir}/bars")
-    ret_table = SnapshotTable(spark, f"{state_dir}/returns", RETURNS)
+    ret_table = BucketTable(spark, f"{state_dir}/returns", RETURNS)
     reader = spark.readStream.schema(DAILY_BARS).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -103,17 +97,14 @@ def stream_bar_returns(spark: SparkSession, source_dir: str, state_dir: str,
         if ret_table.has(version):
             return
         bar_table.upsert(batch, version)
-        touched = batch.select("ticker").distinct()
-        bars_now = bar_table.read(version)
-        fresh = _returns_for(bars_now.join(touched, "ticker", "left_semi"))
-        kept = ret_table.base(version).join(touched, "ticker", "left_anti")
-        ret_table.write(kept.unionByName(fresh), version)
+        bars_now = bar_table.read(before=version + 1, buckets=bar_table.touched(batch))
+        ret_table.write(_returns_for(bars_now), version)
 
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return ret_table.read() if ret_table.latest() is not None else ret_table.empty()
+    return ret_table.read()
 
 
 def bars_stream_returns(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -1,34 +1,27 @@
 """The article table and daily sentiment kept current as search responses land.
 
 Each micro-batch of landed responses is flattened, matched to the search plan,
-reduced to its best row per ``(ticker, link)``, tagged and scored; only these
-new candidates are tagged and scored.  The candidates are then merged with the
-stored survivors: a later arrival that ranks earlier (by ``query_pos,
-requested_at, request_id, article_pos``) replaces the stored survivor of its
-key, and a redelivered response ranks exactly like its first delivery, so it
-changes nothing.  Daily totals are recomputed from the merged survivors, so a
-replaced survivor is counted once, as its final version.
-
-Each micro-batch only re-ranks the ``(ticker, link)`` keys it touches and only
-re-totals the (ticker, day) pairs whose articles can have changed; the rest of
-both tables is carried over through anti joins against the batch's small key
-sets.
+reduced to its best row per ``(ticker, link)``, tagged and scored, and appended to a log of
+candidates.  Nothing that is stored already is read or written again.  Readers take the
+first candidate of each ``(ticker, link)``, by ``query_pos, requested_at, request_id,
+article_pos``: a later arrival that ranks earlier replaces the survivor of its key, and a redelivered
+response ranks exactly like its first delivery, so it changes nothing.  Daily totals come from
+the survivors, so a replaced one is counted once, as its final version.
+:func:`compact_news` writes the survivors now and then, to keep reading cheap.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.columns import utc_day
 from marketlens.operators.news import RANK_FIELDS, first_per_key, query_plan, tag_keywords, vocabulary_terms
 from marketlens.operators.sentiment import daily_sentiment, lexicon_scores
 from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS, NEWS_COLUMNS, NEWS_RESPONSES, SCORE_COLUMNS
 from marketlens.session import work_dir
 from marketlens.sources.news import flatten_articles
 from marketlens.sources.tables import read_table, stream_source
-from marketlens.streaming.snapshots import SnapshotTable
+from marketlens.streaming.snapshots import ChangeLog
 
 PAYLOAD = ["title", "media", "date", "desc", "query", "query_type", "relevant_keywords",
            *SCORE_COLUMNS]
@@ -42,12 +35,15 @@ SURVIVORS = T.StructType(
        T.StructField("finbert_neutral", T.DoubleType()), T.StructField("finbert_label", T.IntegerType())]
 )
 
-DAILY = T.StructType([
-    T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("finbert_pos_sum", T.DoubleType()), T.StructField("finbert_neg_sum", T.DoubleType()),
-    T.StructField("finbert_neu_sum", T.DoubleType()), T.StructField("finbert_label_sum", T.LongType()),
-    T.StructField("n_articles", T.LongType()),
-])
+
+def article_log(spark: SparkSession, state_dir: str) -> ChangeLog:
+    """The log of article candidates under a stream's ``state_dir``."""
+    return ChangeLog(spark, f"{state_dir}/articles", SURVIVORS, lambda rows: first_per_key(rows, ["ticker", "link"], RANK_FIELDS, PAYLOAD))
+
+
+def compact_news(spark: SparkSession, state_dir: str) -> None:
+    """Write the current articles of a stream in full; run it between micro-batches, as often as reading asks for."""
+    article_log(spark, state_dir).compact()
 
 
 def stream_news(spark: SparkSession, source_dir: str, state_dir: str, plan: DataFrame,
@@ -56,13 +52,10 @@ def stream_news(spark: SparkSession, source_dir: str, state_dir: str, plan: Data
                 ) -> tuple[DataFrame, DataFrame]:
     """Run the article stream over ``source_dir`` until all landed files are processed.
 
-    Returns ``(articles, daily_totals)`` as currently stored.  Progress lives in
-    ``<state_dir>/checkpoint``; both tables are snapshot versions numbered by
-    micro-batch.
+    Returns ``(articles, daily_totals)`` as they are then.  Progress lives in
+    ``<state_dir>/checkpoint``; appended changes are numbered by micro-batch.
     """
-    survivors = SnapshotTable(spark, f"{state_dir}/articles", SURVIVORS)
-    candidates = SnapshotTable(spark, f"{state_dir}/candidates", SURVIVORS)
-    totals = SnapshotTable(spark, f"{state_dir}/daily", DAILY)
+    log = article_log(spark, state_dir)
     plan = plan.select("ticker", "query", "query_pos", "query_type")
     reader = spark.readStream.schema(NEWS_RESPONSES).option("pathGlobFilter", file_glob)
     if files_per_batch:
@@ -70,49 +63,16 @@ def stream_news(spark: SparkSession, source_dir: str, state_dir: str, plan: Data
     stream = reader.parquet(source_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if totals.has(version):
-            return
-        if not survivors.has(version):
-            arts = flatten_articles(batch, dedupe=True).join(plan, "query", "inner")
-            cand = first_per_key(arts, ["ticker", "link"], RANK_FIELDS,
-                                 ["title", "media", "date", "desc", "query", "query_type"])
-            cand = lexicon_scores(tag_keywords(cand, terms), positive, negative).select(*SURVIVORS.fieldNames())
-            # The batch's candidates feed the merge and the affected-days set;
-            # they are written once (a replayed batch overwrites its own folder).
-            candidates.write(cand, version)
-            cand = candidates.read(version)
-            base = survivors.base(version)
-            # Only (ticker, link) keys the batch touches are re-ranked; the rest
-            # is carried over.  NULL links are one key, hence null-safe equality.
-            keys = cand.select("ticker", "link").distinct()
-            on = (base["ticker"] == keys["ticker"]) & base["link"].eqNullSafe(keys["link"])
-            touched = base.join(keys, on, "left_semi")
-            kept = base.join(keys, on, "left_anti")
-            merged = first_per_key(touched.unionByName(cand), ["ticker", "link"], RANK_FIELDS, PAYLOAD)
-            survivors.write(kept.unionByName(merged.select(*SURVIVORS.fieldNames())), version)
-            # Days whose totals can change: those of replaced and of new survivors.
-            affected = (touched.unionByName(cand).where(F.col("date").isNotNull())
-                        .select("ticker", utc_day("date").alias("date")).distinct())
-        else:
-            affected = None
-        current = survivors.read(version)
-        if affected is None:
-            totals.write(daily_sentiment(current), version)
-            return
-        on_affected_days = (current.withColumn("_day", utc_day("date"))
-                            .join(affected.withColumnRenamed("date", "_day"), ["ticker", "_day"], "left_semi")
-                            .drop("_day"))
-        carried = totals.base(version).join(affected, ["ticker", "date"], "left_anti")
-        totals.write(carried.unionByName(daily_sentiment(on_affected_days).select(*DAILY.fieldNames())), version)
+        arts = flatten_articles(batch, dedupe=False).join(plan, "query", "inner")
+        best = first_per_key(arts, ["ticker", "link"], RANK_FIELDS, ["title", "media", "date", "desc", "query", "query_type"])
+        log.append(lexicon_scores(tag_keywords(best, terms), positive, negative), batch_id + 1)
 
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    arts = survivors.read() if survivors.latest() is not None else survivors.empty()
-    daily = totals.read() if totals.latest() is not None else totals.empty()
-    return arts, daily
+    articles = log.read()
+    return articles, daily_sentiment(articles)
 
 
 def _run(spark: SparkSession, data_dir: str, state_dir: str | None) -> tuple[DataFrame, DataFrame]:

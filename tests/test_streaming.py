@@ -6,7 +6,7 @@ import json
 from helpers import bars_df, responses_df
 from marketlens.schemas import DAILY_BARS, INSTRUMENTS, SEARCH_PHRASES
 from marketlens.streaming.bars import BarTable, stream_bar_returns
-from marketlens.streaming.news import stream_news
+from marketlens.streaming.news import article_log, compact_news, stream_news
 from marketlens.operators.news import query_plan
 
 
@@ -32,6 +32,19 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch):
     assert rows["A"].close == 2.0 and rows["B"].close != rows["B"].close
 
 
+def test_an_upsert_writes_only_the_buckets_it_touches(spark, scratch):
+    from marketlens.sources.storage import list_dirs
+
+    table = BarTable(spark, scratch)
+    tickers = [f"T{i}" for i in range(200)]
+    table.upsert(bars_df(spark, {t: [1.0, 2.0] for t in tickers}))
+    change = bars_df(spark, {"T7": [None, None, 3.0]}).where("adj_close IS NOT NULL")
+    assert len(list_dirs(spark, table.path(1))) > 50
+    version = table.upsert(change)
+    assert [f"bucket={b}" for b in table.touched(change)] == list_dirs(spark, table.path(version))
+    assert table.read().count() == 401 and table.read(before=version).count() == 400
+
+
 def _land(df, folder, name):
     """Land ``df`` as the single file ``<folder>/<name>.parquet``."""
     import glob
@@ -92,6 +105,14 @@ def test_news_stream_replaces_survivor_with_an_earlier_ranked_arrival(spark, scr
     (d,) = daily.collect()
     assert (d.date, d.finbert_label_sum, d.n_articles) == (dt.date(2024, 1, 2), -1, 1)
 
+    # Compacted, the table reads the same, also with a later change.
+    compact_news(spark, state)
+    assert article_log(spark, state).read().collect() == [a]
+    r0 = responses_df(spark, [(0, "Q1", dt.datetime(2024, 1, 1), fd, body("before all", "L", "2024-01-02T00:00:00Z"))])
+    _land(r0, landing, "b4")
+    arts, _ = stream_news(spark, landing, state, plan, ["soar", "slide"], ["soar"], ["slide"], files_per_batch=1)
+    assert [r.title for r in arts.collect()] == ["before all"]
+
 
 def _land_in_arrival_order(spark, df, ts_col, folder, parts=3):
     """Land ``df`` as ``parts`` files, split at quantiles of its arrival time."""
