@@ -93,11 +93,12 @@ def _segment_keys(k: int):
     return cut
 
 
-def first_alike(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def first_alike(lines: DataFrame, places: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """For each line with an earlier one within ``max_edits`` edits, the first such line.
 
-    ``lines`` holds each different line once, as ``line_id, line`` and its ``place``, whose order
-    says which is earlier.  Returns ``line_id, alike`` (the other's ``line_id``).
+    ``lines`` holds ``line_id, line``, also repeatedly; ``places`` holds each ``line_id`` once with its
+    ``place``, whose order says which line is earlier.  Returns ``line_id, alike`` (the other's
+    ``line_id``).  Only lines that share a segment with another are shuffled with their text.
     """
     keys = bound_batches(lines.select("line_id", "line")).mapInArrow(_segment_keys(max_edits), "bucket long, node long")
     # Nearly all segments belong to one line; the sort that finds them out is the only large shuffle.
@@ -107,7 +108,8 @@ def first_alike(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     shared = Staged(shared.distinct(), "line_segments").df
     sizes = shared.groupBy("bucket").agg(F.count("*").alias("n"))
     needed = few(shared.select("line_id").distinct())
-    texts = Staged(lines.join(needed, "line_id", "left_semi").select("line_id", "line", "place.*"), "line_texts").df
+    texts = lines.join(needed, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
+    texts = Staged(texts.join(places, "line_id").select("line_id", "line", "place.*"), "line_texts").df
     places = [c for c in texts.columns if c not in ("line_id", "line")]
     rows = shared.join(sizes, "bucket").join(texts, "line_id")
 
@@ -175,9 +177,9 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_chars:
     lines = (docs.select(F.col(id_col).alias("doc_id"), key.alias("row_key"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
              .where(F.col("line").rlike("\\S")).withColumn("line_id", F.xxhash64("line")))
     place = F.struct("doc_id", "row_key", "line_no")
-    first = lines.groupBy("line_id").agg(F.min(place).alias("place"), F.count("*").alias("n"), F.first("line").alias("line"))
-    first = Staged(first.withColumn("line", F.when(F.length("line") >= least_chars, F.col("line"))), "different_lines").df
-    alike = Staged(first_alike(first.where("line IS NOT NULL").select("line_id", "line", "place"), max_edits), "similar_lines").df
+    first = Staged(lines.groupBy("line_id").agg(F.min(place).alias("place"), F.count("*").alias("n")), "first_lines").df
+    long = lines.where(F.length("line") >= least_chars).select("line_id", "line")
+    alike = Staged(first_alike(long, first.select("line_id", "place"), max_edits), "similar_lines").df
     # A line goes in whole if the line that it resembles stays itself.
     gone = alike.join(alike.select(F.col("line_id").alias("alike")), "alike", "left_anti").select("line_id", F.lit(True).alias("whole"))
     judged = first.join(gone, "line_id", "left").where("n > 1 OR whole").select("line_id", "place", "whole")
