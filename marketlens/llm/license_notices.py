@@ -2,11 +2,19 @@
 
 They are the templates that found paragraphs are compared with and the examples from which
 the classifier is trained.  Every family has the sentence "This project is released under
-...", so that its other words speak for none.  ``OTHER`` holds wordings that grant or withhold
-rights without naming a family.
+...", so that its other words speak for none.  ``OTHER`` holds licences outside the families and
+wordings that grant or withhold rights without naming one; ``PLAIN_SPEECH`` uses the words of
+licences without being one.
 """
 
 NOTICES = {
+    "agpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This project is released under the GNU Affero General Public License.",
+        "Released under the GNU AGPL version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "Licensed under the Apache License, Version 2.0.",
@@ -35,6 +43,13 @@ NOTICES = {
         "This project is released under the GNU General Public License.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "lgpl": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This project is released under the GNU Lesser General Public License.",
+        "Released under the GNU LGPL version 2.1.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
         "Released under the MIT License.",
@@ -57,6 +72,38 @@ OTHER = [
     "This work is licensed under a private license. Redistribution is not permitted.",
     "Released under a license of its own.",
     "Copyright by the authors. All rights reserved.",
+    "All rights reserved.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+    "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, for any purpose, commercial or non-commercial, and by any means.",
+    "The author has dedicated this work to the public domain and waives all rights to it under copyright law.",
+    "This software is provided 'as-is', without any express or implied warranty. Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely.",
+    "This file is distributed under the same license as the package.",
+    "You may not copy, modify or distribute this software without a license agreement with the vendor.",
+]
+
+#: Plain text all the same.
+PLAIN_SPEECH = [
+    "The city gave a fishing license to every angler who asked for one.",
+    "He lost his driver's license and had to walk to work for a year.",
+    "She asked for permission to use the kitchen and was free to stay.",
+    "The public may visit the general store by the river at any time.",
+    "The court said that copyright law protects the author of a song.",
+    "The software was written by a small team and is in use in many schools.",
+    "Our terms at school began in the first week of September, as is common.",
+    "The foundation published a version of the report without any charge.",
+    "You may obtain a copy of the timetable at the station, or see the notice at the door.",
+    "All persons have rights, and the law of the land holds for each of them.",
+    "The doctor holds a license in two states and works under contract with the hospital.",
+    "Free software is a matter of liberty, many say, not of price.",
+    "The author reserved a table for the authors of the other books.",
+    "A general manager must use the files of the company in the way that the board permits.",
+    "The programme is free and open to the public, with or without a ticket.",
+    "Any distribution of food to the needy is subject to the rules of the town hall.",
+    "The source of the river is in the hills, as the following chapter shows.",
+    "They granted the people of the island a common right to the water.",
+    "The material is provided by the school, and copies are made in the library.",
+    "No warranty came with the used car, and its owner was liable for the damage.",
 ]
 
 #: The standard notices in full, a paragraph each.
@@ -72,6 +119,14 @@ STANDARD = {
     "cc": [
         "This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA.",
     ],
+    "lgpl": [
+        "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library; if not, write to the Free Software Foundation, Inc.",
+    ],
+    "agpl": [
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for more details.",
+        "You should have received a copy of the GNU Affero General Public License along with this program. If not, see <https://www.gnu.org/licenses/>.",
+    ],
     "gpl": [
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
         "You should have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>.",

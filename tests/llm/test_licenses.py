@@ -1,12 +1,13 @@
 """Licence notices in small documents made up for the tests."""
 
 import random
+import textwrap
 from dataclasses import replace
 
 import pytest
 
 from marketlens.llm import licenses
-from marketlens.llm.license_notices import NOTICES
+from marketlens.llm.license_notices import NOTICES, STANDARD
 
 PROSE = "the by use of work this under can you may project terms any river stone walked evening public source window".split()
 
@@ -49,6 +50,33 @@ def test_notices_amid_other_words_keep_their_family(spark, model):
     assert {r.doc_id: r.families for r in licenses.license_paragraphs(table, model).collect()} == {1: ["apache"], 2: ["mit"], 3: ["mit"]}
 
 
+def found(spark, model, texts):
+    table = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    return {r.doc_id: [n.family for n in r.notices] for r in licenses.license_paragraphs(table, model).collect()}
+
+
+def test_wrapped_notices_are_found_once(spark, model):
+    """As they stand at the top of source files: lines of 72 characters, blank lines between paragraphs."""
+    def wrapped(paragraphs, mark=""):
+        lines = "\n\n".join(textwrap.fill(p, 72) for p in paragraphs).split("\n")
+        return "\n".join(mark + line for line in lines)
+
+    whole = {f: wrapped([NOTICES[f][0], *STANDARD[f]], "# ") for f in ("agpl", "gpl", "lgpl")}
+    whole |= {"mit": "MIT License\n\nCopyright (c) 2020 The Owners\n\n" + wrapped(STANDARD["mit"]), "apache": wrapped(STANDARD["apache"][:1], " * "),
+              "bsd": "Copyright 2020 The Owners. All rights reserved.\n\n" + wrapped(STANDARD["bsd"])}
+    assert found(spark, model, whole) == {f: [f] for f in whole}
+
+
+def test_other_licences_are_unknown_and_prose_is_none(spark, model):
+    texts = {
+        "eclipse": "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License v1.0 which accompanies this distribution.",
+        "isc": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted.",
+        "public": "To the extent possible under law, the writer has dedicated all rights to\nthis file to the public domain worldwide.",
+    }
+    prose = {"boats": "The office keeps a list of boats.\nIts keeper walks along the river every evening.", "window": "She opened the window to see the stars."}
+    assert found(spark, model, texts | prose) == {k: ["unknown"] for k in texts} | {k: [] for k in prose}
+
+
 def test_paragraphs_without_telling_words_are_plain_to_the_model(docs, model):
     """The pattern settles a paragraph only where the full model would call it plain too."""
     known = sorted({w for term in model.vocabulary.vocabulary for w in term.split(" ")})
