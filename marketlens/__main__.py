@@ -80,6 +80,8 @@ JOBS = {
     "forward_return_model": research.forward_return_model,
     "signal_backtest": research.signal_backtest,
     "news_event_study": research.news_event_study,
+    "risk_weighted_positions": research.risk_weighted_positions,
+    "news_refetch_plan": news.news_refetch_plan,
 }
 
 

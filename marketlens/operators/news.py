@@ -6,6 +6,8 @@ so ``again`` matches ``gain``; every matching term is reported once, sorted.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +85,35 @@ def union_dedup(articles: DataFrame, plan: DataFrame, payload: list[str] | None
     return first_per_key(joined, ["ticker", "link"], RANK_FIELDS, payload or [])
 
 
+def open_ranges(queries: DataFrame, answers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Date ranges from ``start`` to ``end`` that no complete answer covers, per query.
+
+    ``reason`` is ``cut`` where only answers cut short cover the days, else ``missing``.  Answers
+    count as changes on their first day and the day after their last; summed in order of days they
+    tell how many hold, so no range is spelt out by day and repeated answers do no harm.
+    """
+    first, after = F.greatest("from_date", F.lit(start)), F.date_add(F.least("to_date", F.lit(end)), 1)
+    full, cut = (~F.col("cut")).cast("int"), F.col("cut").cast("int")
+    change = lambda day, n_full, n_cut: F.struct(day.alias("day"), n_full.alias("n_full"), n_cut.alias("n_cut"))
+    changes = (answers.where(first < after)
+               .select("query", F.inline(F.array(change(first, full, cut), change(after, -full, -cut))))
+               .groupBy("query", "day").agg(F.sum("n_full").alias("n_full"), F.sum("n_cut").alias("n_cut")))
+    none = F.lit(0).cast("long")
+    bounds = queries.select("query").distinct().select(
+        "query", F.inline(F.array(*[change(F.lit(d), none, none) for d in (start, end + dt.timedelta(days=1))])))
+    planned = changes.join(queries.select("query").distinct(), "query", "left_semi")
+    days = planned.unionByName(bounds).groupBy("query", "day").agg(F.sum("n_full").alias("n_full"), F.sum("n_cut").alias("n_cut"))
+    by_day = Window.partitionBy("query").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    state = F.when(F.sum("n_full").over(so_far) > 0, "done").when(F.sum("n_cut").over(so_far) > 0, "cut").otherwise("missing")
+    spans = days.select("query", "day", F.lead("day").over(by_day).alias("next_day"), state.alias("reason")).where("next_day IS NOT NULL")
+    begins = F.coalesce(F.lag("reason").over(by_day) != F.col("reason"), F.lit(True)).cast("int")
+    runs = spans.withColumn("begins", begins).withColumn("run", F.sum("begins").over(so_far))
+    return (runs.where("reason <> 'done'").groupBy("query", "run", "reason")
+            .agg(F.min("day").alias("from_date"), F.date_sub(F.max("next_day"), 1).alias("to_date"))
+            .select("query", "from_date", "to_date", "reason"))
+
+
 def keyword_counts(news: DataFrame) -> DataFrame:
     """Deduplicated articles per ticker mentioning each term."""
     return (news.select("ticker", F.explode("relevant_keywords").alias("term"))

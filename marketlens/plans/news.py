@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import uuid
@@ -15,6 +16,7 @@ from marketlens.operators.news import (
     headline_revisions,
     keyword_counts,
     media_counts,
+    open_ranges,
     query_plan,
     stale_articles,
     tag_keywords,
@@ -38,7 +40,7 @@ from marketlens.operators.sentiment import (
 from marketlens.plans.bars import CURATED_FUNDS, resolved_bars
 from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS, NEWS_COLUMNS, SCORE_COLUMNS, SCORED_NEWS
 from marketlens.session import Staged, work_dir
-from marketlens.sources.news import fetch_summary, flatten_articles, response_errors
+from marketlens.sources.news import answered_ranges, fetch_summary, flatten_articles, response_errors
 from marketlens.sources.storage import list_dirs, path_exists, read_news_csv, read_saved, save_table, write_news_csv
 from marketlens.sources.tables import read_table
 
@@ -64,6 +66,13 @@ def news_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "article_pos", "query", "requested_at", "title", "media", "date", "desc", "link")
 
 
+def news_refetch_plan(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2010, 1, 1), end: dt.date | None = None) -> DataFrame:
+    """Date ranges that each planned search must still be asked for; ``end`` is the last day asked for so far unless given."""
+    responses = read_table(spark, data_dir, "news_responses")
+    end = end or responses.agg(F.max("to_date")).first()[0] or start
+    return open_ranges(news_query_plan(spark, data_dir), answered_ranges(responses), start, end)
+
+
 def news_query_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search phrases per ticker of the universe."""
     return _plan(spark, data_dir)

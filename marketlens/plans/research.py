@@ -91,6 +91,43 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(with_net_sentiment(spark, data_dir, technical_features(spark, data_dir)))
 
 
+#: Calendar days at a month's end within which a ticker must have traded, and the least volatility that sizes a position.
+MONTH_END_DAYS, LEAST_VOLATILITY = 5, 0.001
+
+
+def monthly_positions(bars: DataFrame) -> DataFrame:
+    """Target weights of each month's uptrends, in inverse proportion to risk, beside the drifted ones of the month before.
+
+    ``bars`` holds ``ticker, date, adj_close, trend_20_50_up, vol_20d``.  A position moves with the last known
+    price.  Each position gives a row to its own month and one to the next, so months need no join.
+    """
+    state = F.struct("date", "adj_close", "trend_20_50_up", "vol_20d")
+    months = bars.groupBy("ticker", F.last_day("date").alias("month_end")).agg(
+        F.max_by(state, "date").alias("last"), F.max_by("adj_close", F.when(F.col("adj_close").isNotNull(), F.col("date"))).alias("price"))
+    by_month = W.partitionBy("ticker").orderBy("month_end")
+    next_end = F.last_day(F.date_add("month_end", 1))
+    next_price = F.when(F.lead("month_end").over(by_month) == next_end, F.lead("price").over(by_month))
+    months = months.withColumns({"next_end": next_end, "growth": F.coalesce(next_price, F.col("price")) / F.nullif(F.col("price"), F.lit(0.0))})
+    chosen = months.where((F.datediff("month_end", "last.date") < MONTH_END_DAYS) & (F.col("last.adj_close") > 0)
+                          & (F.col("last.trend_20_50_up") == 1) & (F.col("last.vol_20d") >= LEAST_VOLATILITY))
+    share = 1 / F.col("last.vol_20d")
+    sized = chosen.withColumn("weight", share / F.sum(share).over(W.partitionBy("month_end")))
+    entry = lambda month, target, moved: F.struct(month.alias("month_end"), target.alias("target_weight"), moved.alias("moved"))
+    both = sized.select("ticker", F.inline(F.array(entry(F.col("month_end"), F.col("weight"), F.lit(0.0)),
+                                                   entry(F.col("next_end"), F.lit(0.0), F.col("weight") * F.col("growth")))))
+    rows = both.groupBy("month_end", "ticker").agg(F.sum("target_weight").alias("target_weight"), F.sum("moved").alias("moved"))
+    drifted = F.coalesce(F.try_divide("moved", F.sum("moved").over(W.partitionBy("month_end"))), F.lit(0.0))
+    latest = bars.agg(F.last_day(F.max("date")).alias("latest"))
+    return (rows.select("month_end", "ticker", "target_weight", drifted.alias("drifted_weight"))
+            .join(F.broadcast(latest), F.col("month_end") <= F.col("latest")).drop("latest"))
+
+
+def risk_weighted_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's portfolio of all tickers in an uptrend, sized by risk, beside what the last one has become."""
+    columns = ["ticker", "date", "adj_close", "trend_20_50_up", "vol_20d"]
+    return monthly_positions(technical_features(spark, data_dir).select(*columns))
+
+
 #: Bars before and after an event that are looked at, and days within which news waits for a bar.
 EVENT_REACH, NEWS_WAIT_DAYS = 5, 5
 

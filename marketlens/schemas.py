@@ -88,6 +88,7 @@ RESPONSE_BODY = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("code", T.StringType()),
     T.StructField("message", T.StringType()),
+    T.StructField("totalResults", T.VariantType()),
     T.StructField("articles", T.ArrayType(ARTICLE)),
     T.StructField(CORRUPT_FIELD, T.StringType()),
 ])

@@ -81,6 +81,18 @@ def flatten_articles(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     return out.dropDuplicates(["request_id", "article_pos"]) if dedupe else out
 
 
+def answered_ranges(responses: DataFrame) -> DataFrame:
+    """``query, from_date, to_date, cut`` of every ``ok`` response.
+
+    An answer is ``cut`` short if it says that there are more results than it holds articles.
+    """
+    total = F.col("j.totalResults")
+    is_number = F.schema_of_variant(total).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    more = F.when(is_number, F.try_variant_get(total, "$", "double")) > _n_articles()
+    return (parse_responses(responses).where(F.col("outcome") == "ok")
+            .select("query", "from_date", "to_date", F.coalesce(more, F.lit(False)).alias("cut")))
+
+
 def response_errors(responses: DataFrame) -> DataFrame:
     """Requests that produced no articles, with ``reason``, ``code`` and ``message``.
 

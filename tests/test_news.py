@@ -8,11 +8,11 @@ import json
 
 from pyspark.sql import functions as F
 
-from helpers import responses_df
-from marketlens.operators.news import query_plan, tag_keywords, union_dedup
+from helpers import T0, responses_df
+from marketlens.operators.news import open_ranges, query_plan, tag_keywords, union_dedup
 from marketlens.operators.sentiment import daily_sentiment, lexicon_scores, model_scores
-from marketlens.schemas import INSTRUMENTS, SEARCH_PHRASES
-from marketlens.sources.news import fetch_summary, flatten_articles, response_errors
+from marketlens.schemas import INSTRUMENTS, NEWS_RESPONSES, SEARCH_PHRASES
+from marketlens.sources.news import answered_ranges, fetch_summary, flatten_articles, response_errors
 
 T = dt.datetime(2024, 3, 1, 12, 0)
 FROM = dt.date(2024, 2, 1)
@@ -177,3 +177,16 @@ def test_narrowed_table_equals_the_same_rows_of_the_full_one(spark, data_root):
     want = [r for r in full if start <= r.date.date() < end]
     got = news_universe(spark, d, tickers=tickers, start=str(start), end=str(end)).collect()
     assert want and sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_open_ranges_are_what_no_complete_answer_covers(spark):
+    day = lambda n: dt.date(2024, 1, n)
+    # Made-up answers: full from 3 to 5 (twice), cut from 4 to 8, one that reaches beyond the end, and one for another query.
+    said = lambda total: json.dumps({"status": "ok", "totalResults": total, "articles": [{"url": "u"}]})
+    bodies = [("q", 3, 5, said(1)), ("q", 3, 5, said(1)), ("q", 4, 8, said(2)), ("q", 12, 30, said("9")), ("other", 1, 20, said(1)),
+              ("q", 1, 20, said(1)[:-1]), ("q", 1, 20, json.dumps({"status": "error"})), ("q", 9, 2, said(1)), ("q", 1, 20, None)]
+    responses = spark.createDataFrame([(i, q, T0, day(a), day(b), body) for i, (q, a, b, body) in enumerate(bodies)], NEWS_RESPONSES)
+    queries = spark.createDataFrame([("q",), ("q",), ("never",)], "query string")
+    got = open_ranges(queries, answered_ranges(responses), day(1), day(15)).collect()
+    assert sorted(map(tuple, got)) == [("never", day(1), day(15), "missing"), ("q", day(1), day(2), "missing"), ("q", day(6), day(8), "cut"),
+                                       ("q", day(9), day(11), "missing")]

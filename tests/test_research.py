@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from helpers import DAY0, bars_df
 from marketlens.operators.calendar import on_trading_days
@@ -14,7 +15,7 @@ from marketlens.operators.indicators import add_technical_features
 from marketlens.operators.quality import source_differences
 from marketlens.operators.regression import fit_least_squares
 from marketlens.operators.sentiment import landed_model, model_scores
-from marketlens.plans.research import MODEL_FEATURES, backtest, event_study, fit_forward_returns
+from marketlens.plans.research import MODEL_FEATURES, backtest, event_study, fit_forward_returns, monthly_positions
 from marketlens.schemas import FEATURE_COLUMNS
 from marketlens.sources.bars import latest_bars
 from marketlens.sources.tables import read_table
@@ -120,3 +121,18 @@ def test_the_label_map_names_the_outputs(spark, data_root):
         assert {turned[i]: by_name(row)[labels[i]] for i in labels} == by_name(other)
     with pytest.raises(ValueError, match="neutral"):
         scores({"id2label": {"0": "positive", "1": "negative", "2": "other"}})
+
+
+def test_positions_are_sized_by_risk_and_drift_with_prices(spark):
+    jan, feb, mar = dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)
+    rows = [("A", jan, 10.0, 1, 0.1), ("B", jan, 20.0, 1, 0.3), ("DOWN", jan, 5.0, 0, 0.1), ("EARLY", dt.date(2024, 1, 26), 5.0, 1, 0.1), ("CALM", jan, 5.0, 1, 0.0),
+            # A doubles and then has a bar without a price; B does not trade in February.
+            ("A", dt.date(2024, 2, 27), 20.0, 1, 0.1), ("A", feb, None, 1, 0.1), ("EARLY", dt.date(2024, 2, 25), 6.0, 1, 0.2),
+            ("EDGE", dt.date(2024, 2, 25), 1.0, 1, 0.2), ("A", mar, 20.0, 0, 0.1)]
+    bars = spark.createDataFrame(rows, "ticker string, date date, adj_close double, trend_20_50_up int, vol_20d double")
+    got = {(r.month_end, r.ticker): (r.target_weight, r.drifted_weight) for r in monthly_positions(bars).collect()}
+    near = lambda *pair: tuple(map(pytest.approx, pair))
+    assert got == {(jan, "A"): near(0.75, 0), (jan, "B"): near(0.25, 0), (feb, "A"): near(0, 6 / 7), (feb, "B"): near(0, 1 / 7),
+                   (feb, "EARLY"): near(0.5, 0), (feb, "EDGE"): near(0.5, 0), (mar, "EARLY"): near(0, 0.5), (mar, "EDGE"): near(0, 0.5)}
+    before_march = monthly_positions(bars.where(F.col("date") <= feb)).collect()
+    assert {(r.month_end, r.ticker): (r.target_weight, r.drifted_weight) for r in before_march} == {k: v for k, v in got.items() if k[0] <= feb}
