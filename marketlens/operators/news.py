@@ -81,8 +81,16 @@ def union_dedup(articles: DataFrame, plan: DataFrame, payload: list[str] | None
     Articles are matched to plan rows on exactly their query; the survivor is the
     first by ``query_pos, requested_at, request_id, article_pos``.
     """
-    joined = articles.join(plan, "query", "inner")
-    return first_per_key(joined, ["ticker", "link"], RANK_FIELDS, payload or [])
+    return first_per_key(with_plan(articles, plan), ["ticker", "link"], RANK_FIELDS, payload or [])
+
+
+def with_plan(articles: DataFrame, plan: DataFrame) -> DataFrame:
+    """Articles with each plan row that has exactly their query.
+
+    The plan, a few phrases per ticker, is the side to broadcast.  Spark has to guess the size of
+    articles parsed from text, guesses far too low, and would at times broadcast them instead.
+    """
+    return articles.join(F.broadcast(plan), "query")
 
 
 def open_ranges(queries: DataFrame, answers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marketlens.operators.news import RANK_FIELDS, first_per_key, query_plan, tag_keywords, vocabulary_terms
+from marketlens.operators.news import RANK_FIELDS, first_per_key, query_plan, tag_keywords, vocabulary_terms, with_plan
 from marketlens.operators.sentiment import daily_sentiment, lexicon_scores
 from marketlens.schemas import DAILY_SENTIMENT_COLUMNS, NEWS, NEWS_COLUMNS, NEWS_RESPONSES, SCORE_COLUMNS
 from marketlens.session import work_dir
@@ -63,7 +63,7 @@ def stream_news(spark: SparkSession, source_dir: str, state_dir: str, plan: Data
     stream = reader.parquet(source_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arts = flatten_articles(batch, dedupe=False).join(plan, "query", "inner")
+        arts = with_plan(flatten_articles(batch, dedupe=False), plan)
         best = first_per_key(arts, ["ticker", "link"], RANK_FIELDS, ["title", "media", "date", "desc", "query", "query_type"])
         log.append(lexicon_scores(tag_keywords(best, terms), positive, negative), batch_id + 1)
 

@@ -1,5 +1,7 @@
 """Physical plans: one exchange per key, pushed filters, no Python on the price path."""
 
+import re
+
 from marketlens.plans.bars import technical_features, ticker_series
 
 
@@ -20,8 +22,6 @@ def test_ticker_filter_reaches_the_scan(spark, data_root):
 
 
 def _exchange_inputs(df) -> list[str]:
-    import re
-
     spark = df.sparkSession
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     text = df._jdf.queryExecution().explainString(mode)
@@ -43,3 +43,12 @@ def test_slice_filters_tickers_before_the_first_shuffle(spark, data_root):
     plan = _plan(features_window_slice(spark, f"{data_root}/sf0.001"))
     first_exchange = plan.rindex("Exchange hashpartitioning(ticker#")
     assert plan.index("LeftSemi") > first_exchange
+
+
+def test_the_search_plan_is_broadcast_however_small_the_articles_seem(spark):
+    from marketlens.operators.news import union_dedup
+
+    searches = spark.range(2000).selectExpr("concat('T', id) AS ticker", "'q' AS query", "1 AS query_pos", "'etf' AS query_type")
+    articles = spark.range(1).selectExpr("'q' AS query", "'u' AS link", "current_timestamp() AS requested_at", "id AS request_id", "0 AS article_pos")
+    plan = _plan(union_dedup(articles, searches))
+    assert "BuildRight" in plan and "BuildLeft" not in plan
