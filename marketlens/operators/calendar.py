@@ -9,6 +9,9 @@ from marketlens.functions.columns import nan_to_null
 from marketlens.operators.windows import whole
 from marketlens.schemas import PRICE_COLUMNS
 
+#: Tickers whose trading days one task unfolds, some thousand rows each.
+TICKERS_PER_TASK = 100
+
 
 def on_trading_days(bars: DataFrame, instruments: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per ticker and trading day, from its first to its last bar on such a day.
@@ -21,10 +24,13 @@ def on_trading_days(bars: DataFrame, instruments: DataFrame, calendar: DataFrame
     The calendar days join the feed as further rows before versions are resolved, so both
     take one exchange.  An exchange's days are one array, a few thousand dates long, which is
     unfolded for each of its tickers; nothing is joined on the exchange and date of a bar.
+    Tickers are dealt out before that: as rows they are so few that one task would get them all.
     """
     days = calendar.groupBy("exchange").agg(F.collect_set("date").alias("days"))
+    tasks = -(-instruments.count() // TICKERS_PER_TASK) or 1
     spans = (bars.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-             .join(instruments.select("ticker", "exchange").distinct(), "ticker").join(days, "exchange"))
+             .join(instruments.select("ticker", "exchange").distinct(), "ticker")
+             .repartition(tasks, "ticker").join(F.broadcast(days), "exchange"))
     trading_days = spans.select("ticker", F.explode(F.filter("days", lambda d: d.between(F.col("first"), F.col("last")))).alias("date"),
                                 F.lit(True).alias("is_trading_day"))
     rows = bars.select("ticker", "date", *PRICE_COLUMNS, "ingested_at").unionByName(trading_days, allowMissingColumns=True)

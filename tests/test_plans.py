@@ -1,5 +1,6 @@
 """Physical plans: one exchange per key, pushed filters, no Python on the price path."""
 
+import datetime as dt
 import re
 
 from marketlens.plans.bars import technical_features, ticker_series
@@ -52,3 +53,15 @@ def test_the_search_plan_is_broadcast_however_small_the_articles_seem(spark):
     articles = spark.range(1).selectExpr("'q' AS query", "'u' AS link", "current_timestamp() AS requested_at", "id AS request_id", "0 AS article_pos")
     plan = _plan(union_dedup(articles, searches))
     assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
+def test_trading_days_of_many_tickers_are_unfolded_in_several_tasks(spark):
+    from helpers import DAY0, bars_df
+    from marketlens.operators.calendar import on_trading_days
+
+    tickers = [f"T{i}" for i in range(250)]
+    instruments = spark.createDataFrame([(t, "X") for t in tickers], "ticker string, exchange string")
+    calendar = spark.createDataFrame([("X", DAY0 + dt.timedelta(days=n)) for n in range(3)], "exchange string, date date")
+    rows = on_trading_days(bars_df(spark, {t: [1.0, 2.0] for t in tickers}), instruments, calendar)
+    assert re.search(r"hashpartitioning\(ticker#\d+, 3\), REPARTITION_BY_NUM", _plan(rows))
+    assert rows.count() == 500
