@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marketlens.llm import words
 from marketlens.llm.blocks import compare_in_blocks
-from marketlens.llm.components import few, one_of_each
+from marketlens.llm.components import one_of_each
 from marketlens.llm.suffix_sort import suffix_array
 from marketlens.session import Staged
 
@@ -71,16 +70,17 @@ def repeated_passages(pieces: list[bytes], length: int) -> list[tuple[int, int,
         parts += [(number, start, part) for start, part in own]
         spans += [(number, start, end) for start, end in runs]
     parts = _with_repeats(parts, length)
-    text: list[int] = []
-    first = []
-    for i, (*_, part) in enumerate(parts):
-        first.append(len(text))
-        text += [b + len(parts) for b in part]
-        text.append(len(parts) - 1 - i)  # ends differ, so no match runs over them
+    if not parts:
+        return spans
     joined = b"\0".join(part for *_, part in parts) + b"\0"
-    owner = np.repeat(np.arange(len(parts)), [len(part) + 1 for *_, part in parts])
-    left = np.append(np.array(first[1:], dtype=np.int64), len(text))[owner] - 1 - np.arange(len(text))
-    order = np.array(suffix_array(text) if text else [], dtype=np.int64)
+    sizes = np.array([len(part) + 1 for *_, part in parts])
+    ends = np.cumsum(sizes) - 1
+    first = (ends + 1 - sizes).tolist()
+    symbols = np.frombuffer(joined, dtype=np.uint8).astype(np.int64) + len(parts)
+    symbols[ends] = np.arange(len(parts))[::-1]  # ends differ, so no match runs over them
+    owner = np.repeat(np.arange(len(parts)), sizes)
+    left = ends[owner] - np.arange(len(symbols))
+    order = np.array(suffix_array(symbols.tolist()), dtype=np.int64)
     order = order[left[order] >= length]
     # Passages that follow each other in order and are equal form a run; its first place stays.
     run, last, again = [], None, []
@@ -130,18 +130,29 @@ def _without_runs(piece: bytes, length: int) -> tuple[list[tuple[int, bytes]], l
 
 
 def _with_repeats(parts: list[tuple[int, int, bytes]], length: int) -> list[tuple[int, int, bytes]]:
-    """Those of the parts that hold a passage whose hash occurs again.
+    """What the parts hold from the first to the last passage whose hash occurs again.
 
-    Passages of different hashes differ, so no other part needs sorting.
+    Passages of different hashes differ, so nothing else needs sorting.  Where ``length`` or more
+    passages in between are unique, they are left out too.
     """
     parts = [p for p in parts if len(p[2]) >= length]
     data = np.frombuffer(b"".join(part for *_, part in parts), dtype=np.uint8)
-    owner = np.repeat(np.arange(len(parts)), [len(part) - length + 1 for *_, part in parts])
+    passages = np.array([len(part) - length + 1 for *_, part in parts], dtype=np.int64)
+    owner = np.repeat(np.arange(len(parts)), passages)
     at = np.arange(len(owner)) + owner * (length - 1)
     hashes = words.span_hashes(data, at, at + length)
     order = np.argsort(hashes)
     same = hashes[order[1:]] == hashes[order[:-1]]
-    return [parts[i] for i in np.union1d(owner[order[1:][same]], owner[order[:-1][same]]).tolist()]
+    again = np.zeros(len(owner), dtype=bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    again = np.flatnonzero(again)
+    if not len(again):
+        return []
+    cuts = np.flatnonzero((np.diff(again) > length) | (np.diff(owner[again]) > 0))
+    first, last = again[np.append(0, cuts + 1)], again[np.append(cuts, len(again) - 1)]
+    begin = (np.cumsum(passages) - passages)[owner[first]]
+    return [(parts[i][0], parts[i][1] + start, parts[i][2][start:end + length])
+            for i, start, end in zip(owner[first].tolist(), (first - begin).tolist(), (last - begin).tolist())]
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,6 +163,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     each row: the removed runs as byte ranges and the remaining bytes, which may begin or end
     within a character.  NULL counts as empty; rows without an id come first; rows that repeat
     both id and text are judged alike, as one.
+
+    Texts are shuffled once, however many they are: cutting out the stretches to compare and
+    taking out the spans found join the same rows by the same key in one plan.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = words.bound_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(id_col, text).alias("row_key"), text.alias("text"))
@@ -183,17 +197,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                     (w["bucket"], w["size"], row["doc_id"], row["row_key"], w["start"], data[w["start"]:w["start"] + w["n"] + length - 1])
                     for w in row["wanted"]]), [pa.int64()] * 5 + [pa.binary()])], names)
 
-    pieces = once.join(few(wanted, 4 * F.size("wanted")), "row_key").mapInArrow(
+    # Both joins of texts take ``rows`` with all columns, or Spark could not use one shuffle for the two.
+    pieces = rows.join(wanted, "row_key").dropDuplicates(["row_key"]).mapInArrow(
         take, "bucket long, n long, doc_id long, row_key long, start long, piece binary")
 
     def compare(table: pa.Table, left: np.ndarray, right: np.ndarray | None) -> pa.RecordBatch | None:
+        rows = zip(*[table.column(c).to_pylist() for c in ("doc_id", "row_key", "start", "piece")])
         # Rows without an id come first, as in Spark.
-        table = table.take(pc.sort_indices(table, [(c, "ascending") for c in ("doc_id", "row_key", "start")], null_placement="at_start"))
-        key, start = table.column("row_key").to_numpy(), table.column("start").to_numpy()
-        spans = np.array(repeated_passages(table.column("piece").to_pylist(), length), dtype=np.int64).reshape(-1, 3)
-        at = spans[:, 0]
-        return pa.record_batch([pa.array(key[at]), pa.array(start[at] + spans[:, 1]), pa.array(start[at] + spans[:, 2])],
-                               ["row_key", "start", "end"])
+        rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1], row[2]))
+        spans = [(rows[i][1], rows[i][2] + start, rows[i][2] + end) for i, start, end in repeated_passages([row[3] for row in rows], length)]
+        return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*spans)], ["row_key", "start", "end"]) if spans else None
 
     covered = copies.unionByName(compare_in_blocks(pieces, compare, "row_key long, start long, end long"))
     reach = F.max("end").over(W.partitionBy("row_key").orderBy("start").rowsBetween(W.unboundedPreceding, -1))
@@ -204,17 +217,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
 
     def keep(batches):
         for batch in batches:
-            kept = []
+            sizes, kept = [], []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
                 data, at, parts = text.encode(), 0, []
                 for span in spans or []:
                     parts.append(data[at:span["start"]])
                     at = span["end"]
+                sizes.append(len(data))
                 kept.append(b"".join([*parts, data[at:]]))
-            yield pa.record_batch([batch.column("doc_id"), batch.column("n_bytes"), batch.column("spans"), pa.array(kept, pa.binary())],
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), batch.column("spans"), pa.array(kept, pa.binary())],
                                   ["doc_id", "n_bytes", "spans", "kept"])
 
-    joined = rows.join(few(spans, 2 * F.size("spans")), "row_key", "left").select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text",
-        F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"))
-    return joined.mapInArrow(keep, "doc_id long, n_bytes long, spans array<struct<start:bigint,end:bigint>>, kept binary")
+    spans_type = "array<struct<start:bigint,end:bigint>>"
+    left = rows.join(spans, "row_key", "left").mapInArrow(keep, f"doc_id long, n_bytes long, spans {spans_type}, kept binary")
+    return left.withColumn("spans", F.coalesce("spans", F.array().cast(spans_type)))

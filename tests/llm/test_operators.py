@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -91,6 +92,19 @@ def test_long_runs_and_rows_without_an_id(spark):
     assert got[None] == shared and got[2].strip() == "" and len(got[1]) < len(start + end) + 102
 
 
+def test_one_shuffle_of_the_texts_serves_both_joins(spark, docs):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    held = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for texts too large to broadcast
+    try:
+        left = repeated_spans.remove_repeats(docs)
+        assert len(left.collect()) == docs.count()
+        plan = left._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set(key, held)
+    assert re.search(r"ReusedExchange \[[^]]*\btext#", plan)
+
+
 def test_shards_are_contiguous_and_even(docs):
     rows = sharding.shard_by_bytes(docs, 4).collect()
     assert len(rows) == docs.count()
